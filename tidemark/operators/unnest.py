@@ -1,0 +1,18 @@
+"""Unnesting of parameter bags: a row joined to its own array."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def unnest(df: DataFrame, array_col: str, alias: str = "entry", keep: list[str | Column] | None = None,
+           with_position: bool = False) -> DataFrame:
+    """One row per array entry; an empty or NULL array gives one row with a NULL entry.
+
+    This is a narrow transformation (no shuffle): ``explode_outer`` inside the scan's stage.
+    """
+    cols = list(keep) if keep is not None else [c for c in df.columns if c != array_col]
+    if with_position:
+        return df.select(*cols, F.posexplode_outer(array_col).alias(f"{alias}_pos", alias))
+    return df.select(*cols, F.explode_outer(array_col).alias(alias))
