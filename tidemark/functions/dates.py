@@ -13,7 +13,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 def parse_event_date(col: Column | str) -> Column:
     """The date in a yyyyMMdd text; NULL when the text is not such a date."""
-    return F.try_to_date(F.col(col) if isinstance(col, str) else col, F.lit("yyyyMMdd"))
+    return F.try_to_date(F.col(col) if isinstance(col, str) else col, "yyyyMMdd")
 
 
 def micros_to_timestamp(col: Column | str) -> Column:

@@ -382,3 +382,8 @@ def shard_profile(spark, folder):
 
 def landing_freshness(spark, folder):
     return A.landing_freshness(read_table(spark, folder, "export_files"))
+
+
+def sessions_mart_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The session mart computed from the export without storing it."""
+    return _sessions(spark, folder)

@@ -71,7 +71,7 @@ def select_shards(df: DataFrame, cutoff: dt.date) -> DataFrame:
 
     A suffix that is neither is not selected and raises no error.
     """
-    daily_recent = is_daily() & (F.try_to_date(F.col(S.SUFFIX), F.lit("yyyyMMdd")) >= F.lit(cutoff))
+    daily_recent = is_daily() & (F.try_to_date(F.col(S.SUFFIX), "yyyyMMdd") >= F.lit(cutoff))
     return df.where(is_intraday() | daily_recent)
 
 
