@@ -30,10 +30,19 @@ def full_refresh(df: DataFrame, path: str, date_col: str) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """A table exists once a full write finished (``_SUCCESS``) or any partition was written.
+
+    Dynamic partition overwrites leave no ``_SUCCESS`` marker, so partition folders count too.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")):
+        return True
+    parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/*=*"))
+    return parts is not None and len(parts) > 0
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
