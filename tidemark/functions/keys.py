@@ -79,3 +79,15 @@ def bag_lookup_sql(bag: str, key: str) -> str:
 
 def bag_lookup(bag: str, key: str) -> Column:
     return F.expr(bag_lookup_sql(bag, key))
+
+
+# The raw event key written for DuckDB over the export table, used to cross-check queries that
+# return event keys. It computes exactly what :func:`event_key_sql` computes.
+EVENT_KEY_SQL_DUCKDB = (
+    "md5(concat_ws('-', coalesce(CAST(event_timestamp AS VARCHAR), '{s}'), coalesce(event_name, '{s}'), "
+    "coalesce(user_pseudo_id, '{s}'), coalesce(array_to_string(list_transform(event_params, "
+    "lambda p: p.key || '::' || coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR), "
+    "CAST(p.value.float_value AS VARCHAR), CAST(p.value.double_value AS VARCHAR))), '; '), '')))"
+).format(s=NULL_SENTINEL)
+# Base table date of a raw row, for DuckDB.
+EVENT_DATE_SQL_DUCKDB = "CAST(try_strptime(event_date, '%Y%m%d') AS DATE)"

@@ -122,3 +122,43 @@ def source_freshness(raw: DataFrame, as_of: dt.datetime, source_name: str = "exp
         age.alias("age_hours")).withColumn(
         "status", F.when(F.col("age_hours") <= warn_hours, "pass")
         .when(F.col("age_hours") <= error_hours, "warn").otherwise("error"))
+
+
+# --- the same audits written as DuckDB SQL over the raw tables, to cross-check them ---------------
+
+DUPLICATE_EVENT_AUDIT_SQL = """
+WITH g AS (SELECT *, count(*) AS n FROM export_events GROUP BY ALL)
+SELECT _table_suffix, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS repeated_rows
+FROM g GROUP BY _table_suffix
+"""
+
+LATE_EVENT_AUDIT_SQL = """
+WITH r AS (
+  SELECT _table_suffix, event_timestamp,
+         date_diff('day', DATE '1970-01-01', CAST(try_strptime(right(_table_suffix, 8), '%Y%m%d') AS DATE))
+           * 86400000000 + 5 * 3600000000 AS day_start
+  FROM export_events)
+SELECT _table_suffix, count(*) AS rows, count(*) FILTER (WHERE event_timestamp < day_start) AS late_rows,
+       max(CASE WHEN event_timestamp < day_start THEN day_start - event_timestamp END) / 3600000000.0
+         AS max_late_hours
+FROM r GROUP BY _table_suffix
+"""
+
+LANDING_FRESHNESS_SQL = """
+SELECT table_name, count(DISTINCT file_id) AS files, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       (epoch_us(max(landed_at))
+        - (date_diff('day', DATE '1970-01-01', CAST(try_strptime(right(table_name, 8), '%Y%m%d') AS DATE)) + 1)
+          * 86400000000 - 5 * 3600000000) / 3600000000.0 AS hours_after_day
+FROM export_files GROUP BY table_name
+"""
+
+PARAM_KEY_CATALOG_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, event_params FROM export_events),
+e AS (SELECT rid, unnest(event_params) AS p FROM r)
+SELECT p.key AS param_key, count(*) AS entries, count(DISTINCT rid) AS rows,
+       count(p.value.string_value) AS string_entries, count(p.value.int_value) AS int_entries,
+       count(p.value.float_value) AS float_entries, count(p.value.double_value) AS double_entries,
+       count(*) FILTER (WHERE p.value IS NULL OR (p.value.string_value IS NULL AND p.value.int_value IS NULL
+                        AND p.value.float_value IS NULL AND p.value.double_value IS NULL)) AS valueless_entries
+FROM e GROUP BY 1
+"""

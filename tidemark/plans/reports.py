@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import bag_lookup, param_value
+from tidemark.functions.keys import EVENT_DATE_SQL_DUCKDB, EVENT_KEY_SQL_DUCKDB, bag_lookup, param_value
 from tidemark.functions.text import normalise_term
 from tidemark.functions.urls import page_path, sharing_source, url_host
 from tidemark.functions.flags import is_logged_in
@@ -255,3 +255,83 @@ def outbound_click_hosts(mart: DataFrame) -> DataFrame:
     return mart.where(F.col("link_click_target").isNotNull()).groupBy(
         "event_date", url_host("link_click_target").alias("target_host")).agg(
         F.count_distinct("event_id").alias("clicks"))
+
+
+# --- the same reports written as DuckDB SQL over the raw export, to cross-check them --------------
+
+TOP_CLIENTS_DAILY_SQL = f"""
+WITH counts AS (
+  SELECT {EVENT_DATE_SQL_DUCKDB} AS event_date, user_pseudo_id AS client_id, count(*) AS rows
+  FROM export_events WHERE user_pseudo_id IS NOT NULL GROUP BY 1, 2)
+SELECT event_date, rank, client_id, rows FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY event_date ORDER BY rows DESC, client_id) AS INTEGER) AS rank
+  FROM counts)
+WHERE rank <= 10
+"""
+
+CONSENT_DAILY_SQL = f"""
+SELECT {EVENT_DATE_SQL_DUCKDB} AS event_date, privacy_info.analytics_storage AS analytics_storage,
+       count(*) AS events, count(DISTINCT user_pseudo_id) AS clients,
+       count(*) FILTER (WHERE user_pseudo_id IS NULL) AS anonymous_rows
+FROM export_events GROUP BY 1, 2
+"""
+
+LOGGED_IN_FLAG_SQL = f"""
+SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, {EVENT_DATE_SQL_DUCKDB} AS event_date, user_id,
+       coalesce(user_id <> '0', false) AS is_logged_in
+FROM export_events
+"""
+
+PURCHASE_ITEMS_SQL = f"""
+WITH b AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, {EVENT_DATE_SQL_DUCKDB} AS event_date,
+         ecommerce.transaction_id AS transaction_id, items
+  FROM export_events WHERE event_name = 'purchase'),
+e AS (
+  SELECT event_id, event_date, transaction_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS item_index,
+         unnest(items) AS item
+  FROM b)
+SELECT event_id, event_date, transaction_id, item_index, item.item_id AS item_id, item.quantity AS quantity FROM e
+"""
+
+ECOMMERCE_TRANSACTIONS_SQL = f"""
+WITH b AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, make_timestamp(event_timestamp) AS event_timestamp,
+         user_pseudo_id AS client_id, ecommerce.transaction_id AS transaction_id,
+         ecommerce.purchase_revenue AS revenue
+  FROM export_events WHERE event_name = 'purchase' AND ecommerce.transaction_id IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY event_timestamp, event_id) AS rn FROM b),
+n AS (SELECT transaction_id, count(DISTINCT event_id) AS purchase_events FROM b GROUP BY 1)
+SELECT r.transaction_id, r.event_id AS first_event_id, r.event_timestamp AS first_time, r.client_id, r.revenue,
+       n.purchase_events
+FROM ranked r JOIN n USING (transaction_id) WHERE r.rn = 1
+"""
+
+ITEM_FUNNEL_SQL = f"""
+WITH b AS (SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, event_name, items FROM export_events),
+e0 AS (SELECT event_id, event_name, generate_subscripts(items, 1) AS pos, unnest(items) AS item FROM b),
+e AS (SELECT DISTINCT event_id, event_name, pos, item.item_id AS item_id, item.quantity AS quantity
+      FROM e0 WHERE item.item_id IS NOT NULL)
+SELECT item_id,
+       count(DISTINCT CASE WHEN event_name = 'view_item' THEN event_id END) AS viewed,
+       count(DISTINCT CASE WHEN event_name = 'add_to_cart' THEN event_id END) AS carted,
+       count(DISTINCT CASE WHEN event_name = 'purchase' THEN event_id END) AS purchased,
+       CAST(coalesce(sum(CASE WHEN event_name = 'purchase' THEN quantity END), 0) AS BIGINT) AS purchased_quantity
+FROM e GROUP BY item_id
+"""
+
+USER_PROPERTIES_LONG_SQL = f"""
+WITH b AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, {EVENT_DATE_SQL_DUCKDB} AS event_date, user_pseudo_id AS client_id,
+         user_id, user_properties
+  FROM export_events),
+e AS (SELECT event_id, event_date, client_id, user_id, unnest(user_properties) AS p FROM b)
+SELECT event_id, event_date, client_id, user_id, p.key AS property_key,
+       coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR), CAST(p.value.float_value AS VARCHAR),
+                CAST(p.value.double_value AS VARCHAR)) AS property_value
+FROM e
+UNION ALL
+SELECT event_id, event_date, client_id, user_id, NULL, NULL FROM b
+WHERE user_properties IS NULL OR len(user_properties) = 0
+"""

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import EVENT_DATE_SQL_DUCKDB, EVENT_KEY_SQL_DUCKDB
+
 ACCEPTED_DEVICE_TYPES = ("desktop", "mobile", "tablet")
 FLAG_KEYS = ("outbound", "session_engaged")
 
@@ -48,3 +50,15 @@ def check_flag_params(params: DataFrame, keys: Sequence[str] = FLAG_KEYS) -> Dat
 
 def check_array_not_empty(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull() | (F.size(col) == 0))
+
+
+# --- checks of the base table written as DuckDB SQL over the raw export, to cross-check them ------
+
+BASE_KEY_REPEATS_SQL = f"""
+SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, count(*) AS n_rows FROM export_events GROUP BY 1 HAVING count(*) > 1
+"""
+
+EMPTY_PARAM_BAGS_SQL = f"""
+SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, {EVENT_DATE_SQL_DUCKDB} AS event_date, event_params IS NULL AS params_null
+FROM export_events WHERE event_params IS NULL OR len(event_params) = 0
+"""
