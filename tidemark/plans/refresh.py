@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
-from tidemark.functions.dates import refresh_cutoff, shard_date
+from tidemark.functions.dates import parse_event_date, refresh_cutoff, shard_date
 from tidemark.plans import models as M
 from tidemark.sinks import tables as T
 from tidemark.sources.export import select_shards
@@ -94,12 +94,17 @@ def table_cutoffs(spark: SparkSession, layout: Layout, as_of: dt.date,
 
 
 def _write_batch(spark: SparkSession, batch: DataFrame, layout: Layout, table: str, date_col: str,
-                 result: RefreshResult) -> None:
-    # Materialise the batch first: it may read the table it is about to overwrite, and the
-    # dates it covers are needed for the report.
-    staged = batch.checkpoint()
+                 result: RefreshResult, days: list[dt.date] | None = None) -> None:
+    """Overwrite the batch's days of one table and record them.
+
+    ``days`` are the batch's dates when the caller knows them from the batch's upstream (a
+    partition-column read). Without them the batch is checkpointed first, into the shared
+    checkpoint folder: that is required when it reads the table it is about to overwrite, and
+    it lets the dates be read back without computing the batch twice.
+    """
+    staged = batch if days is not None else batch.checkpoint()
     T.overwrite_partitions(spark, staged, layout.path(table), date_col)
-    result.rewritten[table] = _days(staged, date_col)
+    result.rewritten[table] = days if days is not None else _days(staged, date_col)
 
 
 def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_of: dt.date,
@@ -113,19 +118,26 @@ def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_
     # Base: the selected shards decide the days; every shard of those days is read.
     selected_days = _days(select_shards(raw, cut[T.BASE]).select(shard_date(S.SUFFIX).alias("d")), "d")
     day_rows = raw.where(shard_date(S.SUFFIX).isin(selected_days) if selected_days else F.lit(False))
-    _write_batch(spark, M.base_events(day_rows), layout, T.BASE, "event_date", result)
+    # Each base row keeps its shard's date text, so one column of the selected shards names the days.
+    base_days = _days(day_rows.select(parse_event_date("event_date").alias("d")), "d")
+    _write_batch(spark, M.base_events(day_rows), layout, T.BASE, "event_date", result, base_days)
 
+    # Parameters, wide events and the events mart map each upstream row to rows of its own date,
+    # so their days are the upstream's partitions from the cutoff on.
     base = T.read_stored(spark, layout.path(T.BASE), S.BASE_EVENTS)
     recent_base = base.where(F.col("event_date") >= F.lit(cut[T.PARAMS]))
-    _write_batch(spark, M.event_params(recent_base), layout, T.PARAMS, "event_date", result)
+    _write_batch(spark, M.event_params(recent_base), layout, T.PARAMS, "event_date", result,
+                 _days(recent_base, "event_date"))
 
     recent_base_w = base.where(F.col("event_date") >= F.lit(cut[T.WIDE]))
-    _write_batch(spark, M.events_wide(recent_base_w), layout, T.WIDE, "event_date", result)
+    _write_batch(spark, M.events_wide(recent_base_w), layout, T.WIDE, "event_date", result,
+                 _days(recent_base_w, "event_date"))
 
     wide = T.read_stored(spark, layout.path(T.WIDE), S.EVENTS_WIDE)
     mart_from = cut[T.MART] if start_date is None else max(cut[T.MART], start_date)
     recent_wide = wide.where(F.col("event_date") >= F.lit(mart_from))
-    _write_batch(spark, M.events_mart(recent_wide, start_date), layout, T.MART, "event_date", result)
+    _write_batch(spark, M.events_mart(recent_wide, start_date), layout, T.MART, "event_date", result,
+                 _days(recent_wide, "event_date"))
 
     _write_batch(spark, restate_sessions(spark, wide, layout.path(T.SESSIONS), cut[T.SESSIONS]),
                  layout, T.SESSIONS, "session_date", result)
