@@ -90,3 +90,28 @@ def test_first_last_orders_nulls_last_and_breaks_ties(spark):
     got2 = {r.g: (r.landing, r.exit) for r in out2.collect()}
     # Equal times: a present page sorts before a missing one.
     assert got2 == {"s": ("p1", None), "t": (None, None)}
+
+
+def _brute_pairs(rows):
+    by = {}
+    for g, ts, key, v in rows:
+        by.setdefault(g, []).append((ts, key, v))
+    out = []
+    for g, rs in by.items():
+        rs.sort()
+        out += [(g, b[0], b[1], b[2], a[2]) for a, b in zip(rs, rs[1:])]
+    return sorted(out, key=str)
+
+
+def test_consecutive_pairs_split_a_hot_group_over_partitions(spark):
+    from tidemark.operators.sequence import consecutive_pairs
+
+    rng = random.Random(3)
+    # One group holds most rows; others are small, one has a single row, one a NULL value.
+    rows = [("hot", rng.randrange(1000), f"e{i:04d}", f"/p{rng.randrange(5)}") for i in range(400)]
+    rows += [(f"g{k}", rng.randrange(50), f"f{k}{i}", f"/q{i}") for k in range(20) for i in range(k % 4)]
+    rows += [("solo", 1, "s", "/s"), ("nul", 1, "n1", None), ("nul", 2, "n2", "/x")]
+    df = spark.createDataFrame(rows, "g string, ts long, key string, v string")
+    out = consecutive_pairs(df, ["g"], ["ts", "key"], ["v"], partitions=7)
+    got = sorted(((r.g, r.ts, r.key, r.v, r.prev_v) for r in out.collect()), key=str)
+    assert got == _brute_pairs(rows)

@@ -7,7 +7,7 @@ report costs one shuffle on the session key and a small final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import EVENT_DATE_SQL_DUCKDB, EVENT_KEY_SQL_DUCKDB, bag_lookup, param_value
@@ -17,6 +17,7 @@ from tidemark.functions.flags import is_logged_in
 from tidemark.operators.channels import label_channels
 from tidemark.operators.components import bipartite_components
 from tidemark.operators.ranking import top_k
+from tidemark.operators.sequence import consecutive_pairs
 from tidemark.plans import models as M
 
 
@@ -124,12 +125,16 @@ def first_touch_revenue(sessions: DataFrame, wide: DataFrame, base: DataFrame) -
 # --- events -----------------------------------------------------------------------------------
 
 def page_transitions(mart: DataFrame) -> DataFrame:
+    """Moves from one page path to the next page view of the same session, in time order.
+
+    Consecutive views are paired without a per-session window (see
+    :func:`tidemark.operators.sequence.consecutive_pairs`), so a huge session is spread over many
+    tasks.
+    """
     views = (mart.where((F.col("event_name") == "page_view") & F.col("session_id").isNotNull())
              .select("session_id", "event_timestamp", "event_id", "page_path").distinct())
-    w = Window.partitionBy("session_id").orderBy("event_timestamp", "event_id")
-    pairs = views.select("session_id", F.lag("page_path").over(w).alias("from_path"),
-                         F.col("page_path").alias("to_path"), F.row_number().over(w).alias("_n"))
-    return pairs.where(F.col("_n") > 1).groupBy("from_path", "to_path").agg(
+    pairs = consecutive_pairs(views, ["session_id"], ["event_timestamp", "event_id"], ["page_path"])
+    return pairs.groupBy(F.col("prev_page_path").alias("from_path"), F.col("page_path").alias("to_path")).agg(
         F.count(F.lit(1)).alias("transitions"), _distinct_count("session_id").alias("sessions"))
 
 
