@@ -339,6 +339,10 @@ def session_duration_stats(spark, folder):
     return RP.session_duration_stats(_wide(spark, folder))
 
 
+def engaged_sessions_daily(spark, folder):
+    return RP.engaged_sessions_daily(_base(spark, folder))
+
+
 def approx_daily_clients(spark, folder):
     return RP.approx_daily_clients(_base(spark, folder))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import EVENT_DATE_SQL_DUCKDB, EVENT_KEY_SQL_DUCKDB, bag_lookup, param_value
 from tidemark.functions.text import normalise_term
 from tidemark.functions.urls import page_path, sharing_source, url_host
-from tidemark.functions.flags import is_logged_in
+from tidemark.functions.flags import is_logged_in, session_key
 from tidemark.operators.channels import label_channels
 from tidemark.operators.components import bipartite_components
 from tidemark.operators.ranking import top_k
@@ -122,6 +122,36 @@ def first_touch_revenue(sessions: DataFrame, wide: DataFrame, base: DataFrame) -
         F.coalesce(F.sum("_revenue"), F.lit(0.0)).alias("revenue"))
 
 
+def engaged_sessions_daily(base: DataFrame, min_engagement_ms: int = 10_000, min_page_views: int = 2) -> DataFrame:
+    """Per start day: sessions, engaged sessions and engagement time.
+
+    A session is engaged when any of its events carries ``session_engaged`` = '1', when its
+    ``engagement_time_msec`` adds up to at least ``min_engagement_ms``, or when it has at least
+    ``min_page_views`` distinct page views. Sessions are keyed as in the wide table; repeated
+    rows count once because measures are taken per distinct event key.
+    """
+    engaged_flag = F.expr("exists(event_params, p -> p.key = 'session_engaged' AND "
+                          "coalesce(p.value.string_value, cast(p.value.int_value as string)) = '1')")
+    eng_ms = F.expr("aggregate(filter(event_params, p -> p.key = 'engagement_time_msec' "
+                    "AND p.value.int_value IS NOT NULL), 0L, (acc, p) -> acc + p.value.int_value)")
+    per_event = (base.select(session_key(bag_lookup("event_params", "ga_session_id")).alias("session_id"),
+                             "event_id", "event_date", "event_timestamp", "event_name",
+                             engaged_flag.alias("_engaged"), eng_ms.alias("_ms"))
+                 .where(F.col("session_id").isNotNull())
+                 .groupBy("session_id", "event_id")
+                 .agg(F.min_by(F.struct("event_date", "event_timestamp", "event_name"), F.struct("event_timestamp"))
+                      .alias("e"), F.max("_engaged").alias("_engaged"), F.max("_ms").alias("_ms")))
+    per_session = per_event.groupBy("session_id").agg(
+        F.min_by(F.col("e.event_date"), F.struct(F.col("e.event_timestamp"), F.col("event_id"))).alias("session_date"),
+        F.max("_engaged").alias("_flag"), F.sum("_ms").alias("_ms"),
+        F.count_if(F.col("e.event_name") == "page_view").alias("_views"))
+    engaged = F.col("_flag") | (F.col("_ms") >= min_engagement_ms) | (F.col("_views") >= min_page_views)
+    return per_session.groupBy("session_date").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(engaged).alias("engaged_sessions"),
+        (F.count_if(engaged) / F.count(F.lit(1))).alias("engagement_rate"),
+        (F.sum("_ms") / F.count(F.lit(1)) / F.lit(1000.0)).alias("avg_engagement_s"))
+
+
 # --- events -----------------------------------------------------------------------------------
 
 def page_transitions(mart: DataFrame) -> DataFrame:

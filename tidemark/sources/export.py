@@ -78,12 +78,12 @@ def select_shards(df: DataFrame, cutoff: dt.date) -> DataFrame:
 def prefer_daily(df: DataFrame) -> DataFrame:
     """Drop intraday rows of any day whose daily shard is present.
 
-    The set of days with a daily shard is one row per shard day, so it is small and is joined by
-    broadcast when Spark measures it under the broadcast threshold.
+    The days with a daily shard are distinct dates, at most one row per calendar day, so they
+    are broadcast: a shuffle join on a few dozen day keys would send each whole day to one task.
     """
     daily_days = (df.where(is_daily()).select(shard_date(S.SUFFIX).alias("_day")).distinct())
     intraday = (df.where(~is_daily()).withColumn("_day", shard_date(S.SUFFIX))
-                .join(daily_days, on="_day", how="left_anti").drop("_day"))
+                .join(F.broadcast(daily_days), on="_day", how="left_anti").drop("_day"))
     return df.where(is_daily()).unionByName(intraday)
 
 
