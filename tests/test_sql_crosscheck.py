@@ -15,6 +15,7 @@ from tidemark.quality import checks as Q
 
 CASES = {
     "top_clients_daily": (J.top_clients_daily, RP.TOP_CLIENTS_DAILY_SQL),
+    "engaged_sessions_daily": (J.engaged_sessions_daily, RP.ENGAGED_SESSIONS_DAILY_SQL),
     "consent_daily": (J.consent_daily, RP.CONSENT_DAILY_SQL),
     "logged_in_flag": (J.logged_in_flag, RP.LOGGED_IN_FLAG_SQL),
     "purchase_items": (J.purchase_items, RP.PURCHASE_ITEMS_SQL),

@@ -139,8 +139,10 @@ def engaged_sessions_daily(base: DataFrame, min_engagement_ms: int = 10_000, min
                              engaged_flag.alias("_engaged"), eng_ms.alias("_ms"))
                  .where(F.col("session_id").isNotNull())
                  .groupBy("session_id", "event_id")
-                 .agg(F.min_by(F.struct("event_date", "event_timestamp", "event_name"), F.struct("event_timestamp"))
-                      .alias("e"), F.max("_engaged").alias("_engaged"), F.max("_ms").alias("_ms")))
+                 # Copies of one event in several shards share its key and time; the earliest date wins.
+                 .agg(F.min_by(F.struct("event_date", "event_timestamp", "event_name"),
+                               F.struct("event_timestamp", "event_date")).alias("e"),
+                      F.max("_engaged").alias("_engaged"), F.max("_ms").alias("_ms")))
     per_session = per_event.groupBy("session_id").agg(
         F.min_by(F.col("e.event_date"), F.struct(F.col("e.event_timestamp"), F.col("event_id"))).alias("session_date"),
         F.max("_engaged").alias("_flag"), F.sum("_ms").alias("_ms"),
@@ -370,3 +372,31 @@ UNION ALL
 SELECT event_id, event_date, client_id, user_id, NULL, NULL FROM b
 WHERE user_properties IS NULL OR len(user_properties) = 0
 """
+
+ENGAGED_SESSIONS_DAILY_SQL = f"""
+WITH b AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, {EVENT_DATE_SQL_DUCKDB} AS event_date, event_timestamp, event_name,
+         list_min(list_transform(list_filter(event_params, lambda p: p.key = 'ga_session_id'),
+           lambda p: coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR),
+                              CAST(p.value.float_value AS VARCHAR), CAST(p.value.double_value AS VARCHAR))))
+           || '-' || user_pseudo_id AS session_id,
+         coalesce(len(list_filter(event_params, lambda p: p.key = 'session_engaged'
+           AND coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR)) = '1')) > 0, false) AS engaged,
+         coalesce(list_sum(list_transform(list_filter(event_params, lambda p: p.key = 'engagement_time_msec'
+           AND p.value.int_value IS NOT NULL), lambda p: p.value.int_value)), 0) AS ms
+  FROM export_events),
+e AS (
+  SELECT session_id, event_id, arg_min(event_date, (event_timestamp, event_date)) AS event_date,
+         min(event_timestamp) AS ts,
+         arg_min(event_name, event_timestamp) AS event_name, bool_or(engaged) AS engaged, max(ms) AS ms
+  FROM b WHERE session_id IS NOT NULL GROUP BY 1, 2),
+s AS (
+  SELECT session_id, arg_min(event_date, (ts, event_id)) AS session_date, bool_or(engaged) AS flag, sum(ms) AS ms,
+         count(*) FILTER (WHERE event_name = 'page_view') AS views
+  FROM e GROUP BY 1)
+SELECT session_date, count(*) AS sessions,
+       count(*) FILTER (WHERE flag OR ms >= 10000 OR views >= 2) AS engaged_sessions,
+       count(*) FILTER (WHERE flag OR ms >= 10000 OR views >= 2) / count(*) AS engagement_rate,
+       sum(ms) / count(*) / 1000.0 AS avg_engagement_s
+FROM s GROUP BY 1
+"""
