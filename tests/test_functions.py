@@ -98,3 +98,21 @@ def test_search_terms_are_normalised(spark):
     df = spark.createDataFrame([("  Blue\tShirt  ",), ("café",), (None,), ("   ",)], "t string")
     got = [r[0] for r in df.select(normalise_term("t")).collect()]
     assert got == ["blue shirt", "café", None, ""]
+
+
+def test_url_parts_on_random_urls(spark):
+    import random
+
+    rng = random.Random(11)
+    pieces = ["http://", "https://", "HTTP://", "shop.Example.com", ":8080", "/", "/a", "/Ünï", "%C3%A9", "?", "#",
+              "&", ";", "=", "utm_content=", "share=", "x", "utm_content=v", "share=mail", "::", "-", ".", " "]
+    urls = ["".join(rng.choice(pieces) for _ in range(rng.randrange(0, 9))) for _ in range(600)]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = df.select(U.page_path("url"), U.query_params("url"), U.url_fragment("url"), U.utm_content("url"),
+                    U.sharing_source("url"), U.url_host("url")).collect()
+    for u, g in zip(urls, got):
+        q = _after(u, "?")
+        host = _first(U.HOST_PATTERN, u)
+        want = (_first(U.PAGE_PATH_PATTERN, u), None if q is None else q.split("#", 1)[0], _after(u, "#"),
+                _first(U.UTM_CONTENT_PATTERN, u), _first(U.SHARE_PATTERN, u), None if host is None else host.lower())
+        assert tuple(g) == want, u

@@ -124,18 +124,17 @@ def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_
 
     # Parameters, wide events and the events mart map each upstream row to rows of its own date,
     # so their days are the upstream's partitions from the cutoff on.
-    base = T.read_stored(spark, layout.path(T.BASE), S.BASE_EVENTS)
-    recent_base = base.where(F.col("event_date") >= F.lit(cut[T.PARAMS]))
+    recent_base = T.scan_partitions(spark, layout.path(T.BASE), S.BASE_EVENTS, "event_date", cut[T.PARAMS])
     _write_batch(spark, M.event_params(recent_base), layout, T.PARAMS, "event_date", result,
                  _days(recent_base, "event_date"))
 
-    recent_base_w = base.where(F.col("event_date") >= F.lit(cut[T.WIDE]))
+    recent_base_w = T.scan_partitions(spark, layout.path(T.BASE), S.BASE_EVENTS, "event_date", cut[T.WIDE])
     _write_batch(spark, M.events_wide(recent_base_w), layout, T.WIDE, "event_date", result,
                  _days(recent_base_w, "event_date"))
 
     wide = T.read_stored(spark, layout.path(T.WIDE), S.EVENTS_WIDE)
     mart_from = cut[T.MART] if start_date is None else max(cut[T.MART], start_date)
-    recent_wide = wide.where(F.col("event_date") >= F.lit(mart_from))
+    recent_wide = T.scan_partitions(spark, layout.path(T.WIDE), S.EVENTS_WIDE, "event_date", mart_from)
     _write_batch(spark, M.events_mart(recent_wide, start_date), layout, T.MART, "event_date", result,
                  _days(recent_wide, "event_date"))
 

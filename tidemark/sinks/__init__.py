@@ -9,8 +9,9 @@ from tidemark.sinks.tables import (
     overwrite_partitions,
     partition_counts,
     read_stored,
+    scan_partitions,
     schema_diff,
 )
 
 __all__ = ["TABLES", "SchemaMismatch", "full_refresh", "guard_schema", "high_water_mark",
-           "overwrite_partitions", "partition_counts", "read_stored", "schema_diff"]
+           "overwrite_partitions", "partition_counts", "read_stored", "scan_partitions", "schema_diff"]

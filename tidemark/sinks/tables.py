@@ -50,6 +50,13 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def scan_partitions(spark: SparkSession, path: str, schema: StructType, date_col: str,
+                    since: dt.date | None = None) -> DataFrame:
+    """A stored table, whole or from ``since`` on; the literal bound prunes partitions at listing."""
+    df = read_stored(spark, path, schema)
+    return df if since is None else df.where(F.col(date_col) >= F.lit(since))
+
+
 def _type_text(t: DataType) -> str:
     return t.simpleString()
 
