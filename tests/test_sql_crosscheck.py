@@ -10,11 +10,18 @@ import pytest
 
 from tidemark.plans import audits as A
 from tidemark.plans import jobs as J
+from tidemark.plans import models as M
 from tidemark.plans import reports as RP
 from tidemark.quality import checks as Q
 
 CASES = {
     "top_clients_daily": (J.top_clients_daily, RP.TOP_CLIENTS_DAILY_SQL),
+    "events_wide_build": (J.events_wide_build, M.EVENTS_WIDE_SQL),
+    "events_mart_build": (J.events_mart_build, M.EVENTS_MART_SQL),
+    "sessionless_events": (J.sessionless_events, M.SESSIONLESS_EVENTS_SQL),
+    "sessions_mart_build": (J.sessions_mart_build, M.SESSIONS_MART_SQL),
+    "device_geo_sessions": (J.device_geo_sessions, RP.DEVICE_GEO_SESSIONS_SQL),
+    "exit_page_report": (J.exit_page_report, RP.EXIT_PAGE_REPORT_SQL),
     "engaged_sessions_daily": (J.engaged_sessions_daily, RP.ENGAGED_SESSIONS_DAILY_SQL),
     "consent_daily": (J.consent_daily, RP.CONSENT_DAILY_SQL),
     "logged_in_flag": (J.logged_in_flag, RP.LOGGED_IN_FLAG_SQL),

@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 
 from tidemark import schema as S
 from tidemark.functions.flags import session_key
-from tidemark.functions.keys import event_key_sql, param_value, surrogate_key
-from tidemark.functions.urls import page_path, query_params, url_fragment, utm_content
+from tidemark.functions.keys import (
+    EVENT_DATE_SQL_DUCKDB,
+    EVENT_KEY_SQL_DUCKDB,
+    event_key_sql,
+    param_value,
+    surrogate_key,
+)
+from tidemark.functions.urls import PAGE_PATH_PATTERN, page_path, query_params, url_fragment, utm_content
 from tidemark.operators.pivot import pivot_params, promote_params
 from tidemark.operators.touch import first_last, ordering_key
 
@@ -178,3 +184,76 @@ def sessions_mart(wide: DataFrame, null_sessions: str = "drop") -> DataFrame:
     clients = pool.select("client_id").distinct().withColumn("_pool", F.lit(0))
     out = clients.join(F.broadcast(pooled), on="_pool").withColumn("session_id", F.lit(None).cast("string"))
     return sessions.unionByName(out.select(*S.SESSIONS_MART.names))
+
+
+# --- the wide and mart models written as DuckDB SQL over the raw export, to cross-check them ------
+
+def _bag_min_duckdb(key: str) -> str:
+    text = ("coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR), "
+            "CAST(p.value.float_value AS VARCHAR), CAST(p.value.double_value AS VARCHAR))")
+    return f"list_min(list_transform(list_filter(event_params, lambda p: p.key = '{key}'), lambda p: {text}))"
+
+
+WIDE_CTE_DUCKDB = f"""
+b AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, {EVENT_DATE_SQL_DUCKDB} AS event_date,
+         make_timestamp(event_timestamp) AS event_timestamp, user_pseudo_id AS client_id, user_id, event_name,
+         geo.continent AS continent, geo.country AS country, device.category AS device_type,
+         device.web_info.browser AS browser, device.operating_system AS operating_system,
+         traffic_source.source AS traffic_source, traffic_source.name AS traffic_campaign,
+         traffic_source.medium AS traffic_medium,
+         {_bag_min_duckdb('ga_session_id')} AS session_param, {_bag_min_duckdb('page_location')} AS page_location,
+         {_bag_min_duckdb('page_referrer')} AS page_referrer, {_bag_min_duckdb('click_element_url')} AS link_click_target
+  FROM export_events),
+g AS (
+  SELECT event_id, event_date, event_timestamp, client_id, user_id, event_name, continent, country, device_type,
+         browser, operating_system, traffic_source, traffic_campaign, traffic_medium,
+         min(session_param) AS session_param, min(page_location) AS page_location,
+         min(page_referrer) AS page_referrer, min(link_click_target) AS link_click_target
+  FROM b GROUP BY ALL),
+w AS (
+  SELECT event_id, event_date, event_timestamp, client_id, user_id, event_name, continent, country, device_type,
+         browser, operating_system, page_location, page_referrer, session_param || '-' || client_id AS session_id,
+         link_click_target, traffic_source, traffic_medium, traffic_campaign,
+         CASE WHEN regexp_matches(page_location, 'utm_content=([^&]+)')
+              THEN regexp_extract(page_location, 'utm_content=([^&]+)', 1) END AS traffic_referrer
+  FROM g)
+"""
+
+EVENTS_WIDE_SQL = f"WITH {WIDE_CTE_DUCKDB} SELECT * FROM w"
+
+EVENTS_MART_SQL = f"""
+WITH {WIDE_CTE_DUCKDB}
+SELECT event_id, event_date, event_timestamp, client_id, session_id, user_id, event_name,
+       CASE WHEN regexp_matches(page_location, '{PAGE_PATH_PATTERN}')
+            THEN regexp_extract(page_location, '{PAGE_PATH_PATTERN}', 1) END AS page_path,
+       CASE WHEN strpos(page_location, '?') > 0
+            THEN split_part(substr(page_location, strpos(page_location, '?') + 1), '#', 1) END AS query_params,
+       CASE WHEN strpos(page_location, '#') > 0
+            THEN substr(page_location, strpos(page_location, '#') + 1) END AS fragment,
+       link_click_target
+FROM w WHERE event_date >= DATE '{DEFAULT_START_DATE.isoformat()}'
+"""
+
+SESSIONLESS_EVENTS_SQL = f"""
+WITH {WIDE_CTE_DUCKDB}
+SELECT event_date, event_name, count(*) AS events, count(DISTINCT client_id) AS clients
+FROM w WHERE session_id IS NULL GROUP BY 1, 2
+"""
+
+_REST_ASC = ", ".join(f"{c} ASC NULLS LAST" for c in _WIDE_REST)
+_REST_DESC = ", ".join(f"{c} DESC NULLS FIRST" for c in _WIDE_REST)
+SESSIONS_CTE_DUCKDB = f"""
+{WIDE_CTE_DUCKDB},
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY event_timestamp, event_id, {_REST_ASC}) AS rf,
+         row_number() OVER (PARTITION BY session_id ORDER BY event_timestamp DESC, event_id DESC, {_REST_DESC}) AS rl
+  FROM w WHERE session_id IS NOT NULL),
+s AS (
+  SELECT f.session_id, f.client_id, l.continent, l.country, l.device_type, l.browser, l.operating_system,
+         f.event_date AS session_date, f.event_timestamp AS session_initiated, f.page_location AS landing_page,
+         l.page_location AS exit_page, f.traffic_source, f.traffic_campaign, f.traffic_medium, f.traffic_referrer
+  FROM o AS f JOIN o AS l ON f.session_id = l.session_id AND f.rf = 1 AND l.rl = 1)
+"""
+
+SESSIONS_MART_SQL = f"WITH {SESSIONS_CTE_DUCKDB} SELECT * FROM s"

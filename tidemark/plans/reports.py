@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.keys import EVENT_DATE_SQL_DUCKDB, EVENT_KEY_SQL_DUCKDB, bag_lookup, param_value
 from tidemark.functions.text import normalise_term
-from tidemark.functions.urls import page_path, sharing_source, url_host
+from tidemark.functions.urls import PAGE_PATH_PATTERN, page_path, sharing_source, url_host
 from tidemark.functions.flags import is_logged_in, session_key
 from tidemark.operators.channels import label_channels
 from tidemark.operators.components import bipartite_components
@@ -400,3 +400,16 @@ SELECT session_date, count(*) AS sessions,
        sum(ms) / count(*) / 1000.0 AS avg_engagement_s
 FROM s GROUP BY 1
 """
+
+DEVICE_GEO_SESSIONS_SQL = f"""
+WITH {M.SESSIONS_CTE_DUCKDB}
+SELECT device_type, country, count(*) AS sessions, count(DISTINCT client_id) AS clients FROM s GROUP BY 1, 2
+"""
+
+EXIT_PAGE_REPORT_SQL = f"""
+WITH {M.SESSIONS_CTE_DUCKDB}
+SELECT CASE WHEN regexp_matches(exit_page, '{PAGE_PATH_PATTERN}')
+            THEN regexp_extract(exit_page, '{PAGE_PATH_PATTERN}', 1) END AS exit_path,
+       count(*) AS sessions, count(DISTINCT client_id) AS clients
+FROM s GROUP BY 1
+"""
