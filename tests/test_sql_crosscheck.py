@@ -22,6 +22,24 @@ CASES = {
     "sessions_mart_build": (J.sessions_mart_build, M.SESSIONS_MART_SQL),
     "device_geo_sessions": (J.device_geo_sessions, RP.DEVICE_GEO_SESSIONS_SQL),
     "exit_page_report": (J.exit_page_report, RP.EXIT_PAGE_REPORT_SQL),
+    "page_transitions": (J.page_transitions, RP.PAGE_TRANSITIONS_SQL),
+    "page_path_daily_views": (J.page_path_daily_views, RP.PAGE_PATH_DAILY_VIEWS_SQL),
+    "outbound_click_hosts": (J.outbound_click_hosts, RP.OUTBOUND_CLICK_HOSTS_SQL),
+    "client_acquisition": (J.client_acquisition, RP.CLIENT_ACQUISITION_SQL),
+    "landing_page_report": (J.landing_page_report, RP.LANDING_PAGE_REPORT_SQL),
+    "session_event_funnel": (J.session_event_funnel, RP.SESSION_EVENT_FUNNEL_SQL),
+    "midnight_sessions": (J.midnight_sessions, RP.MIDNIGHT_SESSIONS_SQL),
+    "session_sharing_source": (J.session_sharing_source, RP.SESSION_SHARING_SOURCE_SQL),
+    "engagement_time_by_page": (J.engagement_time_by_page, RP.ENGAGEMENT_TIME_BY_PAGE_SQL),
+    "promote_custom_params": (J.promote_custom_params, RP.PROMOTE_CUSTOM_PARAMS_SQL),
+    "first_touch_revenue": (J.first_touch_revenue, RP.FIRST_TOUCH_REVENUE_SQL),
+    "param_value_conflicts": (J.param_value_conflicts, RP.PIVOT_VALUE_CONFLICTS_SQL),
+    "intraday_daily_reconciliation": (J.intraday_daily_reconciliation, A.INTRADAY_DAILY_RECONCILIATION_SQL),
+    "event_key_collisions": (J.event_key_collisions, A.EVENT_KEY_COLLISIONS_SQL),
+    "shard_profile": (J.shard_profile, A.SHARD_PROFILE_SQL),
+    "check_not_null": (J.check_not_null, Q.WIDE_NULL_COUNTS_SQL),
+    "check_accepted_values": (J.check_accepted_values, Q.DEVICE_TYPE_OUTLIERS_SQL),
+    "check_is_boolean": (J.check_is_boolean, Q.FLAG_PARAM_OUTLIERS_SQL),
     "engaged_sessions_daily": (J.engaged_sessions_daily, RP.ENGAGED_SESSIONS_DAILY_SQL),
     "consent_daily": (J.consent_daily, RP.CONSENT_DAILY_SQL),
     "logged_in_flag": (J.logged_in_flag, RP.LOGGED_IN_FLAG_SQL),

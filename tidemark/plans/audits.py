@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schema as S
 from tidemark.functions.dates import MICROS_PER_HOUR, day_start_micros, shard_date
-from tidemark.functions.keys import event_key
+from tidemark.functions.keys import EVENT_KEY_SQL_DUCKDB, event_key
 from tidemark.sources.export import is_daily, is_intraday
 
 # The property's reporting zone is UTC-5: its day starts at 05:00 UTC.
@@ -162,3 +162,51 @@ SELECT p.key AS param_key, count(*) AS entries, count(DISTINCT rid) AS rows,
                         AND p.value.float_value IS NULL AND p.value.double_value IS NULL)) AS valueless_entries
 FROM e GROUP BY 1
 """
+
+_BOTH_DELIVERIES_DUCKDB = """
+both_deliveries AS (
+  SELECT * FROM export_events
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (is_active_user) FROM export_events_redelivery)
+"""
+
+INTRADAY_DAILY_RECONCILIATION_SQL = f"""
+WITH {_BOTH_DELIVERIES_DUCKDB},
+k AS (
+  SELECT CASE WHEN regexp_full_match(right(_table_suffix, 8), '[0-9]{{8}}')
+              THEN CAST(try_strptime(right(_table_suffix, 8), '%Y%m%d') AS DATE) END AS shard_date,
+         {EVENT_KEY_SQL_DUCKDB} AS event_id,
+         regexp_full_match(_table_suffix, '[0-9]{{8}}') AS is_d, starts_with(_table_suffix, 'intraday_') AS is_i
+  FROM both_deliveries),
+e AS (SELECT shard_date, event_id, bool_or(is_d) AS d, bool_or(is_i) AS i FROM k GROUP BY 1, 2),
+per_day AS (
+  SELECT shard_date, count(*) FILTER (WHERE d) AS daily_events, count(*) FILTER (WHERE i) AS intraday_events,
+         count(*) FILTER (WHERE d AND i) AS in_both, count(*) FILTER (WHERE d AND NOT i) AS only_daily,
+         count(*) FILTER (WHERE i AND NOT d) AS only_intraday
+  FROM e GROUP BY 1)
+SELECT * FROM per_day WHERE daily_events > 0 AND intraday_events > 0 AND shard_date IS NOT NULL
+"""
+
+EVENT_KEY_COLLISIONS_SQL = f"""
+WITH g AS (SELECT *, count(*) AS n FROM export_events GROUP BY ALL)
+SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, sum(n) AS n_rows, count(DISTINCT _table_suffix) AS n_shards,
+       count(*) AS n_distinct_rows
+FROM g GROUP BY 1 HAVING sum(n) >= 2
+"""
+
+SHARD_PROFILE_SQL = """
+WITH d AS (
+  SELECT 'export_events' AS source_table, _table_suffix, user_pseudo_id, event_timestamp FROM export_events
+  UNION ALL
+  SELECT 'export_events_redelivery', _table_suffix, user_pseudo_id, event_timestamp FROM export_events_redelivery),
+sh AS (SELECT source_table, _table_suffix, count(*) AS rows, count(DISTINCT user_pseudo_id) AS clients,
+              make_timestamp(min(event_timestamp)) AS min_event_time,
+              make_timestamp(max(event_timestamp)) AS max_event_time
+       FROM d GROUP BY 1, 2),
+f AS (SELECT source_table, table_name, count(DISTINCT file_id) AS files, min(landed_at) AS first_landed,
+             max(landed_at) AS last_landed
+      FROM export_files GROUP BY 1, 2)
+SELECT sh.source_table, sh._table_suffix, rows, clients, min_event_time, max_event_time,
+       coalesce(files, 0) AS files, first_landed, last_landed
+FROM sh LEFT JOIN f ON f.source_table = sh.source_table AND f.table_name = 'events_' || sh._table_suffix
+"""

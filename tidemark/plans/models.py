@@ -222,19 +222,22 @@ w AS (
 
 EVENTS_WIDE_SQL = f"WITH {WIDE_CTE_DUCKDB} SELECT * FROM w"
 
-EVENTS_MART_SQL = f"""
-WITH {WIDE_CTE_DUCKDB}
-SELECT event_id, event_date, event_timestamp, client_id, session_id, user_id, event_name,
-       CASE WHEN regexp_matches(page_location, '{PAGE_PATH_PATTERN}')
-            THEN regexp_extract(page_location, '{PAGE_PATH_PATTERN}', 1) END AS page_path,
-       CASE WHEN strpos(page_location, '?') > 0
-            THEN split_part(substr(page_location, strpos(page_location, '?') + 1), '#', 1) END AS query_params,
-       CASE WHEN strpos(page_location, '#') > 0
-            THEN substr(page_location, strpos(page_location, '#') + 1) END AS fragment,
-       link_click_target
-FROM w WHERE event_date >= DATE '{DEFAULT_START_DATE.isoformat()}'
+MART_CTE_DUCKDB = f"""
+{WIDE_CTE_DUCKDB},
+m AS (
+  SELECT event_id, event_date, event_timestamp, client_id, session_id, user_id, event_name,
+         CASE WHEN regexp_matches(page_location, '{PAGE_PATH_PATTERN}')
+              THEN regexp_extract(page_location, '{PAGE_PATH_PATTERN}', 1) END AS page_path,
+         CASE WHEN strpos(page_location, '?') > 0
+              THEN split_part(substr(page_location, strpos(page_location, '?') + 1), '#', 1) END AS query_params,
+         CASE WHEN strpos(page_location, '#') > 0
+              THEN substr(page_location, strpos(page_location, '#') + 1) END AS fragment,
+         link_click_target
+  FROM w WHERE event_date >= DATE '{DEFAULT_START_DATE.isoformat()}')
 """
 
+EVENTS_MART_SQL = f"WITH {MART_CTE_DUCKDB} SELECT * FROM m"
+
 SESSIONLESS_EVENTS_SQL = f"""
 WITH {WIDE_CTE_DUCKDB}
 SELECT event_date, event_name, count(*) AS events, count(DISTINCT client_id) AS clients
@@ -257,3 +260,9 @@ s AS (
 """
 
 SESSIONS_MART_SQL = f"WITH {SESSIONS_CTE_DUCKDB} SELECT * FROM s"
+
+PARAMS_CTE_DUCKDB = f"""
+params AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, device.category AS device_type, unnest(event_params) AS p
+  FROM export_events)
+"""

@@ -413,3 +413,128 @@ SELECT CASE WHEN regexp_matches(exit_page, '{PAGE_PATH_PATTERN}')
        count(*) AS sessions, count(DISTINCT client_id) AS clients
 FROM s GROUP BY 1
 """
+
+_PATH_DUCKDB = ("CASE WHEN regexp_matches({c}, '" + PAGE_PATH_PATTERN + "') "
+                "THEN regexp_extract({c}, '" + PAGE_PATH_PATTERN + "', 1) END")
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH {M.MART_CTE_DUCKDB},
+v AS (SELECT DISTINCT session_id, event_timestamp, event_id, page_path FROM m
+      WHERE event_name = 'page_view' AND session_id IS NOT NULL),
+p AS (SELECT session_id, lag(page_path) OVER (PARTITION BY session_id ORDER BY event_timestamp, event_id) AS from_path,
+             page_path AS to_path,
+             row_number() OVER (PARTITION BY session_id ORDER BY event_timestamp, event_id) AS n
+      FROM v)
+SELECT from_path, to_path, count(*) AS transitions, count(DISTINCT session_id) AS sessions FROM p WHERE n > 1
+GROUP BY 1, 2
+"""
+
+PAGE_PATH_DAILY_VIEWS_SQL = f"""
+WITH {M.MART_CTE_DUCKDB}
+SELECT event_date, page_path, count(DISTINCT event_id) AS views, count(DISTINCT session_id) AS sessions
+FROM m WHERE event_name = 'page_view' GROUP BY 1, 2
+"""
+
+OUTBOUND_CLICK_HOSTS_SQL = f"""
+WITH {M.MART_CTE_DUCKDB}
+SELECT event_date,
+       CASE WHEN regexp_matches(link_click_target, '://([^/?#:]*)')
+            THEN lower(regexp_extract(link_click_target, '://([^/?#:]*)', 1)) END AS target_host,
+       count(DISTINCT event_id) AS clicks
+FROM m WHERE link_click_target IS NOT NULL GROUP BY 1, 2
+"""
+
+CLIENT_ACQUISITION_SQL = f"""
+WITH {M.SESSIONS_CTE_DUCKDB},
+r AS (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY session_initiated, session_id) AS rn,
+             count(*) OVER (PARTITION BY client_id) AS n FROM s)
+SELECT client_id, n AS sessions, session_id AS first_session_id, session_date AS first_session_date,
+       traffic_source, traffic_medium, traffic_campaign
+FROM r WHERE rn = 1
+"""
+
+LANDING_PAGE_REPORT_SQL = f"""
+WITH {M.SESSIONS_CTE_DUCKDB},
+e AS (SELECT session_id, count(DISTINCT event_id) AS events FROM w WHERE session_id IS NOT NULL GROUP BY 1)
+SELECT {_PATH_DUCKDB.format(c="landing_page")} AS landing_path, count(*) AS sessions,
+       count(DISTINCT client_id) AS clients, count(*) FILTER (WHERE events = 1) AS single_event_sessions
+FROM s JOIN e USING (session_id) GROUP BY 1
+"""
+
+SESSION_EVENT_FUNNEL_SQL = f"""
+WITH {M.SESSIONS_CTE_DUCKDB},
+f AS (SELECT session_id, bool_or(event_name = 'view_item') AS v, bool_or(event_name = 'add_to_cart') AS c,
+             bool_or(event_name = 'begin_checkout') AS b, bool_or(event_name = 'purchase') AS p
+      FROM w WHERE session_id IS NOT NULL GROUP BY 1)
+SELECT session_date, count(*) AS sessions, count(*) FILTER (WHERE v) AS with_view_item,
+       count(*) FILTER (WHERE c) AS with_add_to_cart, count(*) FILTER (WHERE b) AS with_begin_checkout,
+       count(*) FILTER (WHERE p) AS with_purchase
+FROM s JOIN f USING (session_id) GROUP BY 1
+"""
+
+MIDNIGHT_SESSIONS_SQL = f"""
+WITH {M.SESSIONS_CTE_DUCKDB},
+d AS (SELECT session_id, min(event_date) AS first_date, max(event_date) AS last_date,
+             count(DISTINCT event_date) AS n_dates
+      FROM w WHERE session_id IS NOT NULL GROUP BY 1)
+SELECT session_id, client_id, first_date, last_date, n_dates FROM s JOIN d USING (session_id) WHERE n_dates > 1
+"""
+
+SESSION_SHARING_SOURCE_SQL = f"""
+WITH {M.SESSIONS_CTE_DUCKDB}
+SELECT session_id, landing_page,
+       CASE WHEN regexp_matches(landing_page, '[?&]share=([^&#]*)')
+            THEN regexp_extract(landing_page, '[?&]share=([^&#]*)', 1) END AS sharing_source
+FROM s
+"""
+
+ENGAGEMENT_TIME_BY_PAGE_SQL = f"""
+WITH b AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id,
+         list_min(list_transform(list_filter(event_params, lambda p: p.key = 'engagement_time_msec'
+                  AND p.value.int_value IS NOT NULL), lambda p: p.value.int_value)) AS eng,
+         list_min(list_transform(list_filter(event_params, lambda p: p.key = 'page_location'),
+                  lambda p: coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR),
+                                     CAST(p.value.float_value AS VARCHAR), CAST(p.value.double_value AS VARCHAR))))
+           AS loc
+  FROM export_events),
+e AS (SELECT event_id, min(eng) AS eng, min(loc) AS loc FROM b GROUP BY 1 HAVING min(eng) IS NOT NULL)
+SELECT {_PATH_DUCKDB.format(c="loc")} AS page_path, count(*) AS events, CAST(sum(eng) AS BIGINT) AS total_engagement_ms,
+       sum(eng) / count(*) AS avg_engagement_ms
+FROM e GROUP BY 1
+"""
+
+PROMOTE_CUSTOM_PARAMS_SQL = f"""
+SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, {EVENT_DATE_SQL_DUCKDB} AS event_date,
+       {M._bag_min_duckdb('engagement_time_msec')} AS engagement_time_msec,
+       {M._bag_min_duckdb('page_title')} AS page_title,
+       {M._bag_min_duckdb('search_term')} AS search_term,
+       {M._bag_min_duckdb('percent_scrolled')} AS percent_scrolled
+FROM export_events
+"""
+
+FIRST_TOUCH_REVENUE_SQL = f"""
+WITH {M.SESSIONS_CTE_DUCKDB},
+t0 AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, event_timestamp AS ts, ecommerce.transaction_id AS transaction_id,
+         ecommerce.purchase_revenue AS revenue
+  FROM export_events WHERE event_name = 'purchase' AND ecommerce.transaction_id IS NOT NULL),
+t AS (SELECT transaction_id, arg_min(event_id, (ts, event_id)) AS first_event_id,
+             arg_min(revenue, (ts, event_id)) AS revenue
+      FROM t0 GROUP BY 1),
+es AS (SELECT event_id, min(session_id) AS session_id FROM w WHERE session_id IS NOT NULL GROUP BY 1),
+owned AS (SELECT es.session_id, sum(t.revenue) AS revenue FROM t JOIN es ON t.first_event_id = es.event_id GROUP BY 1)
+SELECT traffic_source, traffic_medium, traffic_campaign, count(*) AS sessions,
+       count(owned.session_id) AS purchase_sessions, coalesce(sum(owned.revenue), 0.0) AS revenue
+FROM s LEFT JOIN owned USING (session_id) GROUP BY 1, 2, 3
+"""
+
+PIVOT_VALUE_CONFLICTS_SQL = f"""
+WITH {M.PARAMS_CTE_DUCKDB},
+v AS (SELECT event_id, p.key AS param_key,
+             coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR), CAST(p.value.float_value AS VARCHAR),
+                      CAST(p.value.double_value AS VARCHAR)) AS param_value
+      FROM params WHERE p.key IN ('ga_session_id', 'page_location', 'page_referrer', 'click_element_url'))
+SELECT event_id, param_key, count(DISTINCT param_value) AS n_values, min(param_value) AS chosen
+FROM v WHERE param_value IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT param_value) >= 2
+"""

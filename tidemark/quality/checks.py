@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import EVENT_DATE_SQL_DUCKDB, EVENT_KEY_SQL_DUCKDB
+from tidemark.plans.models import PARAMS_CTE_DUCKDB, WIDE_CTE_DUCKDB
 
 ACCEPTED_DEVICE_TYPES = ("desktop", "mobile", "tablet")
 FLAG_KEYS = ("outbound", "session_engaged")
@@ -62,3 +63,32 @@ EMPTY_PARAM_BAGS_SQL = f"""
 SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, {EVENT_DATE_SQL_DUCKDB} AS event_date, event_params IS NULL AS params_null
 FROM export_events WHERE event_params IS NULL OR len(event_params) = 0
 """
+
+DEVICE_TYPE_OUTLIERS_SQL = """
+SELECT device.category AS device_type, sum(greatest(coalesce(len(event_params), 0), 1)) AS n_rows
+FROM export_events
+WHERE device.category IS NOT NULL AND device.category NOT IN ('desktop', 'mobile', 'tablet')
+GROUP BY 1
+"""
+
+FLAG_PARAM_OUTLIERS_SQL = f"""
+WITH {PARAMS_CTE_DUCKDB},
+v AS (SELECT p.key AS param_key,
+             coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR), CAST(p.value.float_value AS VARCHAR),
+                      CAST(p.value.double_value AS VARCHAR)) AS param_value
+      FROM params WHERE p.key IN ('outbound', 'session_engaged'))
+SELECT param_key, param_value, count(*) AS n_rows FROM v
+WHERE param_value IS NOT NULL AND lower(param_value) NOT IN ('true', 'false')
+GROUP BY 1, 2
+"""
+
+WIDE_NULL_COUNTS_SQL = f"""
+WITH {WIDE_CTE_DUCKDB}
+SELECT 'event_id' AS column_name, count(*) FILTER (WHERE event_id IS NULL) AS null_rows FROM w
+UNION ALL SELECT 'event_date', count(*) FILTER (WHERE event_date IS NULL) FROM w
+UNION ALL SELECT 'event_timestamp', count(*) FILTER (WHERE event_timestamp IS NULL) FROM w
+UNION ALL SELECT 'client_id', count(*) FILTER (WHERE client_id IS NULL) FROM w
+UNION ALL SELECT 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM w
+UNION ALL SELECT 'event_name', count(*) FILTER (WHERE event_name IS NULL) FROM w
+UNION ALL SELECT 'session_id', count(*) FILTER (WHERE session_id IS NULL) FROM w
+"""
