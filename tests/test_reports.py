@@ -46,3 +46,43 @@ def test_session_funnel_counts_each_session_once_per_step(spark):
     got = [r.asDict() for r in RP.session_event_funnel(wide).collect()]
     assert got == [{"session_date": dt.date(2024, 3, 10), "sessions": 2, "with_view_item": 1, "with_add_to_cart": 1,
                     "with_begin_checkout": 0, "with_purchase": 1}]
+
+
+def test_channels_and_components_on_sample_tables(spark, data_dir):
+    from test_operators import _union_find_labels
+    from tidemark.functions.flags import is_logged_in
+    from tidemark.operators.channels import UNMATCHED
+    from tidemark.plans import jobs as J
+    from tidemark.sources.export import read_table
+
+    for sample in ("sf0.001", "odd"):
+        folder = f"{data_dir}/{sample}"
+        rules = sorted((r.priority, r.rule_id, r.match_field, r.match_type, r.pattern, r.channel)
+                       for r in read_table(spark, folder, "channel_rules").collect())
+
+        def norm(v):
+            return None if v is None else v.strip(" \t\n\x0b\f\r").lower()
+
+        def channel(s):
+            values = {"source": norm(s.traffic_source), "medium": norm(s.traffic_medium),
+                      "campaign": norm(s.traffic_campaign)}
+            for _, rule_id, field, mtype, pattern, ch in rules:
+                v, pat = values.get(field), norm(pattern)
+                if v is None or pat is None:
+                    continue
+                if {"exact": v == pat, "suffix": v.endswith(pat), "contains": pat in v}.get(mtype, False):
+                    return ch, rule_id
+            return UNMATCHED, None
+
+        got = J.session_acquisition_channel(spark, folder).collect()
+        assert got and all((r.acquisition_channel, r.rule_id) == channel(r) for r in got)
+
+        base = J._base(spark, folder)
+        edges = [(r.client_id, r.user_id) for r in
+                 base.where(base.client_id.isNotNull() & is_logged_in("user_id")).select("client_id", "user_id")
+                 .distinct().collect()]
+        labels = _union_find_labels(edges)
+        comp = {r.client_id: r.component for r in J.identity_components(spark, folder).collect()}
+        assert all(comp[c] == labels.get(c, c) for c in comp)
+        assert set(comp) == {r.client_id for r in base.where(base.client_id.isNotNull()).select("client_id")
+                             .distinct().collect()}

@@ -23,6 +23,7 @@ CASES = {
     "device_geo_sessions": (J.device_geo_sessions, RP.DEVICE_GEO_SESSIONS_SQL),
     "exit_page_report": (J.exit_page_report, RP.EXIT_PAGE_REPORT_SQL),
     "page_transitions": (J.page_transitions, RP.PAGE_TRANSITIONS_SQL),
+    "search_terms": (J.search_terms, RP.SEARCH_TERMS_SQL),
     "page_path_daily_views": (J.page_path_daily_views, RP.PAGE_PATH_DAILY_VIEWS_SQL),
     "outbound_click_hosts": (J.outbound_click_hosts, RP.OUTBOUND_CLICK_HOSTS_SQL),
     "client_acquisition": (J.client_acquisition, RP.CLIENT_ACQUISITION_SQL),

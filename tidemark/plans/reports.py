@@ -538,3 +538,19 @@ v AS (SELECT event_id, p.key AS param_key,
 SELECT event_id, param_key, count(DISTINCT param_value) AS n_values, min(param_value) AS chosen
 FROM v WHERE param_value IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT param_value) >= 2
 """
+
+# White space as Python's str.split() sees it, for the normalised search term.
+_WHITESPACE_CLASS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+
+SEARCH_TERMS_SQL = f"""
+WITH b AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, user_pseudo_id AS client_id,
+         list_filter(event_params, lambda p: p.key = 'search_term' AND p.value.string_value IS NOT NULL)[1]
+           .value.string_value AS raw
+  FROM export_events WHERE event_name = 'view_search_results'),
+t AS (SELECT event_id, client_id,
+             lower(trim(regexp_replace(nfc_normalize(raw), '{_WHITESPACE_CLASS}', ' ', 'g'))) AS term
+      FROM b WHERE raw IS NOT NULL)
+SELECT term, count(DISTINCT event_id) AS searches, count(DISTINCT client_id) AS clients FROM t
+WHERE term <> '' GROUP BY 1
+"""
