@@ -143,19 +143,32 @@ def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_
     return result
 
 
+def days_holding(table: DataFrame, keys: DataFrame, key: str, date_col: str) -> list[dt.date]:
+    """Partition dates of ``table`` that hold any of ``keys``.
+
+    Only the key and the partition column are read, so this scan is narrow; the dates, at most
+    one per day, come back to the driver and prune the full read that follows.
+    """
+    hits = table.select(key, date_col).join(keys.select(key), on=key, how="left_semi")
+    return _days(hits.select(date_col), date_col)
+
+
 def restate_sessions(spark: SparkSession, wide: DataFrame, sessions_path: str,
                      cutoff: dt.date) -> DataFrame:
     """Sessions starting on or after the cutoff, computed over all of their events.
 
     A session that starts on or after the cutoff has its first event on or after it, so the
-    sessions seen in recent days are the only candidates: history is semi-joined to them before
-    the per-session aggregate, which shrinks the shuffle to the recent sessions. The filter on
-    the start date comes after the aggregate. Sessions already stored under an earlier date keep
-    that row and get no second one.
+    sessions seen in recent days are the only candidates. Their events are found in two steps:
+    the days that hold any of them (a read of two columns), then the full rows of those days
+    only, semi-joined to the candidates before the per-session aggregate. The filter on the start
+    date comes after the aggregate. Sessions already stored under an earlier date keep that row
+    and get no second one.
     """
     recent_ids = (wide.where((F.col("event_date") >= F.lit(cutoff)) & F.col("session_id").isNotNull())
                   .select("session_id").distinct())
-    touched = wide.join(recent_ids, on="session_id", how="left_semi")
+    days = days_holding(wide, recent_ids, "session_id", "event_date")
+    history = wide.where(F.col("event_date").isin(days) if days else F.lit(False))
+    touched = history.join(recent_ids, on="session_id", how="left_semi")
     fresh = M.sessions_mart(touched).where(F.col("session_date") >= F.lit(cutoff))
     if T.table_exists(spark, sessions_path):
         kept = (T.read_stored(spark, sessions_path, S.SESSIONS_MART)
