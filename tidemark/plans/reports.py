@@ -154,6 +154,23 @@ def engaged_sessions_daily(base: DataFrame, min_engagement_ms: int = 10_000, min
         (F.sum("_ms") / F.count(F.lit(1)) / F.lit(1000.0)).alias("avg_engagement_s"))
 
 
+def client_retention_weekly(sessions: DataFrame) -> DataFrame:
+    """Weekly retention cohorts: clients by the week of their first session, active in later weeks.
+
+    Weeks start on Monday. Per cohort week and week offset (0 = the cohort's own week): clients
+    with a session in that week, the cohort's size, and their ratio.
+    """
+    weekly = sessions.select("client_id", F.date_trunc("week", "session_date").cast("date").alias("week")).distinct()
+    first = weekly.groupBy("client_id").agg(F.min("week").alias("cohort_week"))
+    active = weekly.join(first, on="client_id").groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")).agg(
+        F.count(F.lit(1)).alias("clients"))
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_clients"))
+    return active.join(sizes, on="cohort_week").select(
+        "cohort_week", "week_offset", "clients", "cohort_clients",
+        (F.col("clients") / F.col("cohort_clients")).alias("retention"))
+
+
 # --- events -----------------------------------------------------------------------------------
 
 def page_transitions(mart: DataFrame) -> DataFrame:
@@ -554,3 +571,15 @@ t AS (SELECT event_id, client_id,
 SELECT term, count(DISTINCT event_id) AS searches, count(DISTINCT client_id) AS clients FROM t
 WHERE term <> '' GROUP BY 1
 """
+
+CLIENT_RETENTION_WEEKLY_SQL = f"""
+WITH {M.SESSIONS_CTE_DUCKDB},
+wk AS (SELECT DISTINCT client_id, CAST(date_trunc('week', session_date) AS DATE) AS week FROM s),
+f AS (SELECT client_id, min(week) AS cohort_week FROM wk GROUP BY 1),
+a AS (SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS week_offset,
+             count(*) AS clients
+      FROM wk JOIN f USING (client_id) GROUP BY 1, 2),
+z AS (SELECT cohort_week, count(*) AS cohort_clients FROM f GROUP BY 1)
+SELECT cohort_week, week_offset, clients, cohort_clients, clients / cohort_clients AS retention
+FROM a JOIN z USING (cohort_week)
+"""
