@@ -126,7 +126,7 @@ def catalog_objects(spark: SparkSession, databases: list[str]) -> DataFrame:
             kind = "view" if t.tableType == "VIEW" else "table"
             part = None
             if kind == "table":
-                parts = [c.name for c in spark.catalog.listColumns(t.name, db) if c.isPartition]
+                parts = [c.name for c in spark.catalog.listColumns(f"`{db}`.`{t.name}`") if c.isPartition]
                 part = parts[0] if parts else None
             rows.append((db, t.name, kind, part))
     return spark.createDataFrame(rows, CATALOG_SCHEMA)
