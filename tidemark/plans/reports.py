@@ -403,12 +403,12 @@ WITH b AS (
            AND p.value.int_value IS NOT NULL), lambda p: p.value.int_value)), 0) AS ms
   FROM export_events),
 e AS (
-  SELECT session_id, event_id, arg_min(event_date, (event_timestamp, event_date)) AS event_date,
+  SELECT session_id, event_id, arg_min_null(event_date, (event_timestamp, event_date)) AS event_date,
          min(event_timestamp) AS ts,
-         arg_min(event_name, event_timestamp) AS event_name, bool_or(engaged) AS engaged, max(ms) AS ms
+         arg_min_null(event_name, event_timestamp) AS event_name, bool_or(engaged) AS engaged, max(ms) AS ms
   FROM b WHERE session_id IS NOT NULL GROUP BY 1, 2),
 s AS (
-  SELECT session_id, arg_min(event_date, (ts, event_id)) AS session_date, bool_or(engaged) AS flag, sum(ms) AS ms,
+  SELECT session_id, arg_min_null(event_date, (ts, event_id)) AS session_date, bool_or(engaged) AS flag, sum(ms) AS ms,
          count(*) FILTER (WHERE event_name = 'page_view') AS views
   FROM e GROUP BY 1)
 SELECT session_date, count(*) AS sessions,
@@ -536,8 +536,8 @@ t0 AS (
   SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, event_timestamp AS ts, ecommerce.transaction_id AS transaction_id,
          ecommerce.purchase_revenue AS revenue
   FROM export_events WHERE event_name = 'purchase' AND ecommerce.transaction_id IS NOT NULL),
-t AS (SELECT transaction_id, arg_min(event_id, (ts, event_id)) AS first_event_id,
-             arg_min(revenue, (ts, event_id)) AS revenue
+t AS (SELECT transaction_id, arg_min_null(event_id, (ts, event_id)) AS first_event_id,
+             arg_min_null(revenue, (ts, event_id)) AS revenue
       FROM t0 GROUP BY 1),
 es AS (SELECT event_id, min(session_id) AS session_id FROM w WHERE session_id IS NOT NULL GROUP BY 1),
 owned AS (SELECT es.session_id, sum(t.revenue) AS revenue FROM t JOIN es ON t.first_event_id = es.event_id GROUP BY 1)
