@@ -86,3 +86,18 @@ def test_channels_and_components_on_sample_tables(spark, data_dir):
         assert all(comp[c] == labels.get(c, c) for c in comp)
         assert set(comp) == {r.client_id for r in base.where(base.client_id.isNotNull()).select("client_id")
                              .distinct().collect()}
+
+
+def test_daily_revenue_counts_a_resent_transaction_once(spark):
+    def buy(ts, client, tx, usd, suffix="20240310"):
+        return row(ts, "purchase", client, [_sid(1)], suffix=suffix, event_value_in_usd=usd,
+                   ecommerce={"transaction_id": tx, "purchase_revenue": usd})
+
+    rows = [buy(T0, "1.1", "t1", 20.0), buy(T0 + 5, "1.1", "t1", 20.0),          # sent twice
+            buy(T0 + 1, "2.2", "t2", 10.0), buy(T0 + 2, "2.2", "t3", None),        # no value
+            buy(T0 + DAY_US - 10, "3.3", "t4", 5.0, suffix="20240311"),           # exported a day later
+            buy(T0 + DAY_US + 1, "3.3", "t4", 7.0, suffix="20240311"),            # its resend
+            row(T0 + 3, "purchase", "4.4", [_sid(1)])]                            # no transaction id
+    got = {r.event_date: (r.transactions, r.revenue_usd, r.purchasing_clients, r.avg_order_value_usd)
+           for r in RP.ecommerce_daily_revenue(M.base_events(raw_df(spark, rows))).collect()}
+    assert got == {dt.date(2024, 3, 10): (3, 30.0, 2, 15.0), dt.date(2024, 3, 11): (1, 5.0, 1, 5.0)}

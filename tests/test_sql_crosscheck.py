@@ -17,6 +17,7 @@ from tidemark.quality import checks as Q
 CASES = {
     "top_clients_daily": (J.top_clients_daily, RP.TOP_CLIENTS_DAILY_SQL),
     "client_retention_weekly": (J.client_retention_weekly, RP.CLIENT_RETENTION_WEEKLY_SQL),
+    "ecommerce_daily_revenue": (J.ecommerce_daily_revenue, RP.ECOMMERCE_DAILY_REVENUE_SQL),
     "events_wide_build": (J.events_wide_build, M.EVENTS_WIDE_SQL),
     "events_mart_build": (J.events_mart_build, M.EVENTS_MART_SQL),
     "sessionless_events": (J.sessionless_events, M.SESSIONLESS_EVENTS_SQL),

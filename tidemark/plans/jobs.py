@@ -339,6 +339,10 @@ def session_duration_stats(spark, folder):
     return RP.session_duration_stats(_wide(spark, folder))
 
 
+def ecommerce_daily_revenue(spark, folder):
+    return RP.ecommerce_daily_revenue(_base(spark, folder))
+
+
 def client_retention_weekly(spark, folder):
     return RP.client_retention_weekly(_sessions(spark, folder))
 

@@ -106,6 +106,23 @@ def ecommerce_transactions(base: DataFrame) -> DataFrame:
         F.col("f.client_id").alias("client_id"), F.col("f.revenue").alias("revenue"), "purchase_events")
 
 
+def ecommerce_daily_revenue(base: DataFrame) -> DataFrame:
+    """Per export day of each transaction's first send: transactions, USD revenue, buyers, order value.
+
+    A transaction sent more than once counts once, with the day, client and ``event_value_in_usd``
+    of its earliest send (time, then event key, then day). Revenue ignores sends without a value.
+    """
+    buys = base.where((F.col("event_name") == "purchase") & F.col("ecommerce.transaction_id").isNotNull())
+    first = F.min_by(F.struct("event_date", "client_id", F.col("event_value_in_usd").alias("usd")),
+                     F.struct("event_timestamp", "event_id", "event_date"))
+    tx = buys.groupBy(F.col("ecommerce.transaction_id").alias("transaction_id")).agg(first.alias("f"))
+    return tx.groupBy(F.col("f.event_date").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.coalesce(F.sum("f.usd"), F.lit(0.0)).alias("revenue_usd"),
+        F.count_distinct(F.col("f.client_id")).alias("purchasing_clients"),
+        F.avg("f.usd").alias("avg_order_value_usd"))
+
+
 def first_touch_revenue(sessions: DataFrame, wide: DataFrame, base: DataFrame) -> DataFrame:
     """Sessions, purchasing sessions and revenue per first-touch source, medium and campaign.
 
@@ -583,3 +600,18 @@ z AS (SELECT cohort_week, count(*) AS cohort_clients FROM f GROUP BY 1)
 SELECT cohort_week, week_offset, clients, cohort_clients, clients / cohort_clients AS retention
 FROM a JOIN z USING (cohort_week)
 """
+
+ECOMMERCE_DAILY_REVENUE_SQL = f"""
+WITH b AS (
+  SELECT {EVENT_KEY_SQL_DUCKDB} AS event_id, {EVENT_DATE_SQL_DUCKDB} AS event_date, event_timestamp,
+         user_pseudo_id AS client_id, event_value_in_usd AS usd, ecommerce.transaction_id AS transaction_id
+  FROM export_events WHERE event_name = 'purchase' AND ecommerce.transaction_id IS NOT NULL),
+t AS (
+  SELECT transaction_id, arg_min_null(event_date, (event_timestamp, event_id, event_date)) AS event_date,
+         arg_min_null(client_id, (event_timestamp, event_id, event_date)) AS client_id,
+         arg_min_null(usd, (event_timestamp, event_id, event_date)) AS usd
+  FROM b GROUP BY 1)
+SELECT event_date, count(*) AS transactions, coalesce(sum(usd), 0.0) AS revenue_usd,
+       count(DISTINCT client_id) AS purchasing_clients, avg(usd) AS avg_order_value_usd
+FROM t GROUP BY 1
+"""
