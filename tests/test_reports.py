@@ -101,3 +101,26 @@ def test_daily_revenue_counts_a_resent_transaction_once(spark):
     got = {r.event_date: (r.transactions, r.revenue_usd, r.purchasing_clients, r.avg_order_value_usd)
            for r in RP.ecommerce_daily_revenue(M.base_events(raw_df(spark, rows))).collect()}
     assert got == {dt.date(2024, 3, 10): (3, 30.0, 2, 15.0), dt.date(2024, 3, 11): (1, 5.0, 1, 5.0)}
+
+
+def test_engagement_by_channel_adds_up_to_the_daily_totals(spark, data_dir):
+    from pyspark.sql import functions as F
+    from tidemark.plans import jobs as J
+
+    for sample in ("sf0.001", "odd"):
+        folder = f"{data_dir}/{sample}"
+        by_channel = J.session_engagement_by_channel(spark, folder)
+        sessions = {r.session_id: r for r in J.sessions_mart_view(spark, folder).collect()}
+        labels = {r.session_id: r.acquisition_channel for r in J.session_acquisition_channel(spark, folder).collect()}
+        measures = {r.session_id: r for r in RP.session_engagement(J._base(spark, folder)).collect()}
+        want = {}
+        for sid, s in sessions.items():
+            m = measures.get(sid)
+            key = (s.session_date, labels[sid])
+            n, e, ms = want.get(key, (0, 0, 0))
+            want[key] = (n + 1, e + int(bool(m and m.engaged)), ms + (m.engagement_ms if m else 0))
+        got = {(r.session_date, r.acquisition_channel): (r.sessions, r.engaged_sessions,
+                                                         round(r.avg_engagement_s * r.sessions * 1000))
+               for r in by_channel.collect()}
+        assert got == want
+        assert by_channel.agg(F.sum("sessions")).first()[0] == len(sessions)

@@ -343,6 +343,12 @@ def ecommerce_daily_revenue(spark, folder):
     return RP.ecommerce_daily_revenue(_base(spark, folder))
 
 
+def session_engagement_by_channel(spark, folder):
+    base = _base(spark, folder)
+    sessions = M.sessions_mart(M.events_wide(base))
+    return RP.session_engagement_by_channel(base, sessions, read_table(spark, folder, "channel_rules"))
+
+
 def client_retention_weekly(spark, folder):
     return RP.client_retention_weekly(_sessions(spark, folder))
 

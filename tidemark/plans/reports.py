@@ -139,8 +139,8 @@ def first_touch_revenue(sessions: DataFrame, wide: DataFrame, base: DataFrame) -
         F.coalesce(F.sum("_revenue"), F.lit(0.0)).alias("revenue"))
 
 
-def engaged_sessions_daily(base: DataFrame, min_engagement_ms: int = 10_000, min_page_views: int = 2) -> DataFrame:
-    """Per start day: sessions, engaged sessions and engagement time.
+def session_engagement(base: DataFrame, min_engagement_ms: int = 10_000, min_page_views: int = 2) -> DataFrame:
+    """Per session: start date, total engagement time in ms and whether it is engaged.
 
     A session is engaged when any of its events carries ``session_engaged`` = '1', when its
     ``engagement_time_msec`` adds up to at least ``min_engagement_ms``, or when it has at least
@@ -162,13 +162,36 @@ def engaged_sessions_daily(base: DataFrame, min_engagement_ms: int = 10_000, min
                       F.max("_engaged").alias("_engaged"), F.max("_ms").alias("_ms")))
     per_session = per_event.groupBy("session_id").agg(
         F.min_by(F.col("e.event_date"), F.struct(F.col("e.event_timestamp"), F.col("event_id"))).alias("session_date"),
-        F.max("_engaged").alias("_flag"), F.sum("_ms").alias("_ms"),
+        F.max("_engaged").alias("_flag"), F.sum("_ms").alias("engagement_ms"),
         F.count_if(F.col("e.event_name") == "page_view").alias("_views"))
-    engaged = F.col("_flag") | (F.col("_ms") >= min_engagement_ms) | (F.col("_views") >= min_page_views)
-    return per_session.groupBy("session_date").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if(engaged).alias("engaged_sessions"),
-        (F.count_if(engaged) / F.count(F.lit(1))).alias("engagement_rate"),
-        (F.sum("_ms") / F.count(F.lit(1)) / F.lit(1000.0)).alias("avg_engagement_s"))
+    engaged = F.col("_flag") | (F.col("engagement_ms") >= min_engagement_ms) | (F.col("_views") >= min_page_views)
+    return per_session.select("session_id", "session_date", "engagement_ms", engaged.alias("engaged"))
+
+
+def _engagement_totals(df: DataFrame, *keys) -> DataFrame:
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("engaged").alias("engaged_sessions"),
+        (F.count_if("engaged") / F.count(F.lit(1))).alias("engagement_rate"),
+        (F.sum("engagement_ms") / F.count(F.lit(1)) / F.lit(1000.0)).alias("avg_engagement_s"))
+
+
+def engaged_sessions_daily(base: DataFrame, min_engagement_ms: int = 10_000, min_page_views: int = 2) -> DataFrame:
+    """Per start day: sessions, engaged sessions, engagement rate and average engagement seconds."""
+    return _engagement_totals(session_engagement(base, min_engagement_ms, min_page_views), "session_date")
+
+
+def session_engagement_by_channel(base: DataFrame, sessions: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per start day and acquisition channel of the session mart: the engagement totals.
+
+    Both sides hold one row per session, so the join on the session key is one-to-one; sessions
+    of the mart without engagement measures count as not engaged with no engagement time.
+    """
+    labelled = label_channels(sessions, rules).select("session_id", "session_date", "acquisition_channel")
+    measures = session_engagement(base).select("session_id", "engagement_ms", "engaged")
+    joined = (labelled.join(measures, on="session_id", how="left")
+              .withColumn("engaged", F.coalesce("engaged", F.lit(False)))
+              .withColumn("engagement_ms", F.coalesce("engagement_ms", F.lit(0))))
+    return _engagement_totals(joined, "session_date", "acquisition_channel")
 
 
 def client_retention_weekly(sessions: DataFrame) -> DataFrame:
