@@ -124,3 +124,17 @@ def test_engagement_by_channel_adds_up_to_the_daily_totals(spark, data_dir):
                for r in by_channel.collect()}
         assert got == want
         assert by_channel.agg(F.sum("sessions")).first()[0] == len(sessions)
+
+
+def test_revenue_by_channel_adds_up_to_daily_revenue(spark, data_dir):
+    from tidemark.plans import jobs as J
+
+    for sample in ("sf0.001", "odd"):
+        folder = f"{data_dir}/{sample}"
+        daily = {r.event_date: (r.transactions, round(r.revenue_usd, 6))
+                 for r in J.ecommerce_daily_revenue(spark, folder).collect()}
+        summed = {}
+        for r in J.revenue_by_channel(spark, folder).collect():
+            n, usd = summed.get(r.event_date, (0, 0.0))
+            summed[r.event_date] = (n + r.transactions, usd + r.revenue_usd)
+        assert {d: (n, round(usd, 6)) for d, (n, usd) in summed.items()} == daily

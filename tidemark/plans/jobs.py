@@ -349,6 +349,12 @@ def session_engagement_by_channel(spark, folder):
     return RP.session_engagement_by_channel(base, sessions, read_table(spark, folder, "channel_rules"))
 
 
+def revenue_by_channel(spark, folder):
+    base = _base(spark, folder)
+    wide = M.events_wide(base)
+    return RP.revenue_by_channel(base, wide, M.sessions_mart(wide), read_table(spark, folder, "channel_rules"))
+
+
 def client_retention_weekly(spark, folder):
     return RP.client_retention_weekly(_sessions(spark, folder))
 

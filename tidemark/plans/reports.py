@@ -106,21 +106,46 @@ def ecommerce_transactions(base: DataFrame) -> DataFrame:
         F.col("f.client_id").alias("client_id"), F.col("f.revenue").alias("revenue"), "purchase_events")
 
 
+def _first_sends(base: DataFrame) -> DataFrame:
+    """One row per transaction: the day, event key, client and USD value of its earliest send."""
+    buys = base.where((F.col("event_name") == "purchase") & F.col("ecommerce.transaction_id").isNotNull())
+    first = F.min_by(F.struct("event_date", "event_id", "client_id", F.col("event_value_in_usd").alias("usd")),
+                     F.struct("event_timestamp", "event_id", "event_date"))
+    return (buys.groupBy(F.col("ecommerce.transaction_id").alias("transaction_id")).agg(first.alias("f"))
+            .select("transaction_id", "f.*"))
+
+
 def ecommerce_daily_revenue(base: DataFrame) -> DataFrame:
     """Per export day of each transaction's first send: transactions, USD revenue, buyers, order value.
 
     A transaction sent more than once counts once, with the day, client and ``event_value_in_usd``
     of its earliest send (time, then event key, then day). Revenue ignores sends without a value.
     """
-    buys = base.where((F.col("event_name") == "purchase") & F.col("ecommerce.transaction_id").isNotNull())
-    first = F.min_by(F.struct("event_date", "client_id", F.col("event_value_in_usd").alias("usd")),
-                     F.struct("event_timestamp", "event_id", "event_date"))
-    tx = buys.groupBy(F.col("ecommerce.transaction_id").alias("transaction_id")).agg(first.alias("f"))
-    return tx.groupBy(F.col("f.event_date").alias("event_date")).agg(
+    return _first_sends(base).groupBy("event_date").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.coalesce(F.sum("f.usd"), F.lit(0.0)).alias("revenue_usd"),
-        F.count_distinct(F.col("f.client_id")).alias("purchasing_clients"),
-        F.avg("f.usd").alias("avg_order_value_usd"))
+        F.coalesce(F.sum("usd"), F.lit(0.0)).alias("revenue_usd"),
+        F.count_distinct("client_id").alias("purchasing_clients"),
+        F.avg("usd").alias("avg_order_value_usd"))
+
+
+NO_SESSION = "(no session)"
+
+
+def revenue_by_channel(base: DataFrame, wide: DataFrame, sessions: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per export day of the first send and acquisition channel: transactions and USD revenue.
+
+    A transaction belongs to the session of its first send (the smallest session key among that
+    event's wide rows) and takes that session's channel; one whose first send has no session is
+    reported under ``(no session)``. Every join is on a unique key of one side.
+    """
+    event_session = (wide.where(F.col("session_id").isNotNull()).groupBy("event_id")
+                     .agg(F.min("session_id").alias("session_id")))
+    channels = label_channels(sessions, rules).select("session_id", "acquisition_channel")
+    placed = (_first_sends(base).join(event_session, on="event_id", how="left")
+              .join(channels, on="session_id", how="left")
+              .withColumn("acquisition_channel", F.coalesce("acquisition_channel", F.lit(NO_SESSION))))
+    return placed.groupBy("event_date", "acquisition_channel").agg(
+        F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("usd"), F.lit(0.0)).alias("revenue_usd"))
 
 
 def first_touch_revenue(sessions: DataFrame, wide: DataFrame, base: DataFrame) -> DataFrame:
