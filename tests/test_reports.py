@@ -138,3 +138,14 @@ def test_revenue_by_channel_adds_up_to_daily_revenue(spark, data_dir):
             n, usd = summed.get(r.event_date, (0, 0.0))
             summed[r.event_date] = (n + r.transactions, usd + r.revenue_usd)
         assert {d: (n, round(usd, 6)) for d, (n, usd) in summed.items()} == daily
+
+
+def test_stitched_sessions_share_a_person_across_clients(spark):
+    rows = [row(T0, "page_view", "1.1", [_sid(1)], user_id="u1"),
+            row(T0 + 1, "page_view", "2.2", [_sid(2)], user_id="u1"),
+            row(T0 + 2, "page_view", "2.2", [_sid(3)], user_id="0"),
+            row(T0 + 3, "page_view", "3.3", [_sid(4)])]
+    base = M.base_events(raw_df(spark, rows))
+    got = {r.session_id: (r.person_id, r.person_clients)
+           for r in RP.stitched_sessions(M.sessions_mart(M.events_wide(base)), base).collect()}
+    assert got == {"1-1.1": ("1.1", 2), "2-2.2": ("1.1", 2), "3-2.2": ("1.1", 2), "4-3.3": ("3.3", 1)}

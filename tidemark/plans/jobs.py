@@ -355,6 +355,11 @@ def revenue_by_channel(spark, folder):
     return RP.revenue_by_channel(base, wide, M.sessions_mart(wide), read_table(spark, folder, "channel_rules"))
 
 
+def stitched_sessions(spark, folder):
+    base = _base(spark, folder)
+    return RP.stitched_sessions(M.sessions_mart(M.events_wide(base)), base)
+
+
 def client_retention_weekly(spark, folder):
     return RP.client_retention_weekly(_sessions(spark, folder))
 

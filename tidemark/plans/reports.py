@@ -341,6 +341,20 @@ def identity_components(base: DataFrame) -> DataFrame:
                     F.coalesce("component_users", F.lit(0)).cast("long").alias("component_users")))
 
 
+def stitched_sessions(sessions: DataFrame, base: DataFrame) -> DataFrame:
+    """Session mart rows with the person each session's client belongs to.
+
+    The person is the client's identity component (clients linked through shared login ids),
+    so one person's sessions from several browsers share it. ``person_clients`` is the size of
+    that component. Components have one row per client, so the join is one-to-one per session.
+    """
+    people = identity_components(base).select("client_id", F.col("component").alias("person_id"),
+                                              F.col("component_clients").alias("person_clients"))
+    return sessions.join(people, on="client_id", how="left").select(
+        "session_id", "client_id", "person_id", "person_clients", "session_date", "session_initiated",
+        "landing_page", "exit_page", "traffic_source", "traffic_medium", "traffic_campaign")
+
+
 def param_value_conflicts(params: DataFrame,
                           keys=("ga_session_id", "page_location", "page_referrer", "click_element_url")) -> DataFrame:
     return (params.where(F.col("param_key").isin(*keys) & F.col("param_value").isNotNull())
