@@ -23,7 +23,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level vocabularies cut a text into pieces before they merge.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CACHED_PIECES = 400_000
 _CACHED_PAIRS = 2_000_000
 _CACHED_LENGTH = 64
@@ -61,7 +62,7 @@ class BytePairCodec:
             self.rank[pair], self.merged[pair] = rank, whole
             self.parts.setdefault(whole, pair)
         self.special = {t: struct.pack("<I", i) for t, i in special.items()}
-        self.splitter = regex.compile(_SPLIT)
+        self.splitter = regex.compile(SPLIT)
         self.special_splitter = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         # The automaton runs over texts whose characters are bytes.
         self.finder = ahocorasick.Automaton()

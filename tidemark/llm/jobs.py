@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, exact_dedup
+from tidemark.llm import bpe, exact_dedup, secret_scan
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded."""
     return bpe.encoding_digests(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys and random strings in every document, as spans."""
+    return secret_scan.scan_secrets(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
