@@ -1,11 +1,10 @@
-"""Connected components of a bipartite graph, by iterated minimum-label propagation.
-
-Nodes on the left (for example cookie clients) start labelled with their own id; right nodes
-(for example login ids) carry no label of their own. Each round gives every right node the
-smallest label of its left neighbours and every left node the smallest label of its right
-neighbours, then jumps each label to its label's label, which roughly halves the remaining
-distance. Rounds stop when no label changes. Every round is a few aggregations and joins with
-partial aggregation, and the labels are checkpointed so lineage stays short.
+"""Connected components, by contracting a graph until no link is left.
+
+In every round each node joins the neighbour, or itself, that comes first in an order drawn anew for
+the round. Links are then rewritten to the nodes that were joined. On average that removes a fixed
+share of the linked nodes whatever the graph looks like, a long chain as well as a star, so the
+number of rounds grows with the logarithm of the number of nodes. Each round aggregates before it
+shuffles and writes what is left of the graph, which cuts lineage.
 """
 
 from __future__ import annotations
@@ -13,24 +12,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.workspace import stored
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """One row per linked node: ``node`` and ``component``, the smallest node in reach.
+
+    Links with a NULL end or of a node to itself link nothing; such nodes appear only if other links
+    hold them.
+    """
+    graph = stored(links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b").distinct(), "links")
+    labels = stored(graph.select(F.col("a").alias("node")).union(graph.select("b")).distinct().withColumn("label", F.col("node")), "labels")
+    turn = 0
+    while not graph.isEmpty():
+        def place(node: str):
+            return F.struct(F.xxhash64(node, F.lit(turn)).alias("order"), F.col(node).alias("node"))
+        ends = graph.union(graph.select("b", "a"))
+        joined = stored(ends.groupBy("a").agg(F.min(place("b")).alias("first"))
+                        .select(F.col("a").alias("label"), F.least("first", place("a"))["node"].alias("to")), "joined")
+        labels = stored(labels.join(joined, "label", "left").select("node", F.coalesce("to", "label").alias("label")), "labels")
+        a, b = joined.toDF("a", "to_a"), joined.toDF("b", "to_b")
+        graph = stored(graph.join(a, "a").join(b, "b").where("to_a <> to_b")
+                       .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(), "links")
+        turn += 1
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Label of each left node: the smallest left id in its component. Columns ``left``, ``label``.
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 64) -> DataFrame:
-    """Label of each left node: the smallest left id in its component. Columns ``left``, ``label``."""
-    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    e = e.checkpoint()
-    labels = e.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        right_min = e.join(labels, on=left).groupBy(right).agg(F.min("label").alias("rlabel"))
-        cand = e.join(right_min, on=right).groupBy(left).agg(F.min("rlabel").alias("cand"))
-        step = (labels.join(cand, on=left, how="left")
-                .select(left, F.least("label", "cand").alias("label")))
-        hop = step.select(F.col(left).alias("_via"), F.col("label").alias("_via_label"))
-        jumped = (step.join(hop, step["label"] == hop["_via"], "left")
-                  .select(left, F.least("label", "_via_label").alias("label")))
-        new = jumped.checkpoint()
-        settled = (new.join(labels.withColumnRenamed("label", "_old"), on=left)
-                   .where(F.col("label") != F.col("_old")).isEmpty())
-        labels = new
-        if settled:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    Every right node links its left neighbours to the smallest of them, so one that is shared by very
+    many is a star and not all pairs.
+    """
+    e = stored(edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct(), "shared")
+    centre = e.groupBy(right).agg(F.min(left).alias("_centre"))
+    found = connected_components(e.join(centre, right), left, "_centre")
+    return e.select(left).distinct().join(found.withColumnRenamed("node", left), left, "left").select(
+        left, F.coalesce("component", left).alias("label"))
