@@ -21,7 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import byte_blocks, stored
+from tidemark.llm.hashing import SubstringHasher
+from tidemark.llm.texts import byte_blocks
+from tidemark.workspace import stored
 
 SPAN, SEED = 200, 32
 BLOCK = 40
@@ -105,42 +107,6 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     return np.array(order, np.int64)
 
 
-class _Hasher:
-    """Hashes of any substring of a byte array, from sums over its beginnings."""
-
-    _CODES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=np.uint64) | np.uint64(1)
-    _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-    _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def __init__(self, data: np.ndarray, which: int = 0):
-        up, self._down = self._grown(len(data) + 1, which)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self._CODES[which][data] * up[:len(data)], out=self._sums[1:])
-
-    @classmethod
-    def _grown(cls, n: int, which: int) -> tuple[np.ndarray, np.ndarray]:
-        known = cls._powers.get(which)
-        if known is None or len(known[0]) < n:
-            base = cls._BASES[which]
-            size = 1 << max(20, (n - 1).bit_length())
-            powers = []
-            for factor in (base, pow(base, -1, 1 << 64)):
-                steps = np.full(size, factor, np.uint64)
-                steps[0] = 1
-                powers.append(np.cumprod(steps))
-            known = tuple(powers)
-            if size <= 1 << 21:  # a very long text does not leave its tables behind
-                cls._powers[which] = known
-        return known
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of the substrings from ``start`` to ``end``."""
-        h = (self._sums[end] - self._sums[start]) * self._down[start]
-        h ^= h >> np.uint64(31)
-        h *= np.uint64(0xBF58476D1CE4E5B9)
-        return h ^ (h >> np.uint64(29))
-
-
 def contexts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """Cut the windows of every text into runs that share the seed with the smallest hash.
 
@@ -151,7 +117,7 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     n = len(data) - SPAN + 1
     if n < 1:
         return empty
-    hasher = _Hasher(data)
+    hasher = SubstringHasher(data)
     at = np.arange(len(data) - SEED + 1)
     seeds = hasher.of(slice(0, len(at)), slice(SEED, SEED + len(at)))
     # The position in the low bits makes the leftmost of equal seeds the smallest.
@@ -172,7 +138,7 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     kept = end > start
     start, end, text = start[kept], end[kept], text[kept]
     seed_at = seed_at[start]
-    content = _Hasher(data, 1).of(start, end + SPAN - 1)
+    content = SubstringHasher(data, 1).of(start, end + SPAN - 1)
     return {"text": text, "start": start - offsets[text], "windows": end - start, "lead": seed_at - start,
             "seed": seeds[seed_at].view(np.int64), "content": content.view(np.int64)}
 
@@ -215,7 +181,7 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, lead: np.ndarray, se
         same &= equal == BLOCK
 
     repeated = np.zeros(len(data), bool)
-    hasher = _Hasher(data)
+    hasher = SubstringHasher(data)
     windows_end = offsets[1:] - SPAN + 1
     block_at, block_owner = at[order], owner[order]
     for before in range(BLOCK):

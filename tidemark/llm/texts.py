@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: whole texts as flat byte arrays, and written tables."""
+"""Whole texts as flat byte arrays."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from tidemark.workspace import run_folder
-
 BLOCK_BYTES = 1 << 20
 
 
@@ -35,9 +31,3 @@ def byte_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tupl
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared run folder and read it back, which cuts its lineage."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
