@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, exact_dedup, language_id, secret_scan, substring_dedup, toxicity
+from tidemark.llm import bpe, exact_dedup, language_id, secret_scan, shingle_join, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that repeat anywhere."""
     return substring_dedup.repeated_spans(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of every document under links between sets of 4-word shingles that agree by 85 %."""
+    return shingle_join.near_duplicates(_table(spark, folder, "documents"), width=4, percent=85)

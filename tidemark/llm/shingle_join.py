@@ -1,10 +1,38 @@
-"""Near duplicates: documents whose sets of word shingles reach a Jaccard similarity."""
+"""Near duplicates: documents whose sets of word shingles reach a Jaccard similarity.
+
+Two sets that are similar enough share at least one of their first shingles, in any fixed order; only
+that prefix is indexed. Shingles that very many documents hold come last in the order, which a sketch
+of fixed size over all documents tells, so common passages do not bring their readers together.
+
+Documents with the same prefix and size form one group, and the index holds groups. What is left of
+the index after dropping shingles of a single group is expanded to the distinct sets in the groups.
+Candidate pairs pass filters on sizes, on positions in the prefix and on bit signatures, all of which
+only drop pairs that cannot be similar, and are then verified on the whole sets.
+
+A family of near copies would give all its pairs. Instead a few rounds compare every set with one
+other set only, and sets found similar share a label from then on. Last, all remaining pairs with
+different labels are compared. No link between components is lost, and pairs inside one are spared.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import SubstringHasher
+from tidemark.llm.texts import byte_blocks
+from tidemark.operators.components import connected_components
+from tidemark.workspace import stored
+
+_SKETCH_BITS = 21
+_SLICES = 128
+_SIGNATURE_WORDS = 8
+_FILTER_BUCKETS = 1 << 18
+_ROUNDS = 3
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -54,3 +82,212 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     new = np.ones(len(h), bool)
     new[1:] = (h[1:] != h[:-1]) | (text[1:] != text[:-1])
     return h[new], np.searchsorted(text[new], np.arange(len(count) + 1))
+
+
+def _count_shingles(width: int):
+    """Per task, in how many texts shingles of each sketch cell occur, in slices that can be added."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(1 << _SKETCH_BITS, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in byte_blocks(batch.column("text")):
+                hashes, _ = shingle_sets(data, offsets, width)
+                cells += np.bincount((hashes >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64), minlength=len(cells))
+        parts = np.minimum(cells, 65_535).astype("<u2").reshape(_SLICES, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
+                                         ["slice", "cells"])
+
+    return count
+
+
+def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for k, cells in zip(batch.column("slice").to_pylist(), batch.column("cells")):
+            sums[k] = sums.get(k, 0) + np.frombuffer(cells.as_py(), "<u2").astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.astype("<i8").tobytes() for v in sums.values()], pa.binary())],
+                                     ["slice", "cells"])
+
+
+def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """A bit per sketch cell: whether it holds a shingle of far more documents than chance explains."""
+    parts = (texts.select("text").mapInArrow(_count_shingles(width), "slice int, cells binary")
+             .repartition("slice").mapInArrow(_add_slices, "slice int, cells binary").collect())
+    cells = np.zeros((_SLICES, (1 << _SKETCH_BITS) // _SLICES), np.int64)
+    for part in parts:
+        cells[part["slice"]] = np.frombuffer(part["cells"], "<i8")
+    cells = cells.ravel()
+    usual = np.median(cells)
+    return np.packbits(cells > usual + 6 * np.sqrt(usual) + 20)
+
+
+def _range_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the values in each range, modulo 2**64."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return sums[offsets[1:]] - sums[offsets[:-1]]
+
+
+def _signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per set, the parity of how many shingles fall on each bit: two sets differ in at least as many
+    shingles as their signatures differ in bits."""
+    bits = 64 * _SIGNATURE_WORDS
+    sets = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    counts = np.bincount(sets * bits + (_mixed(hashes) & np.uint64(bits - 1)).astype(np.int64), minlength=(len(offsets) - 1) * bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(-1, _SIGNATURE_WORDS)
+
+
+_SETS = "row long, doc_id long, size long, first long, second long, team long, signature array<long>, prefix array<long>"
+
+
+def _prefixes(width: int, percent: int, common):
+    """Per text: its set's size and fingerprint, its team (hash of prefix and size), signature and prefix."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare_last = np.unpackbits(common.value)
+        for batch in batches:
+            for start, end, data, offsets in byte_blocks(batch.column("text")):
+                hashes, first = shingle_sets(data, offsets, width)
+                size = np.diff(first)
+                prints = [_range_sums(_mixed(hashes + np.uint64(k)), first).view(np.int64) for k in (1, 2)]
+                sets = np.repeat(np.arange(len(size)), size)
+                order = np.lexsort((hashes, rare_last[(hashes >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)], sets))
+                at = np.arange(len(hashes)) - first[:-1][sets]
+                length = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
+                prefix = hashes[order][at < length[sets]]
+                ends = np.append(0, np.cumsum(length))
+                place = np.arange(len(prefix)) - np.repeat(ends[:-1], length)
+                placed = _mixed(prefix + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                team = _mixed(_range_sums(placed, ends) + size.astype(np.uint64)).view(np.int64)
+                signature = _signatures(hashes, first)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").slice(start, end - start), batch.column("doc_id").slice(start, end - start),
+                     pa.array(size, pa.int64()), *map(pa.array, prints), pa.array(team),
+                     pa.ListArray.from_arrays(pa.array(np.arange(end - start + 1) * _SIGNATURE_WORDS, pa.int32()), pa.array(signature.ravel())),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefix.view(np.int64)))],
+                    ["row", "doc_id", "size", "first", "second", "team", "signature", "prefix"])
+
+    return cut
+
+
+def _whole_sets(width: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, data, offsets in byte_blocks(batch.column("text")):
+                hashes, first = shingle_sets(data, offsets, width)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").slice(start, end - start), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))],
+                    ["node", "shingles"])
+
+    return cut
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough.
+
+    Only the texts of these pairs are shuffled: a table of at most _FILTER_BUCKETS hashes, small
+    whatever the input, keeps most others back at the scan.
+    """
+    wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    bucket = F.pmod(F.xxhash64("row"), F.lit(_FILTER_BUCKETS)).cast("int").alias("bucket")
+    near = texts.withColumn("bucket", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi")
+    sets = stored(near.select("row", "text").join(wanted, "row", "left_semi").dropDuplicates(["row"])
+                  .mapInArrow(_whole_sets(width), "node long, shingles array<long>"), "shingle-sets")
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and signatures leave room for enough shared shingles."""
+    a, b = (nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("signature").alias(f"bits_{x}")) for x in "ab")
+    differ = sum((F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(_SIGNATURE_WORDS)), F.lit(0))
+    total = F.col("size_a") + F.col("size_b")
+    # Similar sets share at least p / (100 + p) of both sizes, so they differ in total * (100 - p) / (100 + p) at most.
+    return pairs.join(a, "a").join(b, "b").where((100 + percent) * differ <= (100 - percent) * total).select("a", "b")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents that are linked, directly or over others, by similar sets of shingles.
+
+    ``docs``: doc_id, text. One row per row: doc_id, n_shingles and component_id, the smallest doc_id
+    that links reach. Documents link if the intersection of their sets of ``width``-word shingles is
+    at least ``percent`` percent of the union. A text with fewer words has one shingle of all its
+    words; one without words, or null, links with nothing. Rows with equal sets share a component.
+    A row without doc_id counts with a large number made from its text. Other columns are ignored.
+    """
+    made_up = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), made_up).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(texts, width))
+    sets = stored(texts.mapInArrow(_prefixes(width, percent, common), _SETS), "shingle-prefixes")
+    filled = sets.where("size > 0")
+
+    # Equal sets are one node, equal prefixes and sizes one team.
+    nodes = stored(filled.groupBy("size", "first", "second").agg(F.min("row").alias("node"), F.min_by("team", "row").alias("team"),
+                                                                F.min_by("signature", "row").alias("signature")), "shingle-nodes")
+    index = filled.select("team", "size", F.posexplode("prefix").alias("at", "token"))
+    shared = index.groupBy("token").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low <> high").select("token")
+    teams = index.join(shared, "token", "left_semi").groupBy("token", "team").agg(F.min("at").alias("at"))
+    larger = nodes.groupBy("team").agg(F.count("*").alias("n")).where("n > 1").select(F.col("team").alias("token"), "team", F.lit(0).alias("at"))
+    members = stored(teams.union(larger).join(nodes.select("team", "node", "size", F.col("node").alias("label")), "team")
+                     .select("token", "node", "size", "at", "label"), "shingle-index")
+
+    found = []
+    labels = nodes.select("node", F.col("node").alias("label"))
+    for turn in range(_ROUNDS):
+        links = stored(_verified(stored(_possible(_one_each(members, turn), nodes, percent), "pairs"), texts, width, percent), "similar")
+        found.append(links)
+        labels = stored(_merged(labels, links), "labels")
+        members = stored(_open(members.drop("label").join(labels, "node")), "shingle-index")
+    rest = stored(_possible(_all_pairs(members, percent), nodes, percent), "pairs")
+    found.append(_verified(rest, texts, width, percent))
+    links = found[0]
+    for more in found[1:]:
+        links = links.union(more)
+
+    linked = connected_components(links, "a", "b")
+    owner = nodes.join(linked, "node", "left").select("size", "first", "second", F.coalesce("component", "node").alias("component"))
+    return sets.join(owner, ["size", "first", "second"], "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "row").alias("component_id"))
+
+
+def _one_each(members: DataFrame, turn: int) -> DataFrame:
+    """For every set, one set of another label that shares the most shingles of its prefix, of those that
+    come first in their shingle's list in an order drawn for this turn."""
+    order = F.xxhash64("label", F.lit(turn))
+    heads = members.groupBy("token").agg(F.min(F.struct(order.alias("order"), "label", "node")).alias("head"))
+    met = members.join(heads, "token").where(F.col("label") != F.col("head.label")).groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).agg(F.count("*").alias("n"))
+    return met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels after every linked set hands on the label of the set it was compared with."""
+    a, b = labels.toDF("a", "from"), labels.toDF("b", "to")
+    moves = links.join(a, "a").join(b, "b").where("from <> to").groupBy("from").agg(F.min("to").alias("to"))
+    return labels.join(moves, labels["label"] == moves["from"], "left").select("node", F.coalesce("to", "label").alias("label"))
+
+
+def _open(members: DataFrame) -> DataFrame:
+    """The lists that still hold more than one label."""
+    mixed = members.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
+    return members.join(mixed, "token", "left_semi").select("token", "node", "size", "at", "label")
+
+
+def _all_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets with different labels whose first common shingle comes early enough in both."""
+    a, b = (members.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "at", "label"))) for x in "ab")
+    shared = percent * (F.col("size_a") + F.col("size_b"))
+    return a.join(b, "token").where(
+        (F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b"))
+        & ((100 + percent) * (F.col("size_a") - F.col("at_a")) >= shared) & ((100 + percent) * (F.col("size_b") - F.col("at_b")) >= shared)
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def keep_one_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest doc_id of every component of ``near_duplicates``, with all columns.
+
+    Rows without a doc_id cannot be told apart and are dropped.
+    """
+    kept = near_duplicates(docs, width, percent).where("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
