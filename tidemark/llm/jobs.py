@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, exact_dedup, language_id, secret_scan, shingle_join, substring_dedup, toxicity
+from tidemark.llm import bpe, decontaminate, exact_dedup, language_id, secret_scan, shingle_join, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The component of every document under links between sets of 4-word shingles that agree by 85 %."""
     return shingle_join.near_duplicates(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark, word for word or paraphrased."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import SubstringHasher
+from tidemark.llm.sums import summed
 from tidemark.llm.texts import byte_blocks
 from tidemark.operators.components import connected_components
 from tidemark.workspace import stored
 
 _SKETCH_BITS = 21
-_SLICES = 128
 _SIGNATURE_WORDS = 8
 _FILTER_BUCKETS = 1 << 18
 _ROUNDS = 3
@@ -84,39 +84,17 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return h[new], np.searchsorted(text[new], np.arange(len(count) + 1))
 
 
-def _count_shingles(width: int):
-    """Per task, in how many texts shingles of each sketch cell occur, in slices that can be added."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """A bit per sketch cell: whether it holds a shingle of far more documents than chance explains."""
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         cells = np.zeros(1 << _SKETCH_BITS, np.int64)
         for batch in batches:
             for _, _, data, offsets in byte_blocks(batch.column("text")):
                 hashes, _ = shingle_sets(data, offsets, width)
                 cells += np.bincount((hashes >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64), minlength=len(cells))
-        parts = np.minimum(cells, 65_535).astype("<u2").reshape(_SLICES, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                                         ["slice", "cells"])
-
-    return count
-
+        return cells
 
-def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for k, cells in zip(batch.column("slice").to_pylist(), batch.column("cells")):
-            sums[k] = sums.get(k, 0) + np.frombuffer(cells.as_py(), "<u2").astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.astype("<i8").tobytes() for v in sums.values()], pa.binary())],
-                                     ["slice", "cells"])
-
-
-def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """A bit per sketch cell: whether it holds a shingle of far more documents than chance explains."""
-    parts = (texts.select("text").mapInArrow(_count_shingles(width), "slice int, cells binary")
-             .repartition("slice").mapInArrow(_add_slices, "slice int, cells binary").collect())
-    cells = np.zeros((_SLICES, (1 << _SKETCH_BITS) // _SLICES), np.int64)
-    for part in parts:
-        cells[part["slice"]] = np.frombuffer(part["cells"], "<i8")
-    cells = cells.ravel()
+    cells = summed(texts.select("text"), count, 1 << _SKETCH_BITS, "<u2")
     usual = np.median(cells)
     return np.packbits(cells > usual + 6 * np.sqrt(usual) + 20)
 
