@@ -23,15 +23,16 @@ from tidemark.llm.shingle_join import words
 from tidemark.llm.sums import summed
 from tidemark.llm.texts import byte_blocks
 
-_FEATURES = 1 << 15
+_FEATURE_BITS = 16
+_FEATURES = 1 << _FEATURE_BITS
 _STEP, _STEPS = 16, 3
-_CORPUS_RANK = 32
+_CORPUS_RANK = 16
 _ITEMS_AT_ONCE = 192
 _BLOCK_BYTES = 1 << 18
 
 
 def _features(word: np.ndarray) -> np.ndarray:
-    return (word >> np.uint64(64 - 15)).astype(np.int64)
+    return (word >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
 
 
 def word_counts(texts: DataFrame) -> np.ndarray:
@@ -47,6 +48,11 @@ def word_counts(texts: DataFrame) -> np.ndarray:
     return summed(texts, count, _FEATURES, "<i8")
 
 
+def word_weights(counts: np.ndarray) -> np.ndarray:
+    """Inverse frequency of each feature; those above a thousandth of all words hardly count."""
+    return np.log1p(counts.sum() / (1000.0 * (1 + counts)))
+
+
 def _steps(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts of the steps of 16 words in texts laid end to end, and the text of each."""
     n = -(-np.diff(first) // _STEP)
@@ -54,6 +60,24 @@ def _steps(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[text] + _STEP * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)), text
 
 
+def _rows(at: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The features of every step, one step a column; short steps are filled with the empty feature."""
+    place = start + np.arange(_STEP)[:, None]
+    return np.where(place < end, np.append(at, np.zeros(_STEP, np.int64))[place], _FEATURES)
+
+
+def _sums(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the table's rows for each step. The table's last row is zero."""
+    out = table[rows[0]]
+    for row in rows[1:]:
+        out += table[row]
+    return out
+
+
+def _with_empty(table: np.ndarray) -> np.ndarray:
+    return np.concatenate([table, np.zeros((1, *table.shape[1:]), table.dtype)])
+
+
 def corpus_directions(texts: DataFrame, weight: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the passages' TF-IDF matrix A, scaled by their singular values.
 
@@ -61,25 +85,27 @@ def corpus_directions(texts: DataFrame, weight: np.ndarray) -> np.ndarray:
     that product alone.
     """
     test = np.random.default_rng(11).standard_normal((_FEATURES, _CORPUS_RANK)).astype(np.float32)
-    shared = texts.sparkSession.sparkContext.broadcast((weight.astype(np.float32), test * weight[:, None].astype(np.float32)))
+    shared = texts.sparkSession.sparkContext.broadcast((_with_empty(weight.astype(np.float32) ** 2), _with_empty(test * weight[:, None].astype(np.float32))))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        weights, weighted = shared.value
-        out = np.zeros((_FEATURES, _CORPUS_RANK))
+        squares, weighted = shared.value
+        out = np.zeros((_FEATURES + 1, _CORPUS_RANK), np.float32)
         for batch in batches:
             for _, _, data, offsets in byte_blocks(batch.column("text"), _BLOCK_BYTES):
                 word, first = words(data, offsets)
                 if not len(word):
                     continue
-                at = _features(word)
-                start, _ = _steps(first)
-                passage = np.add.reduceat(weighted[at], start, axis=0)
-                passage /= np.maximum(np.add.reduceat(weights[at] ** 2, start), 1e-6)[:, None]
-                owner = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(word))))
-                order = np.argsort(at, kind="stable")
-                new = np.flatnonzero(np.diff(at[order], prepend=-1))
-                out[at[order][new]] += np.add.reduceat(passage[owner[order]], new, axis=0)
-        return (out * weights[:, None]).ravel()
+                start, text = _steps(first)
+                rows = _rows(_features(word), start, first[text + 1])
+                passage = _sums(weighted, rows) / np.maximum(_sums(squares, rows), 1e-6)[:, None]
+                # Add each passage to the rows of its words: sort by word, then take differences of running sums.
+                order = np.argsort(rows, axis=None, kind="stable")
+                at = rows.ravel()[order]
+                new = np.flatnonzero(np.diff(at, prepend=-1))
+                sums = np.cumsum(passage[order % len(start)], axis=0, dtype=np.float64)
+                last = np.append(new[1:], len(at)) - 1
+                out[at[new]] += np.diff(sums[last], axis=0, prepend=np.zeros((1, _CORPUS_RANK)))
+        return (out[:-1] * np.sqrt(squares[:-1])[:, None]).ravel()
 
     product = summed(texts, multiply, _FEATURES * _CORPUS_RANK, "<f4").reshape(_FEATURES, _CORPUS_RANK)
     if not product.any():
@@ -91,14 +117,21 @@ def corpus_directions(texts: DataFrame, weight: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Items:
-    """A block of benchmark items in the latent space, with their telling words."""
+    """A block of benchmark items: vectors in the latent space, and telling words.
+
+    ``row`` leads from a feature to its row in ``table``, which has a column for each item. ``most`` is
+    the largest entry of that row, ``square`` the squared weight of the feature.
+    """
 
     ids: list
-    weight: np.ndarray
+    row: np.ndarray
     table: np.ndarray
-    latent: np.ndarray
+    most: np.ndarray
+    square: np.ndarray
     words: list[list[int]]
+    sets: list[set[int]]
     answers: list[list[int]]
+    plain: list[bool]
 
 
 def _common_length(pattern: list[int], text: list[int]) -> int:
@@ -117,7 +150,7 @@ def _common_length(pattern: list[int], text: list[int]) -> int:
 
 def _prepared(items: list, counts: np.ndarray, weight: np.ndarray, corpus: np.ndarray) -> _Items | None:
     telling = _telling(counts)
-    ids, vectors, content, answers = [], [], [], []
+    ids, vectors, content, answers, plain = [], [], [], [], []
     for item in items:
         data = np.frombuffer((item["text"] or "").encode(), np.uint8)
         word, _ = words(data, np.array([0, len(data)]))
@@ -126,23 +159,32 @@ def _prepared(items: list, counts: np.ndarray, weight: np.ndarray, corpus: np.nd
         if not len(word):
             continue
         vector = np.bincount(at, minlength=_FEATURES) * weight
+        if not vector.any():
+            continue
         ids.append(item["item_id"])
         vectors.append(vector / np.linalg.norm(vector))
         # An item of common words only is compared by all of them.
-        content.append((kept if len(kept) >= 4 else word).tolist())
+        plain.append(len(kept) < 4)
+        content.append((word if plain[-1] else kept).tolist())
         answers.append(content[-1][-max(2, len(content[-1]) // 4):])
     if not ids:
         return None
     own = np.array(vectors).T
-    scale = np.linalg.norm(corpus, 2) or 1.0
-    basis, size, _ = np.linalg.svd(np.hstack([own, corpus / scale]), full_matrices=False)
-    basis = basis[:, size > 1e-4 * size.max()]
-    return _Items(ids, (weight ** 2).astype(np.float32), (basis * weight[:, None]).astype(np.float32), (basis.T @ own).astype(np.float32), content, answers)
+    basis, size, _ = np.linalg.svd(np.hstack([own, corpus / (np.linalg.norm(corpus, 2) or 1.0)]), full_matrices=False)
+    # Weak directions of the latent space count less; words that often stand by an item's words gain weight.
+    latent = basis @ ((size ** 2 / (size ** 2 + 0.1))[:, None] * (basis.T @ own))
+    latent /= np.linalg.norm(latent, axis=0)
+    latent[np.abs(latent) < 0.01] = 0
+    used = np.flatnonzero(latent.any(1))
+    table = _with_empty((latent[used] * weight[used, None]).astype(np.float32))
+    row = np.full(_FEATURES + 1, len(used))
+    row[used] = np.arange(len(used))
+    return _Items(ids, row, table, table.max(1)[row], np.append(weight ** 2, 0), content, [set(c) for c in content], answers, plain)
 
 
 def _telling(counts: np.ndarray) -> np.ndarray:
-    """Features that make up less than a thousandth of all words."""
-    return counts * 1000 < max(counts.sum(), 1)
+    """Features that make up less than a thousandth of all words, or less than three occurrences."""
+    return counts < np.maximum(counts.sum() / 1000, 3)
 
 
 def _matches(items: _Items, telling: np.ndarray, data: np.ndarray, offsets: np.ndarray, cosine: float, shared: float, paraphrased: float) -> list[tuple]:
@@ -152,34 +194,44 @@ def _matches(items: _Items, telling: np.ndarray, data: np.ndarray, offsets: np.n
         return []
     at = _features(word)
     start, text = _steps(first)
-    parts = np.add.reduceat(items.table[at], start, axis=0)
-    norms = np.add.reduceat(items.weight[at], start).astype(np.float64)
-    total, squares = parts.copy(), norms.copy()
-    for k in range(1, _STEPS):
-        same = np.flatnonzero(text[k:] == text[:-k])
-        total[same] += parts[same + k]
-        squares[same] += norms[same + k]
-    scores = (total @ items.latent) / np.sqrt(np.maximum(squares, 1e-9))[:, None]
+    rows = _rows(at, start, first[text + 1])
+    most, square = items.most[rows].sum(0), items.square[rows].sum(0)
+    follows = [np.flatnonzero(text[k:] == text[:-k]) for k in range(1, _STEPS)]
+    bound, norm = most.copy(), square.copy()
+    for k, step in enumerate(follows, 1):
+        bound[step] += most[step + k]
+        norm[step] += square[step + k]
+    # No item can reach the cosine where even the largest entries together do not.
+    near_any = np.flatnonzero(bound >= cosine * np.sqrt(np.maximum(norm, 1e-12)))
+    if not len(near_any):
+        return []
+    scores = _sums(items.table, items.row[rows[:, near_any]])
+    for k, step in enumerate(follows, 1):
+        more = np.flatnonzero(np.isin(near_any, step))
+        scores[more] += _sums(items.table, items.row[rows[:, near_any[more] + k]])
+    scores /= np.sqrt(np.maximum(norm[near_any], 1e-12))[:, None]
+    told = telling[at]
     found: dict[tuple[int, int], tuple] = {}
-    for step, item in np.argwhere(scores >= cosine).tolist():
+    for at_score, item in np.argwhere(scores >= cosine).tolist():
+        step = near_any[at_score]
         key = (int(text[step]), item)
         if found.get(key, (0, 0, 0, 0))[3] == 1:
             continue
         content = items.words[item]
         low = max(first[key[0]], start[step] - _STEP * 2)
         high = min(first[key[0] + 1], start[step] + _STEP * (_STEPS + 2))
-        near = word[low:high]
-        if len(content) >= 4:
-            near = near[telling[at[low:high]] | np.isin(near, np.array(content, np.uint64))]
+        near = word[low:high] if items.plain[item] else word[low:high][told[low:high]]
         near = near.tolist()
+        if len(items.sets[item].intersection(near)) < paraphrased * len(items.sets[item]) * 0.5:
+            continue
         share = _common_length(content, near) / len(content)
-        answer = _common_length(items.answers[item], near) >= 0.8 * len(items.answers[item])
+        answer = share >= paraphrased and _common_length(items.answers[item], near) >= 0.8 * len(items.answers[item])
         if (share >= shared or (share >= paraphrased and answer)) and share > found.get(key, (0, 0, 0, 0))[3]:
-            found[key] = (*key, float(scores[step, item]), share, answer)
+            found[key] = (*key, float(scores[at_score, item]), share, answer)
     return list(found.values())
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, shared: float = 0.6, paraphrased: float = 0.45) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.1, shared: float = 0.6, paraphrased: float = 0.45) -> DataFrame:
     """Benchmark items in the whole texts of ``docs`` (doc_id, text): doc_id, item_id, cosine, share, answer.
 
     An item leaked if ``share`` of its telling words, in order, is at least ``shared``, or at least
@@ -190,7 +242,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, share
     texts = docs.select("text")
     spark = docs.sparkSession
     counts = word_counts(texts)
-    weight = np.log1p(max(counts.sum(), 1) / (1.0 + counts))
+    weight = word_weights(counts)
     corpus = corpus_directions(texts, weight)
     telling = _telling(counts)
     out = spark.createDataFrame([], "doc_id long, item_id long, cosine double, share double, answer boolean")

@@ -181,3 +181,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text")
     scored = rows.mapInArrow(score, "doc_id long, held_out boolean, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns, in one pass.
+
+    Rows are judged by their texts, one by one, so null and repeated doc_ids make no difference.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probability = model.value.scorer() if model.value else lambda text: 0.0
+        for batch in batches:
+            yield batch.filter(pa.array([probability(text.as_py() or "") < threshold for text in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
