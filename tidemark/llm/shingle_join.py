@@ -9,8 +9,8 @@ the index after dropping shingles of a single group is expanded to the distinct
 Candidate pairs pass filters on sizes, on positions in the prefix and on bit signatures, all of which
 only drop pairs that cannot be similar, and are then verified on the whole sets.
 
-A family of near copies would give all its pairs. Instead a few rounds compare every set with one
-other set only, and sets found similar share a label from then on. Last, all remaining pairs with
+A family of near copies would give all its pairs. Instead a few rounds compare every set with a
+few others only, and sets found similar share a label from then on. Last, all remaining pairs with
 different labels are compared. No link between components is lost, and pairs inside one are spared.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import SubstringHasher
@@ -30,9 +30,8 @@ from tidemark.operators.components import connected_components
 from tidemark.workspace import stored
 
 _SKETCH_BITS = 21
-_SIGNATURE_WORDS = 8
 _FILTER_BUCKETS = 1 << 18
-_ROUNDS = 3
+_ROUNDS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -106,13 +105,19 @@ def _range_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
-def _signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per set, the parity of how many shingles fall on each bit: two sets differ in at least as many
-    shingles as their signatures differ in bits."""
-    bits = 64 * _SIGNATURE_WORDS
-    sets = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    counts = np.bincount(sets * bits + (_mixed(hashes) & np.uint64(bits - 1)).astype(np.int64), minlength=(len(offsets) - 1) * bits)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(-1, _SIGNATURE_WORDS)
+def _signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per set, the parity of how many shingles fall on each bit, as 64-bit words, and their offsets.
+
+    Two sets differ in at least as many shingles as their signatures differ in bits. A set gets about
+    a bit for every two shingles, so that sets without much in common differ in too many, in a power
+    of two, so that halves can be folded to compare it with a smaller one.
+    """
+    size = np.diff(offsets)
+    bits = 1 << np.maximum(9, np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64) - 1)
+    ends = np.append(0, np.cumsum(bits))
+    sets = np.repeat(np.arange(len(size)), size)
+    counts = np.bincount(ends[sets] + (_mixed(hashes) & (bits[sets] - 1).astype(np.uint64)).astype(np.int64), minlength=ends[-1])
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64), ends // 64
 
 
 _SETS = "row long, doc_id long, size long, first long, second long, team long, signature array<long>, prefix array<long>"
@@ -137,11 +142,11 @@ def _prefixes(width: int, percent: int, common):
                 place = np.arange(len(prefix)) - np.repeat(ends[:-1], length)
                 placed = _mixed(prefix + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 team = _mixed(_range_sums(placed, ends) + size.astype(np.uint64)).view(np.int64)
-                signature = _signatures(hashes, first)
+                signature, words_at = _signatures(hashes, first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(start, end - start), batch.column("doc_id").slice(start, end - start),
                      pa.array(size, pa.int64()), *map(pa.array, prints), pa.array(team),
-                     pa.ListArray.from_arrays(pa.array(np.arange(end - start + 1) * _SIGNATURE_WORDS, pa.int32()), pa.array(signature.ravel())),
+                     pa.ListArray.from_arrays(pa.array(words_at, pa.int32()), pa.array(signature)),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefix.view(np.int64)))],
                     ["row", "doc_id", "size", "first", "second", "team", "signature", "prefix"])
 
@@ -176,13 +181,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sizes and signatures leave room for enough shared shingles."""
-    a, b = (nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("signature").alias(f"bits_{x}")) for x in "ab")
-    differ = sum((F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(_SIGNATURE_WORDS)), F.lit(0))
-    total = F.col("size_a") + F.col("size_b")
+def _folded(bits: str, other: str) -> Column:
+    """A signature brought to the length of another one that is as long or half as long."""
+    half = F.floor(F.size(bits) / 2).cast("int")
+    halves = F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(bits) > F.size(other), halves).otherwise(F.col(bits))
+
+
+def _room(percent: int) -> Column:
+    """Whether the sizes and signatures of two sets, _a and _b, leave room for enough shared shingles."""
+    changed = F.zip_with(_folded("signature_a", "signature_b"), _folded("signature_b", "signature_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(changed, F.lit(0), lambda total, n: total + n)
+    close = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
     # Similar sets share at least p / (100 + p) of both sizes, so they differ in total * (100 - p) / (100 + p) at most.
-    return pairs.join(a, "a").join(b, "b").where((100 + percent) * differ <= (100 - percent) * total).select("a", "b")
+    return close & ((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+
+
+def _sided(table: DataFrame, side: str, *columns: str) -> DataFrame:
+    """The columns, with the side added to their names; node is named by the side alone."""
+    return table.select(*(F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in columns))
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can be similar enough."""
+    a, b = (_sided(nodes, x, "node", "size", "signature") for x in "ab")
+    return pairs.join(a, "a").join(b, "b").where(_room(percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -214,11 +237,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     found = []
     labels = nodes.select("node", F.col("node").alias("label"))
     for turn in range(_ROUNDS):
-        links = stored(_verified(stored(_possible(_one_each(members, turn), nodes, percent), "pairs"), texts, width, percent), "similar")
+        links = stored(_verified(stored(_possible(_few_each(members, turn), nodes, percent), "pairs"), texts, width, percent), "similar")
         found.append(links)
         labels = stored(_merged(labels, links), "labels")
         members = stored(_open(members.drop("label").join(labels, "node")), "shingle-index")
-    rest = stored(_possible(_all_pairs(members, percent), nodes, percent), "pairs")
+    rest = stored(_all_pairs(members, nodes, labels, percent), "pairs")
     found.append(_verified(rest, texts, width, percent))
     links = found[0]
     for more in found[1:]:
@@ -230,13 +253,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "row").alias("component_id"))
 
 
-def _one_each(members: DataFrame, turn: int) -> DataFrame:
-    """For every set, one set of another label that shares the most shingles of its prefix, of those that
-    come first in their shingle's list in an order drawn for this turn."""
-    order = F.xxhash64("label", F.lit(turn))
-    heads = members.groupBy("token").agg(F.min(F.struct(order.alias("order"), "label", "node")).alias("head"))
+def _few_each(members: DataFrame, turn: int) -> DataFrame:
+    """For every set, a few sets of another label to compare it with.
+
+    They come from the heads of its shingles' lists. In the first turn all lists agree on their heads as
+    far as they can, and the one met most often is taken, so a family gathers around one set. Later
+    turns draw other sets of the label for every list and take four.
+    """
+    order = F.xxhash64("label", F.lit(turn)).alias("order")
+    drawn = (F.xxhash64("node", "token", F.lit(turn)) if turn else F.lit(0).cast("long")).alias("drawn")
+    heads = members.groupBy("token").agg(F.min(F.struct(order, "label", drawn, "node")).alias("head"))
     met = members.join(heads, "token").where(F.col("label") != F.col("head.label")).groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).agg(F.count("*").alias("n"))
-    return met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    best = F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), asc=False), 1, 4 if turn else 1)
+    return met.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -252,14 +281,29 @@ def _open(members: DataFrame) -> DataFrame:
     return members.join(mixed, "token", "left_semi").select("token", "node", "size", "at", "label")
 
 
-def _all_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets with different labels whose first common shingle comes early enough in both."""
-    a, b = (members.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "at", "label"))) for x in "ab")
-    shared = percent * (F.col("size_a") + F.col("size_b"))
-    return a.join(b, "token").where(
-        (F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b"))
-        & ((100 + percent) * (F.col("size_a") - F.col("at_a")) >= shared) & ((100 + percent) * (F.col("size_b") - F.col("at_b")) >= shared)
-    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+def _all_pairs(members: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets with different labels that share a shingle of their prefixes and can be similar.
+
+    A set first meets the other labels in its lists, each once however many of its sets are there, and
+    then the sets of these labels. Of two labels, the sets of the smaller one do so. The first shingle
+    that two similar sets share comes early in both prefixes, which keeps most others apart.
+    """
+    placed = stored(nodes.select("node", "size", "signature").join(labels, "node")
+                    .join(labels.groupBy("label").agg(F.count("*").alias("many")), "label"), "labelled-nodes")
+    full = members.select("token", "node", "at").join(placed, "node")
+    # Only a label of a single set has a signature to compare; it is joined to the short lists afterwards.
+    lists = full.groupBy("token", "label", "many").agg(F.min("at").alias("at"), F.min("size").alias("least"), F.max("size").alias("size"))
+    lists = lists.join(placed.where("many = 1").select("label", "signature"), "label", "left")
+    a = full.select(F.col("token").alias("of_a"), F.col("node").alias("a"), *(F.col(c).alias(f"{c}_a") for c in ("size", "at", "label", "many", "signature")))
+    b = lists.select(F.col("token").alias("of_b"), "least", *(F.col(c).alias(f"{c}_b") for c in ("size", "at", "label", "many", "signature")))
+    met = a.join(b, F.col("of_a") == F.col("of_b")).where(
+        (F.struct("many_a", "label_a") < F.struct("many_b", "label_b"))
+        & (percent * F.col("least") <= 100 * F.col("size_a")) & (percent * F.col("size_a") <= 100 * F.col("size_b"))
+        & ((100 + percent) * (F.col("size_a") - F.col("at_a")) >= percent * (F.col("size_a") + F.col("least")))
+        & ((100 + percent) * (F.col("size_b") - F.col("at_b")) >= percent * (F.col("size_a") + F.col("size_b")))
+        & ((F.col("many_b") > 1) | _room(percent))).select("a", F.col("label_b").alias("label")).distinct()
+    one = met.join(_sided(nodes, "a", "node", "size", "signature"), "a")
+    return one.join(placed.select("label", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("signature").alias("signature_b")), "label").where(_room(percent)).select("a", "b")
 
 
 def keep_one_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
