@@ -162,17 +162,24 @@ def _prepared(items: list, counts: np.ndarray, weight: np.ndarray, corpus: np.nd
         if not vector.any():
             continue
         ids.append(item["item_id"])
-        vectors.append(vector / np.linalg.norm(vector))
+        vectors.append((vector / np.linalg.norm(vector)).astype(np.float32))
         # An item of common words only is compared by all of them.
         plain.append(len(kept) < 4)
         content.append((word if plain[-1] else kept).tolist())
         answers.append(content[-1][-max(2, len(content[-1]) // 4):])
     if not ids:
         return None
-    own = np.array(vectors).T
-    basis, size, _ = np.linalg.svd(np.hstack([own, corpus / (np.linalg.norm(corpus, 2) or 1.0)]), full_matrices=False)
+    stacked = np.empty((_FEATURES, len(ids) + corpus.shape[1]), np.float32)
+    for k, vector in enumerate(vectors):
+        stacked[:, k] = vector
+    stacked[:, len(ids):] = corpus / (np.linalg.norm(corpus, axis=0).max(initial=0) or 1.0)
+    # The singular value decomposition of a tall matrix, by way of its small product with itself.
     # Weak directions of the latent space count less; words that often stand by an item's words gain weight.
-    latent = basis @ ((size ** 2 / (size ** 2 + 0.1))[:, None] * (basis.T @ own))
+    product = (stacked.T @ stacked).astype(np.float64)
+    square, turn = np.linalg.eigh(product)
+    kept = square > square.max() * 1e-8
+    turn, square = turn[:, kept], square[kept]
+    latent = stacked @ ((turn / (square + 0.1)) @ (turn.T @ product[:, :len(ids)])).astype(np.float32)
     latent /= np.linalg.norm(latent, axis=0)
     latent[np.abs(latent) < 0.01] = 0
     used = np.flatnonzero(latent.any(1))
