@@ -28,6 +28,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _STEP, _STEPS = 16, 3
 _CORPUS_RANK = 16
 _ITEMS_AT_ONCE = 192
+_ROWS_AT_ONCE = 1 << 12
 _BLOCK_BYTES = 1 << 18
 
 
@@ -162,7 +163,7 @@ def _prepared(items: list, counts: np.ndarray, weight: np.ndarray, corpus: np.nd
         if not vector.any():
             continue
         ids.append(item["item_id"])
-        vectors.append((vector / np.linalg.norm(vector)).astype(np.float32))
+        vectors.append((np.flatnonzero(vector), vector[vector != 0] / np.linalg.norm(vector)))
         # An item of common words only is compared by all of them.
         plain.append(len(kept) < 4)
         content.append((word if plain[-1] else kept).tolist())
@@ -170,20 +171,28 @@ def _prepared(items: list, counts: np.ndarray, weight: np.ndarray, corpus: np.nd
     if not ids:
         return None
     stacked = np.empty((_FEATURES, len(ids) + corpus.shape[1]), np.float32)
-    for k, vector in enumerate(vectors):
-        stacked[:, k] = vector
     stacked[:, len(ids):] = corpus / (np.linalg.norm(corpus, axis=0).max(initial=0) or 1.0)
+    stacked[:, :len(ids)] = 0
+    for k, (at, values) in enumerate(vectors):
+        stacked[at, k] = values
     # The singular value decomposition of a tall matrix, by way of its small product with itself.
     # Weak directions of the latent space count less; words that often stand by an item's words gain weight.
     product = (stacked.T @ stacked).astype(np.float64)
     square, turn = np.linalg.eigh(product)
     kept = square > square.max() * 1e-8
     turn, square = turn[:, kept], square[kept]
-    latent = stacked @ ((turn / (square + 0.1)) @ (turn.T @ product[:, :len(ids)])).astype(np.float32)
-    latent /= np.linalg.norm(latent, axis=0)
-    latent[np.abs(latent) < 0.01] = 0
-    used = np.flatnonzero(latent.any(1))
-    table = _with_empty((latent[used] * weight[used, None]).astype(np.float32))
+    into = (turn / (square + 0.1)) @ (turn.T @ product[:, :len(ids)])
+    into /= np.sqrt(np.einsum("ij,ij->j", into, product @ into))
+    # Few features have a say in an item. The others are left out block by block, never held all at once.
+    used, entries = [], []
+    for begin in range(0, _FEATURES, _ROWS_AT_ONCE):
+        latent = stacked[begin:begin + _ROWS_AT_ONCE] @ into.astype(np.float32)
+        latent[np.abs(latent) < 0.01] = 0
+        some = np.flatnonzero(latent.any(1))
+        used.append(begin + some)
+        entries.append(latent[some] * weight[begin + some, None].astype(np.float32))
+    used = np.concatenate(used)
+    table = np.concatenate([*entries, np.zeros((1, len(ids)), np.float32)])
     row = np.full(_FEATURES + 1, len(used))
     row[used] = np.arange(len(used))
     return _Items(ids, row, table, table.max(1)[row], np.append(weight ** 2, 0), content, [set(c) for c in content], answers, plain)
