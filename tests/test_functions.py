@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -116,3 +117,15 @@ def test_url_parts_on_random_urls(spark):
         want = (_first(U.PAGE_PATH_PATTERN, u), None if q is None else q.split("#", 1)[0], _after(u, "#"),
                 _first(U.UTM_CONTENT_PATTERN, u), _first(U.SHARE_PATTERN, u), None if host is None else host.lower())
         assert tuple(g) == want, u
+
+
+def test_page_path_takes_linear_time_and_follows_its_pattern(spark):
+    rng = random.Random(12)
+    parts = ["https://", "shop.example", "/", "a", "-", ".", "?", "#", ";", "&", "ü", " ", ":8080", "x/y"]
+    urls = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(4_000)]
+    # A long token after a home page was once tried from each of its letters.
+    urls += ["https://shop.example/?gclid=" + "aB3" * 100_000, "https://shop.example/cart?gclid=" + "x" * 300_000]
+    got = [r[0] for r in spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i long, url string").orderBy("i").select(U.page_path("url")).collect()]
+    rule = re.compile(U.PAGE_PATH_PATTERN)
+    assert got[:-2] == [m.group(1) if (m := rule.search(u)) else None for u in urls[:-2]]
+    assert got[-2:] == [None, "/cart"]

@@ -126,7 +126,9 @@ def test_pooled_sessions_add_one_row_per_sessionless_client(spark):
 def test_events_mart_starts_at_the_cutover_and_splits_urls(spark):
     rows = _session_rows() + [row(T0 - 10 * DAY_US, params=[p("page_location", s="https://s.example/old")],
                                   suffix="20240228")]
-    mart = M.events_mart(M.events_wide(M.base_events(raw_df(spark, rows))))
-    assert mart.where(F.col("event_date") < F.lit(M.DEFAULT_START_DATE)).isEmpty()
+    wide = M.events_wide(M.base_events(raw_df(spark, rows)))
+    mart = M.events_mart(wide, M.CUTOVER_DATE)
+    assert mart.where(F.col("event_date") < F.lit(M.CUTOVER_DATE)).isEmpty()
+    assert M.events_mart(wide).count() == mart.count() + 1
     r = mart.where(F.col("event_name") == "session_start").first()
     assert (r.page_path, r.query_params, r.fragment) == ("/land", "utm_content=x", None)

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidemark.operators.channels import UNMATCHED, label_channels
-from tidemark.operators.components import bipartite_components
+from tidemark.operators.components import bipartite_components, connected_components
 from tidemark.operators.ranking import top_k
 from tidemark.operators.touch import first_last, ordering_key
 
@@ -39,6 +39,14 @@ def test_components_match_union_find(spark):
     assert got == _union_find_labels(edges)
 
 
+def test_long_chains_in_any_order_are_one_component(spark):
+    ids = list(range(400))
+    random.Random(3).shuffle(ids)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])) + [(900, 901), (5, 5), (None, 7)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
+    assert got == {i: 0 for i in ids} | {900: 900, 901: 900}
+
+
 RULES = [
     (1, 1, "medium", "exact", " Email", "email"),
     (2, 2, "source", "suffix", ".gov", "government"),

@@ -93,5 +93,5 @@ def test_shard_selection_and_daily_preference(spark):
     picked = {r[0] for r in select_shards(raw, dt.date(2024, 3, 9)).select(S.SUFFIX).distinct().collect()}
     assert picked == {"20240309", "intraday_20240309", "intraday_20240310"}
     kept = {r[0] for r in prefer_daily(raw).select(S.SUFFIX).distinct().collect()}
-    assert kept == {"20240308", "20240309", "intraday_20240310", "junk"}
-    assert prefer_daily(raw).count() == raw.where(F.col(S.SUFFIX) != "intraday_20240309").count()
+    assert kept == {"20240308", "20240309", "intraday_20240310"}
+    assert prefer_daily(raw).count() == raw.where(~F.col(S.SUFFIX).isin("intraday_20240309", "junk")).count()

@@ -16,10 +16,6 @@ def parse_event_date(col: Column | str) -> Column:
     return F.try_to_date(F.col(col) if isinstance(col, str) else col, "yyyyMMdd")
 
 
-def micros_to_timestamp(col: Column | str) -> Column:
-    return F.timestamp_micros(F.col(col) if isinstance(col, str) else col)
-
-
 def shard_date(suffix: Column | str) -> Column:
     """Date of a shard: the last eight characters of its suffix, NULL when they are no date."""
     c = F.col(suffix) if isinstance(suffix, str) else suffix
@@ -35,7 +31,3 @@ def refresh_cutoff(high_water: dt.date | None, as_of: dt.date, lookback_days: in
     """Earlier of a table's newest partition and the run date minus the look-back."""
     floor = as_of - dt.timedelta(days=lookback_days)
     return floor if high_water is None else min(high_water, floor)
-
-
-def as_date(value: str | dt.date) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

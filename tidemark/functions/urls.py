@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 # Path: first '/...' run after a host-like run, ending at '?', '#', ';' or '&'.
 PAGE_PATH_PATTERN = r"(?:[A-Za-z]+://)?[A-Za-z0-9.-]+(/[^?#;&]+)"
+# The same path, found by looking back one character. The pattern above would be tried from each letter
+# of a long word in turn, which takes time with the square of its length.
+_PATH = r"(?<=[A-Za-z0-9.-])(/[^?#;&]+)"
 # Campaign content: the run of non-'&' characters after the first non-empty 'utm_content='.
 UTM_CONTENT_PATTERN = r"utm_content=([^&]+)"
 # Sharing medium: value of a 'share' parameter that directly follows '?' or '&'.
@@ -24,12 +27,16 @@ def _c(col: Column | str) -> Column:
 
 
 def first_match(col: Column | str, pattern: str, group: int = 1) -> Column:
-    """Group of the first match of a Java regex, or NULL when nothing matches."""
-    return F.get(F.regexp_extract_all(_c(col), F.lit(pattern), group), 0)
+    """Group of the first match of a Java regex, or NULL when nothing matches.
+
+    The text behind the first match is never searched.
+    """
+    text = _c(col)
+    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group))
 
 
 def page_path(url: Column | str) -> Column:
-    return first_match(url, PAGE_PATH_PATTERN)
+    return first_match(url, _PATH)
 
 
 def query_params(url: Column | str) -> Column:

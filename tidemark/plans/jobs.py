@@ -60,7 +60,7 @@ def _sessions(spark, folder):
 
 
 def _mart(spark, folder):
-    return M.events_mart(_wide(spark, folder))
+    return M.events_mart(_wide(spark, folder), M.CUTOVER_DATE)
 
 
 def _stored(spark: SparkSession, df: DataFrame, job: str, schema: StructType, date_col: str) -> DataFrame:
@@ -105,15 +105,15 @@ def sessions_mart_prefer_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     layout = R.Layout(run_folder(spark, "full_refresh"))
-    R.build_all(spark, _raw(spark, folder), layout)
+    R.build_all(spark, _raw(spark, folder), layout, M.CUTOVER_DATE)
     return R.partition_report(spark, layout)
 
 
 def _incremental(spark: SparkSession, folder: str) -> tuple[R.Layout, R.RefreshResult]:
     """Build all tables from the first delivery, then refresh with the redelivery added."""
     layout = R.Layout(run_folder(spark, "incremental_refresh"))
-    R.build_all(spark, _raw(spark, folder), layout)
-    result = R.refresh_incremental(spark, _both(spark, folder), layout, AS_OF)
+    R.build_all(spark, _raw(spark, folder), layout, M.CUTOVER_DATE)
+    result = R.refresh_incremental(spark, _both(spark, folder), layout, AS_OF, M.CUTOVER_DATE)
     return layout, result
 
 
@@ -150,7 +150,7 @@ def sessions_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     layout = R.Layout(run_folder(spark, "refresh_cutoffs"))
-    R.build_all(spark, _raw(spark, folder), layout)
+    R.build_all(spark, _raw(spark, folder), layout, M.CUTOVER_DATE)
     rows = [(name, hw, cut) for name, (hw, cut) in R.table_cutoffs(spark, layout, AS_OF).items()]
     return spark.createDataFrame(rows, "table_name string, high_water date, cutoff date")
 
@@ -179,19 +179,21 @@ def schema_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
-    return P.publish_layers(spark, _raw(spark, folder), run_folder(spark, "publish"), env="dev", mode="full")
+    return P.publish_layers(spark, _raw(spark, folder), run_folder(spark, "publish"), env="dev", mode="full",
+                            start_date=M.CUTOVER_DATE)
 
 
 def publish_light_mode(spark: SparkSession, folder: str) -> DataFrame:
     return P.publish_layers(spark, _raw(spark, folder), run_folder(spark, "publish_light"), env="prod",
-                            mode="light", raw_path=f"{folder.rstrip('/')}/export_events.parquet")
+                            mode="light", raw_path=f"{folder.rstrip('/')}/export_events.parquet",
+                            start_date=M.CUTOVER_DATE)
 
 
 # --- quality ----------------------------------------------------------------------------------
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     layout = R.Layout(run_folder(spark, "quality_suite"))
-    R.build_all(spark, _raw(spark, folder), layout)
+    R.build_all(spark, _raw(spark, folder), layout, M.CUTOVER_DATE)
     tables = {name: T.read_stored(spark, layout.path(name), schema) for name, (schema, _) in T.TABLES.items()}
     suite = declared_suite({"base": T.BASE, "params": T.PARAMS, "wide": T.WIDE, "mart": T.MART,
                             "sessions": T.SESSIONS})

@@ -39,7 +39,8 @@ WIDE_KEYS: dict[str, str] = {
     "page_referrer": "page_referrer",
     "click_element_url": "link_click_target",
 }
-DEFAULT_START_DATE = dt.date(2024, 3, 5)
+# Where the web store's event mart begins; the ready-made jobs pass it, the models keep every day.
+CUTOVER_DATE = dt.date(2024, 3, 5)
 
 # The base projection as SQL text, so that a stored view and a DataFrame share one definition.
 _BASE_SPECIAL = {
@@ -120,7 +121,7 @@ def events_wide_from_params(params: DataFrame, keys: Mapping[str, str] = WIDE_KE
     return _finish_wide(pivot_params(params, S.WIDE_GROUP, keys))
 
 
-def events_mart(wide: DataFrame, start_date: dt.date | None = DEFAULT_START_DATE) -> DataFrame:
+def events_mart(wide: DataFrame, start_date: dt.date | None = None) -> DataFrame:
     """Wide events from ``start_date`` on, with the page URL split into path, query, fragment."""
     src = wide if start_date is None else wide.where(F.col("event_date") >= F.lit(start_date))
     return src.select(
@@ -233,7 +234,7 @@ m AS (
          CASE WHEN strpos(page_location, '#') > 0
               THEN substr(page_location, strpos(page_location, '#') + 1) END AS fragment,
          link_click_target
-  FROM w WHERE event_date >= DATE '{DEFAULT_START_DATE.isoformat()}')
+  FROM w WHERE event_date >= DATE '{CUTOVER_DATE.isoformat()}')
 """
 
 EVENTS_MART_SQL = f"WITH {MART_CTE_DUCKDB} SELECT * FROM m"

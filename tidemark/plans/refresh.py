@@ -29,7 +29,7 @@ from tidemark import schema as S
 from tidemark.functions.dates import parse_event_date, refresh_cutoff, shard_date
 from tidemark.plans import models as M
 from tidemark.sinks import tables as T
-from tidemark.sources.export import select_shards
+from tidemark.sources.export import rows_of_days, select_shards
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Layout:
 
 
 def build_all(spark: SparkSession, raw: DataFrame, layout: Layout,
-              start_date: dt.date | None = M.DEFAULT_START_DATE) -> None:
+              start_date: dt.date | None = None) -> None:
     """Replace all five tables from the raw export, upstream before downstream."""
     T.full_refresh(M.base_events(raw), layout.path(T.BASE), "event_date")
     base = T.read_stored(spark, layout.path(T.BASE), S.BASE_EVENTS)
@@ -108,7 +108,7 @@ def _write_batch(spark: SparkSession, batch: DataFrame, layout: Layout, table: s
 
 
 def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_of: dt.date,
-                        start_date: dt.date | None = M.DEFAULT_START_DATE,
+                        start_date: dt.date | None = None,
                         lookback_days: int = 2) -> RefreshResult:
     """Restate recent days of all five tables from the raw export, upstream first."""
     result = RefreshResult()
@@ -117,7 +117,7 @@ def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_
 
     # Base: the selected shards decide the days; every shard of those days is read.
     selected_days = _days(select_shards(raw, cut[T.BASE]).select(shard_date(S.SUFFIX).alias("d")), "d")
-    day_rows = raw.where(shard_date(S.SUFFIX).isin(selected_days) if selected_days else F.lit(False))
+    day_rows = rows_of_days(raw, selected_days)
     # Each base row keeps its shard's date text, so one column of the selected shards names the days.
     base_days = _days(day_rows.select(parse_event_date("event_date").alias("d")), "d")
     _write_batch(spark, M.base_events(day_rows), layout, T.BASE, "event_date", result, base_days)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -123,5 +122,3 @@ SESSIONS_MART = _flat(
 # The 14 columns that identify one version of an event in the wide table.
 WIDE_GROUP = ["event_id", "event_date", "event_timestamp", "client_id", "user_id", "event_name"] + _DIMS + [
     "traffic_source", "traffic_campaign", "traffic_medium"]
-
-BOOLEAN = BooleanType()

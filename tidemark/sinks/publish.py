@@ -85,7 +85,7 @@ CATALOG_SCHEMA = StructType([StructField(n, StringType()) for n in
 
 def publish_layers(spark: SparkSession, raw: DataFrame, root: str, env: str = "dev", mode: str = "full",
                    raw_path: str | None = None,
-                   start_date: dt.date | None = M.DEFAULT_START_DATE) -> DataFrame:
+                   start_date: dt.date | None = None) -> DataFrame:
     """Publish the models; returns one row per catalog object written.
 
     Light mode needs ``raw_path``, the Parquet location of the raw export, since a stored view

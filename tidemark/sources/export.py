@@ -31,14 +31,24 @@ def read_export(spark: SparkSession, path: str, schema: StructType = S.RAW_EXPOR
 
 
 def scan_shards(spark: SparkSession, root: str, prefix: str = "events_",
-                schema: StructType = S.RAW_EXPORT) -> DataFrame:
+                schema: StructType = S.RAW_EXPORT, since: dt.date | None = None) -> DataFrame:
     """Read every ``<prefix>*`` shard folder under ``root`` as one table.
 
-    The text after the prefix in the shard folder's name becomes ``_table_suffix``. Filters on it
-    prune files at the scan.
+    The text after the prefix in the shard folder's name becomes ``_table_suffix``. Columns are matched
+    by name: others that a shard carries are left out, missing ones are NULL. With ``since``, only the
+    folders of intraday shards and of daily shards from that date on are opened.
     """
     data_schema = StructType([f for f in schema.fields if f.name != S.SUFFIX])
-    df = spark.read.schema(data_schema).parquet(f"{root.rstrip('/')}/{prefix}*")
+    folders = f"{root.rstrip('/')}/{prefix}*"
+    if since is not None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folders)
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        names = [f.getPath().getName()[len(prefix):] for f in found]
+        kept = [n for n in names if n >= since.strftime("%Y%m%d")]
+        folders = [f"{root.rstrip('/')}/{prefix}{n}" for n in kept]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(data_schema).parquet(*([folders] if isinstance(folders, str) else folders))
     suffix = F.regexp_extract(F.col("_metadata.file_path"), rf"/{prefix}([^/]+)/[^/]*$", 1)
     return df.withColumn(S.SUFFIX, suffix)
 
@@ -69,29 +79,31 @@ def is_daily(suffix: Column | str = S.SUFFIX) -> Column:
 def select_shards(df: DataFrame, cutoff: dt.date) -> DataFrame:
     """Every intraday shard, and daily shards dated on or after the cutoff.
 
-    A suffix that is neither is not selected and raises no error.
+    A suffix that is neither is not selected and raises no error. As text, both kinds sort at or after
+    the cutoff's own suffix; that plain comparison reaches the scan and skips older shards there.
     """
-    daily_recent = is_daily() & (F.try_to_date(F.col(S.SUFFIX), "yyyyMMdd") >= F.lit(cutoff))
-    return df.where(is_intraday() | daily_recent)
+    recent = F.col(S.SUFFIX) >= cutoff.strftime("%Y%m%d")
+    return df.where(recent & (is_intraday() | (is_daily() & shard_date(S.SUFFIX).isNotNull())))
+
+
+def rows_of_days(df: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """Every shard of the given days, daily and intraday, named one by one so that the scan skips the others."""
+    names = [d.strftime("%Y%m%d") for d in days]
+    return df.where(F.col(S.SUFFIX).isin(names + [INTRADAY_PREFIX + n for n in names]))
 
 
 def prefer_daily(df: DataFrame) -> DataFrame:
-    """Drop intraday rows of any day whose daily shard is present.
+    """Daily shards, and intraday shards of the days that have none; other suffixes are left out.
 
     The days with a daily shard are distinct dates, at most one row per calendar day, so they
     are broadcast: a shuffle join on a few dozen day keys would send each whole day to one task.
     """
     daily_days = (df.where(is_daily()).select(shard_date(S.SUFFIX).alias("_day")).distinct())
-    intraday = (df.where(~is_daily()).withColumn("_day", shard_date(S.SUFFIX))
+    intraday = (df.where(is_intraday()).withColumn("_day", shard_date(S.SUFFIX))
                 .join(F.broadcast(daily_days), on="_day", how="left_anti").drop("_day"))
     return df.where(is_daily()).unionByName(intraday)
 
 
-def shard_days(df: DataFrame) -> list[dt.date]:
-    """Distinct shard dates present: one value per shard, so bounded by the number of shards."""
-    return sorted(r[0] for r in df.select(shard_date(S.SUFFIX)).distinct().collect() if r[0] is not None)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
