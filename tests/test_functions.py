@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from export_rows import p, raw_df, row
 from tidemark.functions import urls as U
 from tidemark.functions.flags import is_logged_in, session_key
-from tidemark.functions.keys import NULL_SENTINEL, event_key
+from tidemark.functions.keys import NULL_SENTINEL, bag_lookup, event_key
 from tidemark.functions.text import normalise_term
 
 
@@ -129,3 +129,9 @@ def test_page_path_takes_linear_time_and_follows_its_pattern(spark):
     rule = re.compile(U.PAGE_PATH_PATTERN)
     assert got[:-2] == [m.group(1) if (m := rule.search(u)) else None for u in urls[:-2]]
     assert got[-2:] == [None, "/cart"]
+
+
+def test_parameters_are_found_by_their_exact_key(spark):
+    keys = ["a", "it's", "back\\slash", "a\\'b"]
+    df = raw_df(spark, [row(1, params=[p(k, s=f"value of {k}") for k in keys])])
+    assert list(df.select(*[bag_lookup("event_params", k) for k in keys]).first()) == [f"value of {k}" for k in keys]

@@ -35,3 +35,5 @@ def test_light_mode_keeps_base_as_a_view_and_stores_only_marts(spark, scratch):
     assert objects == {("dbt_base", T.BASE): "view", ("dbt_marts", T.MART): "table",
                        ("dbt_marts", T.SESSIONS): "table"}
     assert spark.table(f"dbt_base.{T.BASE}").count() == len(_rows())
+    comments = {c.name: c.description for c in spark.catalog.listColumns(f"dbt_base.{T.BASE}")}
+    assert comments["client_id"] == P.COLUMN_COMMENTS["client_id"]

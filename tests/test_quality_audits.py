@@ -24,10 +24,11 @@ def test_suite_reports_failures_as_warnings_and_missing_columns_as_errors(spark)
     df = spark.createDataFrame([("k1", "mobile"), ("k1", "smart tv"), (None, None)], "event_id string, device_type string")
     suite = [Check("t", "event_id", "not_null"), Check("t", "event_id", "unique"),
              Check("t", "device_type", "accepted_values", ("desktop", "mobile", "tablet")),
-             Check("t", "session_id", "not_null")]
-    got = {(r.column_name, r.check_name): (r.failures, r.status) for r in run_checks(spark, {"t": df}, suite).collect()}
-    assert got == {("event_id", "not_null"): (1, "warn"), ("event_id", "unique"): (1, "warn"),
-                   ("device_type", "accepted_values"): (1, "warn"), ("session_id", "not_null"): (None, "error")}
+             Check("t", "session_id", "not_null"), Check("absent", "event_id", "unique")]
+    got = {(r.table_name, r.column_name, r.check_name): (r.failures, r.status) for r in run_checks(spark, {"t": df}, suite).collect()}
+    assert got == {("t", "event_id", "not_null"): (1, "warn"), ("t", "event_id", "unique"): (1, "warn"),
+                   ("t", "device_type", "accepted_values"): (1, "warn"), ("t", "session_id", "not_null"): (None, "error"),
+                   ("absent", "event_id", "unique"): (None, "error")}
 
 
 def test_reconciliation_counts_dropped_added_and_shared_events(spark):

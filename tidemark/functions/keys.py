@@ -68,17 +68,10 @@ def param_value(value: Column) -> Column:
     )
 
 
-def bag_lookup_sql(bag: str, key: str) -> str:
-    """Smallest value text among a bag's entries with exactly this key; NULL if none."""
-    safe = key.replace("'", "\\'")
-    return (
-        f"array_min(transform(filter({bag}, p -> p.key = '{safe}'), "
-        f"p -> {value_text_sql('p.value')}))"
-    )
-
-
 def bag_lookup(bag: str, key: str) -> Column:
-    return F.expr(bag_lookup_sql(bag, key))
+    """Smallest value text among a bag's entries with exactly this key; NULL if none."""
+    entries = F.filter(bag, lambda p: p["key"] == F.lit(key))
+    return F.array_min(F.transform(entries, lambda p: param_value(p["value"])))
 
 
 # The raw event key written for DuckDB over the export table, used to cross-check queries that

@@ -56,8 +56,11 @@ REPORT_SCHEMA = StructType([
 
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], suite: list[Check],
                severity: str = "warn") -> DataFrame:
-    """Run the suite; one report row per check with its failure count and status."""
-    rows = []
+    """Run the suite; one report row per check with its failure count and status.
+
+    A check on a table or column that is not there has the status ``error`` and no count.
+    """
+    rows = [(c.table, c.column, c.name, None, "error") for c in suite if c.table not in tables]
     for table, df in tables.items():
         checks = [c for c in suite if c.table == table]
         present = [c for c in checks if c.column in df.columns]

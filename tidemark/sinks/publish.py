@@ -29,7 +29,7 @@ TABLE_COMMENTS = {
     T.BASE: "One row per exported event row: keyed, typed, still nested. Not de-duplicated.",
     T.PARAMS: "One row per event and parameter, dimensions flattened.",
     T.WIDE: "One row per event version; chosen parameters promoted to columns.",
-    T.MART: "Events from the cutover date with the page URL split into path, query and fragment.",
+    T.MART: "Events with the page URL split into path, query and fragment.",
     T.SESSIONS: "One row per session: first-touch landing and traffic, last-touch exit, device and geography.",
 }
 
@@ -68,6 +68,10 @@ def _documented(df: DataFrame) -> DataFrame:
                        else F.col(c) for c in df.columns])
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"
+
+
 def _ensure_db(spark: SparkSession, db: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root}/{db}.db'")
 
@@ -75,8 +79,7 @@ def _ensure_db(spark: SparkSession, db: str, root: str) -> None:
 def _store(spark: SparkSession, df: DataFrame, db: str, name: str, date_col: str, root: str) -> None:
     (T._balanced(_documented(df), date_col).write.mode("overwrite").partitionBy(date_col)
      .option("path", f"{root}/{db}.db/{name}").format("parquet").saveAsTable(f"`{db}`.`{name}`"))
-    comment = TABLE_COMMENTS[name].replace("'", "\\'")
-    spark.sql(f"COMMENT ON TABLE `{db}`.`{name}` IS '{comment}'")
+    spark.sql(f"COMMENT ON TABLE `{db}`.`{name}` IS {_quoted(TABLE_COMMENTS[name])}")
 
 
 CATALOG_SCHEMA = StructType([StructField(n, StringType()) for n in
@@ -89,7 +92,8 @@ def publish_layers(spark: SparkSession, raw: DataFrame, root: str, env: str = "d
     """Publish the models; returns one row per catalog object written.
 
     Light mode needs ``raw_path``, the Parquet location of the raw export, since a stored view
-    can only read stored data.
+    can only read stored data. Keep to one mode for an environment: a view does not replace a
+    stored table of the same name, and a table does not replace a view.
     """
     dbs = {layer: database_name(layer, env) for layer in ("base", "intm", "marts")}
     for layer in ("base", "marts") if mode == "light" else dbs:
@@ -104,8 +108,10 @@ def publish_layers(spark: SparkSession, raw: DataFrame, root: str, env: str = "d
         if raw_path is None:
             raise ValueError("light mode needs the raw export's location")
         view_sql = M.base_events_select_sql(f"parquet.`{raw_path}`")
-        comment = TABLE_COMMENTS[T.BASE].replace("'", "\\'")
-        spark.sql(f"CREATE OR REPLACE VIEW `{dbs['base']}`.`{T.BASE}` COMMENT '{comment}' AS {view_sql}")
+        columns = ", ".join(f"`{c}` COMMENT {_quoted(COLUMN_COMMENTS[c])}" if c in COLUMN_COMMENTS else f"`{c}`"
+                            for c, _ in M.BASE_PROJECTION)
+        spark.sql(f"CREATE OR REPLACE VIEW `{dbs['base']}`.`{T.BASE}` ({columns}) "
+                  f"COMMENT {_quoted(TABLE_COMMENTS[T.BASE])} AS {view_sql}")
         base = spark.table(f"`{dbs['base']}`.`{T.BASE}`")
         wide = M.events_wide(base)
     else:
