@@ -32,3 +32,8 @@ def test_repeated_rows_and_clashing_columns(docs):
     rows = docs([(1, "a"), (1, "a"), (2, "a"), (3, "b")]).withColumn("digest", F.lit("mine")).withColumn("kept", F.lit(0))
     assert sorted((r.doc_id, r.text, r.digest, r.kept) for r in D.drop_duplicates(rows).collect()) == [(1, "a", "mine", 0), (3, "b", "mine", 0)]
     assert D.duplicate_decisions(docs([])).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_stay(docs):
+    rows = docs([(None, "abc"), (7, "abc"), (None, "lone"), (None, "other"), (8, "one"), (8, "two")])
+    assert sorted(r.text for r in D.drop_duplicates(rows).collect()) == ["abc", "lone", "one", "other", "two"]

@@ -31,5 +31,13 @@ def test_copies_and_benchmark_items_go_and_clean_documents_stay(spark, folder):
     assert all(text == (texts[i] or "") for i, text in kept.items())
 
 
+def test_rows_without_an_id_or_with_a_repeated_one(spark, folder):
+    rng = random.Random(7)
+    texts = [" ".join(f"{rng.choice('bcdfgh')}{rng.randrange(4_000)}" for _ in range(60)) for _ in range(6)]
+    rows = [(None, texts[0]), (7, texts[0]), (None, texts[1]), (8, texts[2]), (8, texts[3]), (None, f"{texts[4]} {texts[5]}"), (8, texts[5])]
+    kept = corpus_pipeline.run(spark, folder(rows, [(1, texts[5])])).collect()
+    assert sorted(bytes(r.decoded).decode() for r in kept) == sorted(texts[:4])
+
+
 def test_empty_tables(spark, folder):
     assert corpus_pipeline.run(spark, folder([], [])).count() == 0

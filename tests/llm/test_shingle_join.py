@@ -56,3 +56,9 @@ def test_one_of_each_component_stays(docs):
     kept = J.keep_one_each(docs([(3, text), (3, text), (2, text + " end"), (5, "other words stand in this one"), (6, None), (7, "")])).collect()
     assert sorted((r.doc_id, r.text) for r in kept) == [(2, text + " end"), (5, "other words stand in this one"), (6, None), (7, "")]
     assert J.near_duplicates(docs([])).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_stay(docs):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, text), (4, text + " end"), (None, "a lone text of some words"), (8, "one text of this id is here"), (8, "and this is quite another one")]
+    assert sorted(r.text for r in J.keep_one_each(docs(rows)).collect()) == sorted(t for _, t in rows[1:])

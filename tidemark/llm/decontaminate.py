@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.row_keys import keyed
 from tidemark.llm.shingle_join import words
 from tidemark.llm.sums import summed
 from tidemark.llm.texts import byte_blocks
@@ -286,7 +287,12 @@ def _searched(docs: DataFrame, items, cosine: float, shared: float, paraphrased:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, "doc_id long, item_id long, cosine double, share double, answer boolean")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str | None = None) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    ``key`` names a stored column of numbers that tells the rows apart; without it, ``docs`` is written
+    once with such a column. A doc_id may be missing or repeat.
+    """
+    rows, by = keyed(docs, key)
+    leaked = find_leaks(rows.select(F.col(by).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(by)).distinct()
+    return rows.join(leaked, by, "left_anti").select(docs.columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.row_keys import keyed
 from tidemark.workspace import stored
 
 _BLANKS = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
@@ -45,20 +46,26 @@ def duplicate_decisions(docs: DataFrame, bits: int = 2) -> DataFrame:
     and a second hash at every merge. Null texts are empty and equal to each other. Of rows that
     repeat a doc_id, one stays. Other columns of ``docs`` are ignored.
     """
-    plain = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), without_blanks(F.col("text")).alias("plain"))
+    return _decisions(docs, F.monotonically_increasing_id(), bits).drop("row")
+
+
+def _decisions(docs: DataFrame, row: Column, bits: int) -> DataFrame:
+    """The decisions with ``row``, which tells the rows of ``docs`` apart."""
+    plain = docs.select("doc_id", row.alias("row"), F.coalesce("text", F.lit("")).alias("text"), without_blanks(F.col("text")).alias("plain"))
     digests = stored(plain.select(
         "doc_id",
         F.unhex(F.sha2("plain", 256)).alias("digest"),
         F.struct(F.octet_length("plain").alias("n"), F.xxhash64("plain").alias("h")).alias("check"),
         F.char_length("text").alias("n_chars"),
         F.spark_partition_id().alias("run"),
-        F.monotonically_increasing_id().alias("row"),
+        "row",
     ), "digests")
     n_runs = (digests.agg(F.max("run")).first()[0] or 0) + 1
     runs = digests.select("run", "digest", "check", F.lit(1).cast("long").alias("rows"),
                           F.struct((-F.col("n_chars")).alias("fewer"), "doc_id", "row").alias("best"))
     groups = merge_runs(runs, n_runs, bits).select("digest", "check", "best", "rows")
     return digests.join(groups, ["digest", "check"]).select(
+        "row",
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         F.col("rows").alias("group_size"),
@@ -67,10 +74,12 @@ def duplicate_decisions(docs: DataFrame, bits: int = 2) -> DataFrame:
     )
 
 
-def drop_duplicates(docs: DataFrame) -> DataFrame:
+def drop_duplicates(docs: DataFrame, key: str | None = None, bits: int = 2) -> DataFrame:
     """The rows of ``docs`` that stay, one per group of equal texts, with all their columns.
 
-    Rows without a doc_id cannot be told apart and are dropped.
+    ``key`` names a stored column of numbers that tells the rows apart; without it, ``docs`` is written
+    once with such a column. A doc_id may be missing or repeat.
     """
-    kept = duplicate_decisions(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows, by = keyed(docs, key)
+    kept = _decisions(rows, F.col(by), bits).where("kept").select(F.col("row").alias(by))
+    return rows.join(kept, by, "left_semi").select(docs.columns)

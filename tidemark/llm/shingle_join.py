@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import SubstringHasher
+from tidemark.llm.row_keys import keyed
 from tidemark.llm.sums import summed
 from tidemark.llm.texts import byte_blocks
 from tidemark.operators.components import connected_components
@@ -306,10 +307,14 @@ def _all_pairs(members: DataFrame, nodes: DataFrame, labels: DataFrame, percent:
     return one.join(placed.select("label", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("signature").alias("signature_b")), "label").where(_room(percent)).select("a", "b")
 
 
-def keep_one_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def keep_one_each(docs: DataFrame, width: int = 5, percent: int = 80, key: str | None = None) -> DataFrame:
     """The document with the smallest doc_id of every component of ``near_duplicates``, with all columns.
 
-    Rows without a doc_id cannot be told apart and are dropped.
+    ``key`` names a stored column of numbers that tells the rows apart; without it, ``docs`` is written
+    once with such a column. A doc_id may be missing, which comes last, or repeat.
     """
-    kept = near_duplicates(docs, width, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows, by = keyed(docs, key)
+    found = near_duplicates(rows.select(F.col(by).alias("doc_id"), "text"), width, percent).select(F.col("doc_id").alias(by), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(by).alias("row"))).alias("first")
+    kept = found.join(rows.select(by, "doc_id"), by).groupBy("component_id").agg(first).select(F.col("first.row").alias(by))
+    return rows.join(kept, by, "left_semi").select(docs.columns)
