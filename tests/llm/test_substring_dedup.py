@@ -45,6 +45,26 @@ def test_removed_bytes_match_brute_force(docs):
     assert got == sorted(brute_force(rows))
 
 
+def test_passage_of_many_texts_fills_no_task(docs, monkeypatch):
+    search = S._search
+
+    def bounded(batches):
+        batches = list(batches)
+        contexts = Counter(seed for b in batches for seed in b.column("seed").to_pylist())
+        assert max(contexts.values(), default=0) <= 30
+        return search(iter(batches))
+
+    monkeypatch.setattr(S, "_search", bounded)
+    monkeypatch.setattr(S, "_MOST_CONTEXTS", 30, raising=False)
+    rng = random.Random(3)
+    own = lambda: "".join(rng.choice("abcdefgh é") for _ in range(rng.randint(150, 260)))
+    passage, ends = own() + own(), [own() for _ in range(5)]
+    rows = [(i, own() + passage + (rng.choice(ends) if i % 3 else own())) for i in range(100)]
+    rows += [(200, rows[0][1]), (201, own() + passage[:250]), (202, own())]
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in S.repeated_spans(docs(rows)).collect())
+    assert got == sorted(brute_force(rows))
+
+
 def test_repeated_rows_empty_table_and_missing_ids(docs):
     text = "".join(chr(97 + i % 23) + str(i) for i in range(90))
     rows = S.repeated_spans(docs([(1, text), (1, text), (None, text + "!"), (None, None)])).collect()

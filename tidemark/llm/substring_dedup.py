@@ -6,6 +6,10 @@ it, which depends on nothing but the window. Neighbouring windows with one seed
 context. Contexts whose seed occurs once hold nothing that repeats and stay home; of equal contexts
 two are enough. The rest is sorted, seed by seed, with one suffix array per chunk of contexts.
 
+A passage that very many texts share has a context at each of its ends for every text, as their own
+neighbouring bytes belong to it, and all of them have one seed. Such a crowded seed would fill a
+task. Its windows are instead compared one by one, by hashes of all their bytes, which spread.
+
 All contexts of a seed line up at the seed, so the suffix array is built over blocks of bytes, not
 single bytes. A window starts a few bytes before a block; it repeats if the suffix from that block on
 has a long enough common prefix with another one, and the few bytes before agree too.
@@ -28,6 +32,7 @@ from tidemark.workspace import stored
 SPAN, SEED = 200, 32
 BLOCK = 40
 _CHUNK_BYTES = 4 << 20
+_MOST_CONTEXTS = 10_000
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -249,6 +254,31 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(pa.Table.from_batches(held))
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two hashes of every window of the contexts."""
+    for batch in batches:
+        for first, _, data, offsets in byte_blocks(batch.column("bytes")):
+            count = np.diff(offsets) - SPAN + 1
+            owner = np.repeat(np.arange(len(count)), count)
+            at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+            start = offsets[owner] + at
+            hashes = [pa.array(SubstringHasher(data, k).of(start, start + SPAN).view(np.int64)) for k in (0, 1)]
+            taken = pa.array(first + owner)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(taken) for c in ("seed", "content", "copies")), pa.array(at, pa.int32()), *hashes],
+                                             ["seed", "content", "copies", "at", "one", "two"])
+
+
+def _one_by_one(slices: DataFrame) -> DataFrame:
+    """What ``_search`` finds, from the hashes of single windows; a seed may have any number of contexts."""
+    windows = stored(slices.select("seed", "content", "copies", "bytes").mapInArrow(
+        _windows, "seed long, content long, copies long, at int, one long, two long"), "windows")
+    again = windows.groupBy("one", "two").agg(F.sum("copies").alias("n")).where("n > 1").select("one", "two")
+    at = windows.join(again, ["one", "two"], "left_semi").groupBy("seed", "content").agg(F.sort_array(F.collect_list(F.col("at").cast("long"))).alias("at"))
+    after = F.transform("at", lambda i: i + 1)
+    ranges = F.arrays_zip(F.array_except("at", after).alias("from"), F.array_except(after, F.col("at")).alias("to"))
+    return at.select("seed", "content", F.explode(ranges).alias("range")).select("seed", "content", "range.from", "range.to")
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -285,19 +315,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                         F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     runs = stored(texts.select("row", "text").where(F.octet_length("text") >= SPAN).mapInArrow(_cut, _RUNS), "contexts")
-    shared = runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    runs = stored(runs.join(shared, "seed", "left_semi"), "shared-contexts")
+    # Written first, so that the join can split the rows of a seed that very many texts hold.
+    shared = stored(runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed", (F.col("n") > _MOST_CONTEXTS).alias("many")), "shared-seeds")
+    runs = stored(runs.join(shared, "seed"), "shared-contexts")
+    # Equal contexts count once, so a seed of many runs need not be crowded.
+    crowded = stored(runs.where("many").select("seed", "content").distinct().groupBy("seed").agg(F.count("*").alias("n"))
+                     .where(F.col("n") > _MOST_CONTEXTS).select("seed"), "crowded-seeds")
+
+    if crowded.isEmpty():
+        found = _sorted_by_seed(_slices(texts, runs))
+    else:
+        found = _sorted_by_seed(_slices(texts, runs.join(F.broadcast(crowded), "seed", "left_anti"))).union(
+            _one_by_one(_slices(texts, runs.join(F.broadcast(crowded), "seed", "left_semi"))))
 
+    spans = runs.join(found, ["seed", "content"]).groupBy("row").agg(
+        F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + SPAN - 1).alias("to"))).alias("spans"))
+    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<from: long, to: long>>")
+
+
+def _slices(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bytes of every distinct context, with its number of copies, two at most."""
     distinct = runs.groupBy("seed", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows", "lead")).alias("first"))
     wanted = distinct.groupBy(F.col("first.row").alias("row")).agg(
         F.collect_list(F.struct("seed", "content", F.least("copies", F.lit(2)).alias("copies"), "first.start", "first.windows", "first.lead")).alias("parts"))
-    slices = texts.join(wanted, "row").select("doc_id", F.inline(F.transform("parts", lambda p: F.struct(
+    return texts.join(wanted, "row").select("doc_id", F.inline(F.transform("parts", lambda p: F.struct(
         p["seed"].alias("seed"), p["content"].alias("content"), p["copies"].alias("copies"), p["lead"].alias("lead"),
         F.substring(F.col("text"), p["start"].cast("int") + 1, p["windows"] + SPAN - 1).alias("bytes")))))
-    found = slices.repartition("seed").sortWithinPartitions("seed").mapInArrow(_search, "seed long, content long, from long, to long")
 
-    spans = runs.join(found, ["seed", "content"]).groupBy("row").agg(
-        F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + SPAN - 1).alias("to"))).alias("spans"))
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<from: long, to: long>>")
+
+def _sorted_by_seed(slices: DataFrame) -> DataFrame:
+    return slices.repartition("seed").sortWithinPartitions("seed").mapInArrow(_search, "seed long, content long, from long, to long")
