@@ -63,3 +63,15 @@ def test_planted_benchmark_items(spark, docs):
     assert {(r.doc_id, r.item_id) for r in got} == planted and len(got) == len(planted)
     assert decontaminate.drop_leaks(docs(rows), benchmark).count() == len(rows) - len({d for d, _ in planted})
     assert decontaminate.find_leaks(docs([]), benchmark).count() == 0
+
+
+def test_long_benchmark_items(spark, docs):
+    rng = random.Random(9)
+    prose = lambda n: [f"{rng.choice('bcdfgh')}{rng.randrange(4_000)}" for _ in range(n)]
+    items = {1: prose(400), 2: prose(9_000), 3: prose(200)}
+    rows = [(i, prose(300)) for i in range(20)]
+    rows += [(100 + i, prose(130) + item + prose(90)) for i, item in items.items()]
+    rows += [(200, prose(50) + [w for k, w in enumerate(items[1]) if k % 7] + prose(50)), (201, prose(100) + items[1][:100] + prose(100))]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    got = decontaminate.find_leaks(docs([(i, " ".join(text)) for i, text in rows]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(101, 1), (102, 2), (103, 3), (200, 1)]

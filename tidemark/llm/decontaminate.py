@@ -4,15 +4,16 @@ Passages of 48 words, every 16 words of every text, are compared with all benchm
 space. It comes from a randomised singular value decomposition of the TF-IDF matrix of the passages,
 stacked on that of the items, so it holds the directions in which the corpus varies most and those of
 the items. Passages with a high enough cosine are candidates. They are verified where they stand: by
-the longest common subsequence of the telling words of item and passage, and, for paraphrases that
-keep less of it, by whether the end of the item, its answer, is there.
+the longest common subsequence of the telling words of the item and of the text around the passage,
+and, for paraphrases that keep less of it, by whether the end of the item, its answer, is there. A
+long item is searched for in pieces, as a passage has little in common with all of it, but verified
+as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 _STEP, _STEPS = 16, 3
 _CORPUS_RANK = 16
-_ITEMS_AT_ONCE = 192
+_PIECE = 256
+_PIECES_AT_ONCE = 192
 _ROWS_AT_ONCE = 1 << 12
 _BLOCK_BYTES = 1 << 18
 
@@ -119,8 +121,9 @@ def corpus_directions(texts: DataFrame, weight: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Items:
-    """A block of benchmark items: vectors in the latent space, and telling words.
+    """A block of benchmark items, or pieces of long ones: vectors in the latent space, and telling words.
 
+    All but the vector is that of the whole item. ``owner`` is the first piece of the same item.
     ``row`` leads from a feature to its row in ``table``, which has a column for each item. ``most`` is
     the largest entry of that row, ``square`` the squared weight of the feature.
     """
@@ -134,6 +137,8 @@ class _Items:
     sets: list[set[int]]
     answers: list[list[int]]
     plain: list[bool]
+    length: list[int]
+    owner: list[int]
 
 
 def _common_length(pattern: list[int], text: list[int]) -> int:
@@ -152,7 +157,7 @@ def _common_length(pattern: list[int], text: list[int]) -> int:
 
 def _prepared(items: list, counts: np.ndarray, weight: np.ndarray, corpus: np.ndarray) -> _Items | None:
     telling = _telling(counts)
-    ids, vectors, content, answers, plain = [], [], [], [], []
+    ids, vectors, content, answers, plain, length, owner = [], [], [], [], [], [], []
     for item in items:
         data = np.frombuffer((item["text"] or "").encode(), np.uint8)
         word, _ = words(data, np.array([0, len(data)]))
@@ -160,15 +165,21 @@ def _prepared(items: list, counts: np.ndarray, weight: np.ndarray, corpus: np.nd
         kept = word[telling[at]]
         if not len(word):
             continue
-        vector = np.bincount(at, minlength=_FEATURES) * weight
-        if not vector.any():
-            continue
-        ids.append(item["item_id"])
-        vectors.append((np.flatnonzero(vector), vector[vector != 0] / np.linalg.norm(vector)))
         # An item of common words only is compared by all of them.
-        plain.append(len(kept) < 4)
-        content.append((word if plain[-1] else kept).tolist())
-        answers.append(content[-1][-max(2, len(content[-1]) // 4):])
+        common = len(kept) < 4
+        compared = (word if common else kept).tolist()
+        first = len(ids)
+        for piece in np.array_split(at, -(-len(at) // _PIECE)):
+            vector = np.bincount(piece, minlength=_FEATURES) * weight
+            if not vector.any():
+                continue
+            ids.append(item["item_id"])
+            vectors.append((np.flatnonzero(vector), vector[vector != 0] / np.linalg.norm(vector)))
+            plain.append(common)
+            content.append(compared)
+            answers.append(compared[-max(2, len(compared) // 4):])
+            length.append(len(word))
+            owner.append(first)
     if not ids:
         return None
     stacked = np.empty((_FEATURES, len(ids) + corpus.shape[1]), np.float32)
@@ -196,7 +207,7 @@ def _prepared(items: list, counts: np.ndarray, weight: np.ndarray, corpus: np.nd
     table = np.concatenate([*entries, np.zeros((1, len(ids)), np.float32)])
     row = np.full(_FEATURES + 1, len(used))
     row[used] = np.arange(len(used))
-    return _Items(ids, row, table, table.max(1)[row], np.append(weight ** 2, 0), content, [set(c) for c in content], answers, plain)
+    return _Items(ids, row, table, table.max(1)[row], np.append(weight ** 2, 0), content, [set(c) for c in content], answers, plain, length, owner)
 
 
 def _telling(counts: np.ndarray) -> np.ndarray:
@@ -204,6 +215,15 @@ def _telling(counts: np.ndarray) -> np.ndarray:
     return counts < np.maximum(counts.sum() / 1000, 3)
 
 
+def _reach(length: int) -> tuple[int, int]:
+    """How many words before and after the start of a passage an item of so many words can take, with a quarter added.
+
+    The passage at the start of an item that ends within five steps has all of it in a fixed range.
+    """
+    length += length // 4
+    return (_STEP * 2, _STEP * (_STEPS + 2)) if length <= _STEP * (_STEPS + 2) else (length, length + _STEP * _STEPS)
+
+
 def _matches(items: _Items, telling: np.ndarray, data: np.ndarray, offsets: np.ndarray, cosine: float, shared: float, paraphrased: float) -> list[tuple]:
     """Leaks (text, item, cosine, share of the item, whether its answer is there) in one block of texts."""
     word, first = words(data, offsets)
@@ -229,14 +249,19 @@ def _matches(items: _Items, telling: np.ndarray, data: np.ndarray, offsets: np.n
     scores /= np.sqrt(np.maximum(norm[near_any], 1e-12))[:, None]
     told = telling[at]
     found: dict[tuple[int, int], tuple] = {}
-    for at_score, item in np.argwhere(scores >= cosine).tolist():
-        step = near_any[at_score]
+    seen = set()
+    for at_score, piece in np.argwhere(scores >= cosine).tolist():
+        step, item = near_any[at_score], items.owner[piece]
         key = (int(text[step]), item)
         if found.get(key, (0, 0, 0, 0))[3] == 1:
             continue
         content = items.words[item]
-        low = max(first[key[0]], start[step] - _STEP * 2)
-        high = min(first[key[0] + 1], start[step] + _STEP * (_STEPS + 2))
+        before, after = _reach(items.length[item])
+        low = max(first[key[0]], start[step] - before)
+        high = min(first[key[0] + 1], start[step] + after)
+        if (item, low, high) in seen:
+            continue
+        seen.add((item, low, high))
         near = word[low:high] if items.plain[item] else word[low:high][told[low:high]]
         near = near.tolist()
         if len(items.sets[item].intersection(near)) < paraphrased * len(items.sets[item]) * 0.5:
@@ -244,7 +269,7 @@ def _matches(items: _Items, telling: np.ndarray, data: np.ndarray, offsets: np.n
         share = _common_length(content, near) / len(content)
         answer = share >= paraphrased and _common_length(items.answers[item], near) >= 0.8 * len(items.answers[item])
         if (share >= shared or (share >= paraphrased and answer)) and share > found.get(key, (0, 0, 0, 0))[3]:
-            found[key] = (*key, float(scores[at_score, item]), share, answer)
+            found[key] = (*key, float(scores[at_score, piece]), share, answer)
     return list(found.values())
 
 
@@ -253,7 +278,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.1, share
 
     An item leaked if ``share`` of its telling words, in order, is at least ``shared``, or at least
     ``paraphrased`` with its last quarter there (``answer``). ``benchmark``: item_id, text; it is
-    searched in blocks of 192 items, so its size is not limited. Null and empty texts and items
+    searched in blocks of 192 items, so its size is not limited, nor is that of an item. Null and empty texts and items
     match nothing; repeated items count once. Other columns are ignored.
     """
     texts = docs.select("text")
@@ -263,13 +288,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.1, share
     corpus = corpus_directions(texts, weight)
     telling = _telling(counts)
     out = spark.createDataFrame([], "doc_id long, item_id long, cosine double, share double, answer boolean")
-    for block in batched(benchmark.select(F.col("item_id").cast("long"), "text").distinct().orderBy("item_id", "text").toLocalIterator(), _ITEMS_AT_ONCE):
-        prepared = _prepared(list(block), counts, weight, corpus)
+    for block in _blocks(benchmark.select(F.col("item_id").cast("long"), "text").distinct().orderBy("item_id", "text").toLocalIterator()):
+        prepared = _prepared(block, counts, weight, corpus)
         if prepared:
             out = out.union(_searched(docs, spark.sparkContext.broadcast((prepared, telling)), cosine, shared, paraphrased))
     return out
 
 
+def _blocks(items: Iterator) -> Iterator[list]:
+    """Whole items, up to 192 pieces at once; an item of more pieces is a block of its own."""
+    block, size = [], 0
+    for item in items:
+        pieces = max(1, -(-len((item["text"] or "").split()) // _PIECE))
+        if block and size + pieces > _PIECES_AT_ONCE:
+            yield block
+            block, size = [], 0
+        block.append(item)
+        size += pieces
+    if block:
+        yield block
+
+
 def _searched(docs: DataFrame, items, cosine: float, shared: float, paraphrased: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, telling = items.value
