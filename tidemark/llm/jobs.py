@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, decontaminate, exact_dedup, language_id, secret_scan, shingle_join, substring_dedup, toxicity
+from tidemark.llm import bpe, decontaminate, exact_dedup, language_id, lm_score, secret_scan, shingle_join, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold items of the benchmark, word for word or paraphrased."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def likely_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a language model of the corpus."""
+    return lm_score.score_texts(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
