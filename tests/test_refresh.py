@@ -95,3 +95,17 @@ def test_shard_selection_and_daily_preference(spark):
     kept = {r[0] for r in prefer_daily(raw).select(S.SUFFIX).distinct().collect()}
     assert kept == {"20240308", "20240309", "intraday_20240310"}
     assert prefer_daily(raw).count() == raw.where(~F.col(S.SUFFIX).isin("intraday_20240309", "junk")).count()
+
+
+def test_a_session_that_moves_to_another_day_is_stored_once(spark, scratch):
+    layout = R.Layout(f"{scratch}/tables")
+    late = _day_rows(10, "20240310", client="9.9")
+    first = _first_delivery()[:-2] + late
+    R.build_all(spark, raw_df(spark, first), layout)
+    # The only session of March 10 turns out to have begun on March 9.
+    begun = [dict(late[0], event_timestamp=late[0]["event_timestamp"] - DAY_US, event_date="20240309", _table_suffix="20240309")]
+    R.refresh_incremental(spark, raw_df(spark, first + begun), layout, dt.date(2024, 3, 11))
+    got = T.read_stored(spark, layout.path(T.SESSIONS), S.SESSIONS_MART)
+    assert sorted(r.session_id for r in got.collect()) == sorted([f"{1000 + d}-111.1700000000" for d in range(5, 10)] + ["1010-9.9"])
+    assert got.where("session_id = '1010-9.9'").first().session_date == dt.date(2024, 3, 9)
+    assert T.high_water_mark(spark, layout.path(T.SESSIONS), "session_date") == dt.date(2024, 3, 9)

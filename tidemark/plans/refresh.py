@@ -30,6 +30,7 @@ from tidemark.functions.dates import parse_event_date, refresh_cutoff, shard_dat
 from tidemark.plans import models as M
 from tidemark.sinks import tables as T
 from tidemark.sources.export import rows_of_days, select_shards
+from tidemark.workspace import stored
 
 
 @dataclass(frozen=True)
@@ -94,17 +95,10 @@ def table_cutoffs(spark: SparkSession, layout: Layout, as_of: dt.date,
 
 
 def _write_batch(spark: SparkSession, batch: DataFrame, layout: Layout, table: str, date_col: str,
-                 result: RefreshResult, days: list[dt.date] | None = None) -> None:
-    """Overwrite the batch's days of one table and record them.
-
-    ``days`` are the batch's dates when the caller knows them from the batch's upstream (a
-    partition-column read). Without them the batch is checkpointed first, into the shared
-    checkpoint folder: that is required when it reads the table it is about to overwrite, and
-    it lets the dates be read back without computing the batch twice.
-    """
-    staged = batch if days is not None else batch.checkpoint()
-    T.overwrite_partitions(spark, staged, layout.path(table), date_col)
-    result.rewritten[table] = days if days is not None else _days(staged, date_col)
+                 result: RefreshResult, days: list[dt.date]) -> None:
+    """Overwrite the batch's ``days`` of one table, known from a partition-column read upstream, and record them."""
+    T.overwrite_partitions(spark, batch, layout.path(table), date_col)
+    result.rewritten[table] = days
 
 
 def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_of: dt.date,
@@ -138,8 +132,14 @@ def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_
     _write_batch(spark, M.events_mart(recent_wide, start_date), layout, T.MART, "event_date", result,
                  _days(recent_wide, "event_date"))
 
-    _write_batch(spark, restate_sessions(spark, wide, layout.path(T.SESSIONS), cut[T.SESSIONS]),
-                 layout, T.SESSIONS, "session_date", result)
+    # A session may have moved away from a day, so every stored day from the cutoff on is replaced.
+    sessions_path = layout.path(T.SESSIONS)
+    fresh = restate_sessions(spark, wide, sessions_path, cut[T.SESSIONS]).checkpoint()
+    days = set(_days(fresh, "session_date"))
+    if T.table_exists(spark, sessions_path):
+        days |= set(_days(T.scan_partitions(spark, sessions_path, S.SESSIONS_MART, "session_date", cut[T.SESSIONS]), "session_date"))
+    T.replace_days(spark, fresh, sessions_path, "session_date", sorted(days))
+    result.rewritten[T.SESSIONS] = sorted(days)
     return result
 
 
@@ -175,3 +175,24 @@ def restate_sessions(spark: SparkSession, wide: DataFrame, sessions_path: str,
                 .where(F.col("session_date") < F.lit(cutoff)).select("session_id"))
         fresh = fresh.join(kept, on="session_id", how="left_anti")
     return fresh.select(*S.SESSIONS_MART.names)
+
+
+def restate_touched(spark: SparkSession, wide: DataFrame, sessions_path: str, touched: DataFrame, days: list[dt.date]) -> list[dt.date]:
+    """Compute the sessions named in ``touched`` (session_id) anew and store each once, under its first day.
+
+    ``days`` are all days that hold or held one of their events, so no other partition of the wide or the
+    session table is read. A session without events left loses its row; sessions not named keep theirs.
+    Returns the days whose partitions were rewritten.
+    """
+    touched = touched.where("session_id is not null").distinct()
+    events = wide.where(F.col("event_date").isin(days) if days else F.lit(False)).join(touched, "session_id", "left_semi")
+    fresh = stored(M.sessions_mart(events), "restated-sessions")
+    if not T.table_exists(spark, sessions_path):
+        T.overwrite_partitions(spark, fresh, sessions_path, "session_date")
+        return _days(fresh, "session_date")
+    before = T.read_stored(spark, sessions_path, S.SESSIONS_MART).where(F.col("session_date").isin(days) if days else F.lit(False))
+    moved = sorted(set(_days(fresh, "session_date")) | set(_days(before.join(touched, "session_id", "left_semi"), "session_date")))
+    if moved:
+        others = before.where(F.col("session_date").isin(moved)).join(touched, "session_id", "left_anti")
+        T.replace_days(spark, stored(others.unionByName(fresh), "restated-days"), sessions_path, "session_date", moved)
+    return moved

@@ -8,6 +8,7 @@ day over several tasks instead of sending it whole to one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +107,39 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, date_col
      .partitionBy(date_col).parquet(path))
 
 
+def empty_days(spark: SparkSession, path: str, date_col: str, days: list[dt.date]) -> None:
+    """Take all rows of these days out of a stored table; other days keep their files.
+
+    A dynamic overwrite leaves a day alone that its batch has no rows for. Spark does replace a day
+    that a statement names, with nothing if need be. The statement needs a table name, which lasts
+    only as long as this call.
+    """
+    if not days:
+        return
+    name = f"emptied_{uuid.uuid4().hex[:12]}"
+    columns = [f for f in stored_schema(spark, path).fields if f.name != date_col]
+    nothing = spark.createDataFrame([], StructType(columns))
+    spark.catalog.createTable(name, path=path, source="parquet")
+    try:
+        nothing.createOrReplaceTempView(f"{name}_rows")
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE `{name}` PARTITION (`{date_col}` = DATE'{day.isoformat()}') SELECT * FROM `{name}_rows`")
+    finally:
+        spark.sql(f"DROP TABLE `{name}`")  # the table is external, so its files stay
+        spark.catalog.dropTempView(f"{name}_rows")
+
+
+def replace_days(spark: SparkSession, df: DataFrame, path: str, date_col: str, days: list[dt.date]) -> None:
+    """Let the stored rows of ``days`` be exactly those of ``df``, which may have none for some of them.
+
+    ``df`` must not read the table, since it is computed while the table is written.
+    """
+    overwrite_partitions(spark, df, path, date_col)
+    left = {r[0] for r in spark.read.parquet(path).where(F.col(date_col).isin(days)).select(date_col).distinct().collect()} if days else set()
+    filled = {r[0] for r in df.select(date_col).distinct().collect()} if left else set()
+    empty_days(spark, path, date_col, sorted(left - filled))
+
+
 def high_water_mark(spark: SparkSession, path: str, date_col: str) -> dt.date | None:
     """Newest stored partition date, or None for a missing or empty table.
 
