@@ -20,8 +20,10 @@ from tidemark.plans import audits as A
 from tidemark.plans import models as M
 from tidemark.plans import refresh as R
 from tidemark.plans import reports as RP
+from tidemark.plans import upkeep as U
+from tidemark.plans import visits as V
 from tidemark.quality import checks as Q
-from tidemark.quality.suite import declared_suite, run_checks
+from tidemark.quality.suite import OPTIONAL_COLUMNS, declared_suite, run_checks
 from tidemark.sinks import publish as P
 from tidemark.sinks import tables as T
 from tidemark.sources.export import (
@@ -32,11 +34,12 @@ from tidemark.sources.export import (
     read_table,
     select_shards,
 )
-from tidemark.workspace import run_folder
+from tidemark.workspace import run_folder, stored
 
 AS_OF = dt.date(2024, 3, 30)
 FRESHNESS_AS_OF = dt.datetime(2024, 3, 31, 12, 0, 0)
 SHARD_CUTOFF = dt.date(2024, 3, 28)
+BACKFILL_DAYS = dt.date(2024, 3, 8), dt.date(2024, 3, 12)
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +151,38 @@ def sessions_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return _incremental_table(spark, folder, T.SESSIONS)
 
 
+def backfill_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rows of days that the refresh no longer reads, restated in all tables."""
+    layout, _ = _incremental(spark, folder)
+    result = U.backfill(spark, _both(spark, folder), layout, *BACKFILL_DAYS, M.CUTOVER_DATE)
+    return R.partition_report(spark, layout, result.rewritten)
+
+
+def refresh_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What an incremental refresh left different from a rebuild."""
+    layout, _ = _incremental(spark, folder)
+    rebuilt = R.Layout(run_folder(spark, "rebuilt"))
+    R.build_all(spark, _both(spark, folder), rebuilt, M.CUTOVER_DATE)
+    return U.drift_report(spark, layout, rebuilt)
+
+
+def consent_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients that withdrew their consent, erased from all tables."""
+    layout = R.Layout(run_folder(spark, "consent_erasure"))
+    R.build_all(spark, _raw(spark, folder), layout, M.CUTOVER_DATE)
+    return U.erase_clients(spark, layout, U.clients_without_consent(T.read_stored(spark, layout.path(T.BASE), S.BASE_EVENTS)))
+
+
+def declared_columns_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The session mart of a build with the optional columns; their checks are stored beside the tables."""
+    layout = R.Layout(run_folder(spark, "declared_columns"))
+    R.build_all(spark, conform(read_table(spark, folder, "export_landed")), layout, M.CUTOVER_DATE, read_table(spark, folder, "channel_rules"))
+    tables = {name: spark.read.parquet(layout.path(name)) for name in (T.BASE, T.SESSIONS)}
+    suite = declared_suite({"base": T.BASE, "params": T.PARAMS, "wide": T.WIDE, "mart": T.MART, "sessions": T.SESSIONS})
+    stored(run_checks(spark, tables, [c for c in suite if c.column in OPTIONAL_COLUMNS]), "declared_columns_checks")
+    return tables[T.SESSIONS].select(*S.SESSIONS_MART.names, "sharing_source", "acquisition_channel")
+
+
 def refresh_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     layout = R.Layout(run_folder(spark, "refresh_cutoffs"))
     R.build_all(spark, _raw(spark, folder), layout, M.CUTOVER_DATE)
@@ -183,6 +218,11 @@ def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
                             start_date=M.CUTOVER_DATE)
 
 
+def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    published = publish_layers(spark, folder)
+    return P.data_dictionary(spark, sorted({r.database_name for r in published.collect()}))
+
+
 def publish_light_mode(spark: SparkSession, folder: str) -> DataFrame:
     return P.publish_layers(spark, _raw(spark, folder), run_folder(spark, "publish_light"), env="prod",
                             mode="light", raw_path=f"{folder.rstrip('/')}/export_events.parquet",
@@ -299,6 +339,18 @@ def ecommerce_transactions(spark, folder):
     return RP.ecommerce_transactions(_base(spark, folder))
 
 
+def gap_sessions(spark, folder):
+    return V.gap_sessions(_base(spark, folder))
+
+
+def scroll_depth_by_page(spark, folder):
+    return V.scroll_depth_by_page(M.base_events(prefer_daily(read_table(spark, folder, "export_landed"))))
+
+
+def campaign_revenue_attribution(spark, folder):
+    return V.campaign_revenue_attribution(ecommerce_transactions(spark, folder), _sessions(spark, folder))
+
+
 def search_terms(spark, folder):
     return RP.search_terms(_base(spark, folder))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
-from tidemark.functions.flags import session_key
+from tidemark.functions.flags import is_logged_in, session_key
 from tidemark.functions.keys import (
     EVENT_DATE_SQL_DUCKDB,
     EVENT_KEY_SQL_DUCKDB,
@@ -28,7 +28,8 @@ from tidemark.functions.keys import (
     param_value,
     surrogate_key,
 )
-from tidemark.functions.urls import PAGE_PATH_PATTERN, page_path, query_params, url_fragment, utm_content
+from tidemark.functions.urls import PAGE_PATH_PATTERN, page_path, query_params, sharing_source, url_fragment, utm_content
+from tidemark.operators.channels import label_channels
 from tidemark.operators.pivot import pivot_params, promote_params
 from tidemark.operators.touch import first_last, ordering_key
 
@@ -60,9 +61,13 @@ def base_events_select_sql(relation: str) -> str:
     return f"SELECT\n  {cols}\nFROM {relation}"
 
 
-def base_events(raw: DataFrame) -> DataFrame:
-    """Keyed, typed base events: one row per raw row, repeats kept, shard name dropped."""
-    return raw.selectExpr(*[f"{expr} AS {name}" for name, expr in BASE_PROJECTION])
+def base_events(raw: DataFrame, login_flag: bool = False) -> DataFrame:
+    """Keyed, typed base events: one row per raw row, repeats kept, shard name dropped.
+
+    ``login_flag`` adds is_logged_in, which tells logged-in visitors from all others.
+    """
+    base = raw.selectExpr(*[f"{expr} AS {name}" for name, expr in BASE_PROJECTION])
+    return base.withColumn("is_logged_in", is_logged_in("user_id")) if login_flag else base
 
 
 def _flat_dims() -> list:
@@ -187,6 +192,11 @@ def sessions_mart(wide: DataFrame, null_sessions: str = "drop") -> DataFrame:
     return sessions.unionByName(out.select(*S.SESSIONS_MART.names))
 
 
+def with_session_origin(sessions: DataFrame, channel_rules: DataFrame) -> DataFrame:
+    """Sessions with sharing_source and acquisition_channel as further columns."""
+    return label_channels(sessions.withColumn("sharing_source", sharing_source("landing_page")), channel_rules).drop("rule_id")
+
+
 # --- the wide and mart models written as DuckDB SQL over the raw export, to cross-check them ------
 
 def _bag_min_duckdb(key: str) -> str:

@@ -44,15 +44,20 @@ class Layout:
 
 
 def build_all(spark: SparkSession, raw: DataFrame, layout: Layout,
-              start_date: dt.date | None = None) -> None:
-    """Replace all five tables from the raw export, upstream before downstream."""
-    T.full_refresh(M.base_events(raw), layout.path(T.BASE), "event_date")
+              start_date: dt.date | None = None, channel_rules: DataFrame | None = None) -> None:
+    """Replace all five tables from the raw export, upstream before downstream.
+
+    With ``channel_rules`` the optional columns are stored too: is_logged_in in the base table,
+    sharing_source and acquisition_channel in the session mart.
+    """
+    T.full_refresh(M.base_events(raw, channel_rules is not None), layout.path(T.BASE), "event_date")
     base = T.read_stored(spark, layout.path(T.BASE), S.BASE_EVENTS)
     T.full_refresh(M.event_params(base), layout.path(T.PARAMS), "event_date")
     T.full_refresh(M.events_wide(base), layout.path(T.WIDE), "event_date")
     wide = T.read_stored(spark, layout.path(T.WIDE), S.EVENTS_WIDE)
     T.full_refresh(M.events_mart(wide, start_date), layout.path(T.MART), "event_date")
-    T.full_refresh(M.sessions_mart(wide), layout.path(T.SESSIONS), "session_date")
+    sessions = M.sessions_mart(wide)
+    T.full_refresh(sessions if channel_rules is None else M.with_session_origin(sessions, channel_rules), layout.path(T.SESSIONS), "session_date")
 
 
 def partition_report(spark: SparkSession, layout: Layout,
@@ -103,8 +108,12 @@ def _write_batch(spark: SparkSession, batch: DataFrame, layout: Layout, table: s
 
 def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_of: dt.date,
                         start_date: dt.date | None = None,
-                        lookback_days: int = 2) -> RefreshResult:
-    """Restate recent days of all five tables from the raw export, upstream first."""
+                        lookback_days: int = 2, channel_rules: DataFrame | None = None) -> RefreshResult:
+    """Restate recent days of all five tables from the raw export, upstream first.
+
+    Give ``channel_rules`` for tables that were built with them, and only then: a batch whose columns
+    differ from its table's is refused.
+    """
     result = RefreshResult()
     cut = {name: c for name, (_, c) in table_cutoffs(spark, layout, as_of, lookback_days).items()}
     result.cutoffs = cut
@@ -114,7 +123,7 @@ def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_
     day_rows = rows_of_days(raw, selected_days)
     # Each base row keeps its shard's date text, so one column of the selected shards names the days.
     base_days = _days(day_rows.select(parse_event_date("event_date").alias("d")), "d")
-    _write_batch(spark, M.base_events(day_rows), layout, T.BASE, "event_date", result, base_days)
+    _write_batch(spark, M.base_events(day_rows, channel_rules is not None), layout, T.BASE, "event_date", result, base_days)
 
     # Parameters, wide events and the events mart map each upstream row to rows of its own date,
     # so their days are the upstream's partitions from the cutoff on.
@@ -134,7 +143,8 @@ def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_
 
     # A session may have moved away from a day, so every stored day from the cutoff on is replaced.
     sessions_path = layout.path(T.SESSIONS)
-    fresh = restate_sessions(spark, wide, sessions_path, cut[T.SESSIONS]).checkpoint()
+    fresh = restate_sessions(spark, wide, sessions_path, cut[T.SESSIONS])
+    fresh = (fresh if channel_rules is None else M.with_session_origin(fresh, channel_rules)).checkpoint()
     days = set(_days(fresh, "session_date"))
     if T.table_exists(spark, sessions_path):
         days |= set(_days(T.scan_partitions(spark, sessions_path, S.SESSIONS_MART, "session_date", cut[T.SESSIONS]), "session_date"))

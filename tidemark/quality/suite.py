@@ -17,6 +17,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidemark.quality.checks import ACCEPTED_DEVICE_TYPES, is_boolean_text
 from tidemark.operators.channels import UNMATCHED
 
+# Columns that tables have only if they were built with them.
+OPTIONAL_COLUMNS = ("is_logged_in", "sharing_source", "acquisition_channel")
 CHANNELS = ("direct", "email", "government", "other-referral", "search", "social", UNMATCHED)
 _EVENT_NOT_NULL = ["event_id", "event_date", "event_timestamp", "client_id", "user_id", "event_name", "session_id"]
 

@@ -34,38 +34,73 @@ TABLE_COMMENTS = {
 }
 
 COLUMN_COMMENTS = {
-    "event_id": "Hash key of event time, name, client and parameter bag.",
-    "event_date": "Day of the shard the event was exported into.",
-    "event_timestamp": "Event time.",
-    "event_name": "Name of the event.",
-    "client_id": "Cookie-based client id.",
-    "user_id": "Login id; '0' when logged out.",
-    "param_id": "Hash key of event key and parameter key.",
-    "param_key": "Parameter key.",
-    "param_value": "First non-NULL value slot as text.",
-    "session_id": "Session parameter and client id joined by '-'.",
-    "session_date": "Date of the session's first event.",
-    "session_initiated": "Time of the session's first event.",
-    "landing_page": "Page URL of the session's first event.",
-    "exit_page": "Page URL of the session's last event.",
-    "page_path": "Path part of the page URL.",
-    "query_params": "Query part of the page URL.",
-    "fragment": "Fragment part of the page URL.",
-    "traffic_source": "Traffic source of the first touch.",
-    "traffic_medium": "Traffic medium of the first touch.",
-    "traffic_campaign": "Campaign of the first touch.",
-    "traffic_referrer": "utm_content of the page URL.",
-    "device_type": "Device category.",
+    "event_id": "Hash of event time, name, client and parameters; the same exported event always gets the same one.",
+    "event_date": "Day of the shard that delivered the event, in the property's time zone.",
+    "event_timestamp": "When the event happened (UTC).",
+    "event_name": "What happened, such as page_view, scroll or purchase.",
+    "event_params": "All parameters sent with the event, each with its value in one of four typed slots.",
+    "event_previous_timestamp": "When the client sent its event before this one, in microseconds since 1970 (UTC).",
+    "event_value_in_usd": "Money value of the event, converted to US dollars.",
+    "event_bundle_sequence_id": "Number of the upload in which the client sent this event with others.",
+    "event_server_timestamp_offset": "Microseconds between collection on the device and upload.",
+    "client_id": "Browser or device of the visitor, by cookie; missing if consent was denied.",
+    "user_id": "Login of the visitor; '0' when logged out, missing when never set.",
+    "is_logged_in": "Whether the visitor was logged in at the time of the event.",
+    "privacy_info": "What the visitor consented to: storage for analytics and for advertising.",
+    "user_properties": "Traits set for the visitor, such as the customer tier, in the form of parameters.",
+    "user_first_touch_timestamp": "When the client first came to the site, in microseconds since 1970 (UTC).",
+    "user_ltv": "Revenue from the visitor so far, with its currency.",
+    "device": "Device category, operating system and browser.",
+    "geo": "Where the visitor was, from continent down to city, derived from the network address.",
+    "app_info": "Identifier and version of the app; missing for web events.",
+    "stream_id": "Data stream of the property that received the event.",
+    "platform": "Kind of data stream, WEB for a site.",
+    "event_dimensions": "Host name of the page that sent the event.",
+    "ecommerce": "Transaction and revenue of a purchase or basket event.",
+    "items": "Products that the event is about, with their quantities.",
+    "continent": "Continent from which the visitor came.",
+    "country": "Country from which the visitor came.",
+    "device_type": "Device category: desktop, mobile or tablet, rarely another.",
+    "browser": "Web browser that the visitor used.",
+    "operating_system": "Operating system of the visitor's device.",
+    "traffic_source": "Site or advertiser that first brought the client.",
+    "traffic_medium": "Kind of link that first brought the client, such as organic, cpc or email.",
+    "traffic_campaign": "Campaign that first brought the client.",
+    "traffic_referrer": "Advertisement or link that led to the page, from utm_content in its URL.",
+    "param_id": "Hash of the event's key and the parameter's name.",
+    "param_key": "Name of the parameter; missing for an event without parameters.",
+    "param_value": "Value of the parameter as text, whichever typed slot held it.",
+    "session_id": "Visit to which the event belongs: session parameter and client, joined by '-'.",
+    "session_date": "Day of the visit's first event, under which the visit is stored.",
+    "session_initiated": "When the visit's first event happened (UTC).",
+    "landing_page": "URL of the page on which the visit began.",
+    "exit_page": "URL of the page on which the visit ended.",
+    "sharing_source": "Network through which the landing page was shared, from share in its URL.",
+    "acquisition_channel": "Channel that the first matching rule gives the visit's traffic.",
+    "page_location": "Full URL of the page on which the event happened.",
+    "page_referrer": "URL of the page from which the visitor came.",
+    "page_path": "Part of the page's URL after the host and before the query.",
+    "query_params": "Part of the page's URL between '?' and '#'.",
+    "fragment": "Part of the page's URL after '#'.",
+    "link_click_target": "URL to which a clicked link leads.",
 }
+# Where a column holds something else than its namesakes in the other tables.
+_OWN_COMMENTS = {
+    (T.BASE, "traffic_source"): "Source, medium and campaign that first brought the client.",
+    (T.SESSIONS, "traffic_referrer"): "Advertisement or link that led to the landing page, from utm_content in its URL.",
+}
+
+
+def column_comment(table: str, column: str) -> str:
+    return _OWN_COMMENTS.get((table, column), COLUMN_COMMENTS[column])
 
 
 def database_name(layer: str, env: str = "dev") -> str:
     return f"dbt_{layer}" if env == "prod" else f"dbt_{layer}_{env}"
 
 
-def _documented(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).alias(c, metadata={"comment": COLUMN_COMMENTS[c]}) if c in COLUMN_COMMENTS
-                       else F.col(c) for c in df.columns])
+def _documented(df: DataFrame, table: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(c, metadata={"comment": column_comment(table, c)}) for c in df.columns])
 
 
 def _quoted(text: str) -> str:
@@ -77,7 +112,7 @@ def _ensure_db(spark: SparkSession, db: str, root: str) -> None:
 
 
 def _store(spark: SparkSession, df: DataFrame, db: str, name: str, date_col: str, root: str) -> None:
-    (T._balanced(_documented(df), date_col).write.mode("overwrite").partitionBy(date_col)
+    (T._balanced(_documented(df, name), date_col).write.mode("overwrite").partitionBy(date_col)
      .option("path", f"{root}/{db}.db/{name}").format("parquet").saveAsTable(f"`{db}`.`{name}`"))
     spark.sql(f"COMMENT ON TABLE `{db}`.`{name}` IS {_quoted(TABLE_COMMENTS[name])}")
 
@@ -108,8 +143,7 @@ def publish_layers(spark: SparkSession, raw: DataFrame, root: str, env: str = "d
         if raw_path is None:
             raise ValueError("light mode needs the raw export's location")
         view_sql = M.base_events_select_sql(f"parquet.`{raw_path}`")
-        columns = ", ".join(f"`{c}` COMMENT {_quoted(COLUMN_COMMENTS[c])}" if c in COLUMN_COMMENTS else f"`{c}`"
-                            for c, _ in M.BASE_PROJECTION)
+        columns = ", ".join(f"`{c}` COMMENT {_quoted(column_comment(T.BASE, c))}" for c, _ in M.BASE_PROJECTION)
         spark.sql(f"CREATE OR REPLACE VIEW `{dbs['base']}`.`{T.BASE}` ({columns}) "
                   f"COMMENT {_quoted(TABLE_COMMENTS[T.BASE])} AS {view_sql}")
         base = spark.table(f"`{dbs['base']}`.`{T.BASE}`")
@@ -136,3 +170,15 @@ def catalog_objects(spark: SparkSession, databases: list[str]) -> DataFrame:
                 part = parts[0] if parts else None
             rows.append((db, t.name, kind, part))
     return spark.createDataFrame(rows, CATALOG_SCHEMA)
+
+
+def data_dictionary(spark: SparkSession, databases: list[str]) -> DataFrame:
+    """Every column of the tables in ``databases`` with its type and the descriptions stored in the catalog."""
+    rows = []
+    for db in databases:
+        for t in spark.catalog.listTables(db):
+            if not t.isTemporary:
+                rows += [(db, t.name, f.name, f.dataType.simpleString(), t.description, f.metadata.get("comment"))
+                         for f in spark.table(f"`{db}`.`{t.name}`").schema.fields]
+    return spark.createDataFrame(rows, "database_name string, object_name string, column_name string, data_type string, "
+                                       "object_description string, column_description string")

@@ -107,6 +107,13 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, date_col
      .partitionBy(date_col).parquet(path))
 
 
+def _files(spark: SparkSession, path: str, date_col: str, day: dt.date) -> set[str]:
+    """Names of the stored files of one day."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{date_col}={day.isoformat()}/*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return {f.getPath().getName() for f in found or []}
+
+
 def empty_days(spark: SparkSession, path: str, date_col: str, days: list[dt.date]) -> None:
     """Take all rows of these days out of a stored table; other days keep their files.
 
@@ -132,12 +139,12 @@ def empty_days(spark: SparkSession, path: str, date_col: str, days: list[dt.date
 def replace_days(spark: SparkSession, df: DataFrame, path: str, date_col: str, days: list[dt.date]) -> None:
     """Let the stored rows of ``days`` be exactly those of ``df``, which may have none for some of them.
 
-    ``df`` must not read the table, since it is computed while the table is written.
+    ``df`` must not read the table, since it is computed while the table is written. A day whose files are
+    still those from before has no rows in ``df``.
     """
+    before = {day: _files(spark, path, date_col, day) for day in days}
     overwrite_partitions(spark, df, path, date_col)
-    left = {r[0] for r in spark.read.parquet(path).where(F.col(date_col).isin(days)).select(date_col).distinct().collect()} if days else set()
-    filled = {r[0] for r in df.select(date_col).distinct().collect()} if left else set()
-    empty_days(spark, path, date_col, sorted(left - filled))
+    empty_days(spark, path, date_col, [day for day, files in before.items() if files & _files(spark, path, date_col, day)])
 
 
 def high_water_mark(spark: SparkSession, path: str, date_col: str) -> dt.date | None:
