@@ -10,8 +10,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -44,10 +46,12 @@ def find_secrets(text: str, encoder: tiktoken.Encoding, chars_per_token: float)
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    covered = [(start, end) for start, _, end in found]
+    found.sort()
+    starts, reach = [start for start, *_ in found], list(accumulate((end for *_, end in found), max))
     for m in _LONG.finditer(text):
         run = m.group()
-        if (not _KNOWN.fullmatch(run) and not any(start < m.end() and m.start() < end for start, end in covered)
+        before = bisect_left(starts, m.end())  # spans that begin before the run ends, of which one may reach into it
+        if (not _KNOWN.fullmatch(run) and not (before and reach[before - 1] > m.start())
                 and len(run) < chars_per_token * len(encoder.encode_ordinary(run))):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
