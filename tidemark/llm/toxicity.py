@@ -186,13 +186,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns, in one pass.
 
-    Rows are judged by their texts, one by one, so null and repeated doc_ids make no difference.
+    Rows are judged by their texts, one by one, so null and repeated doc_ids make no difference. Only the
+    texts go to Python and only the verdicts come back.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def clean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         probability = model.value.scorer() if model.value else lambda text: 0.0
-        for batch in batches:
-            yield batch.filter(pa.array([probability(text.as_py() or "") < threshold for text in batch.column("text")], pa.bool_()))
+        for batch in texts:
+            yield pa.array([probability(text.as_py() or "") < threshold for text in batch], pa.bool_())
+            pa.default_memory_pool().release_unused()  # the worker outlives the stage
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(clean("text"))
