@@ -36,6 +36,14 @@ def _space(name: str, *shape: int, dtype=np.float32) -> np.ndarray:
     return _room[name][:size].reshape(shape)
 
 
+def _product(rows: np.ndarray, weights: np.ndarray, name: str) -> np.ndarray:
+    """Matrix product in pieces too small for the library to start threads, which would mostly wait for each other."""
+    out, whole = _space(name, len(rows), weights.shape[1]), len(rows) // 128 * 128
+    np.matmul(rows[:whole].reshape(-1, 128, rows.shape[1]), weights, out=out[:whole].reshape(-1, 128, weights.shape[1]))
+    np.matmul(rows[whole:], weights, out=out[whole:])
+    return out
+
+
 def _powers(exponents: np.ndarray, name: str) -> np.ndarray:
     """Powers of two, linear between whole exponents: the exponent's bits read as a floating-point number."""
     np.clip(exponents, -100, 100, out=exponents)
@@ -125,7 +133,7 @@ class AttentionModel:
         for band, (start, end) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
             if start < end:
                 rows = order[start:end]
-                scores = np.matmul(hidden[rows], self.places[band], out=_space("places", len(rows), BAND))
+                scores = _product(hidden[rows], self.places[band], "places")
                 scores += self.place_bias[band]
                 yield band, rows, _powers(scores, "place")
 
@@ -136,7 +144,7 @@ class AttentionModel:
             hidden = self._hidden(self._rows(read[i:i + _BATCH]))[0]
             target = wanted[i:i + _BATCH].ravel()
             symbols = np.clip(target, 0, self.symbols - 1)
-            scores = np.matmul(hidden, self.bands, out=_space("bands", len(hidden), len(self.places)))
+            scores = _product(hidden, self.bands, "bands")
             scores += self.band_bias
             band = _powers(scores, "band")
             chance = band[np.arange(len(band)), symbols // BAND] / band.sum(1)
