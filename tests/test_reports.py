@@ -149,3 +149,21 @@ def test_stitched_sessions_share_a_person_across_clients(spark):
     got = {r.session_id: (r.person_id, r.person_clients)
            for r in RP.stitched_sessions(M.sessions_mart(M.events_wide(base)), base).collect()}
     assert got == {"1-1.1": ("1.1", 2), "2-2.2": ("1.1", 2), "3-2.2": ("1.1", 2), "4-3.3": ("3.3", 1)}
+
+
+def test_approximate_clients_per_page_and_day(spark, data_dir):
+    from tidemark.plans import jobs as J
+
+    folder = f"{data_dir}/sf0.001"
+    views = J.events_mart_build(spark, folder).where("event_name = 'page_view'").select("page_path", "event_id", "client_id").collect()
+    pages = {r.page_path: (r.views, r.clients) for r in J.approx_page_clients(spark, folder).collect()}
+    assert set(pages) == {v.page_path for v in views}
+    for path, (n, clients) in pages.items():
+        assert n == len({v.event_id for v in views if v.page_path == path})
+        exact = len({v.client_id for v in views if v.page_path == path} - {None})
+        assert abs(clients - exact) <= 0.05 * exact
+    days = J.approx_daily_clients(spark, folder).collect()
+    base = J.base_events_build(spark, folder).select("event_date", "client_id").collect()
+    for r in days:
+        exact = len({b.client_id for b in base if b.event_date == r.event_date} - {None})
+        assert r.events == sum(b.event_date == r.event_date for b in base) and abs(r.clients - exact) <= 0.05 * exact

@@ -41,7 +41,13 @@ def event_key_collisions(raw: DataFrame) -> DataFrame:
 
 
 def intraday_daily_reconciliation(raw: DataFrame) -> DataFrame:
-    keyed = raw.select(shard_date(S.SUFFIX).alias("shard_date"), event_key().alias("event_id"),
+    """Events of the days that have both kinds of shards, by the kinds that hold them.
+
+    Shard names alone tell these days, at most one row each, so only their events are keyed and counted.
+    """
+    kinds = raw.groupBy(shard_date(S.SUFFIX).alias("_both")).agg(F.bool_or(is_daily()).alias("d"), F.bool_or(is_intraday()).alias("i"))
+    both = F.broadcast(kinds.where("d and i and _both is not null").select("_both"))
+    keyed = raw.join(both, shard_date(S.SUFFIX) == F.col("_both"), "left_semi").select(shard_date(S.SUFFIX).alias("shard_date"), event_key().alias("event_id"),
                        is_daily().alias("_d"), is_intraday().alias("_i"))
     per_event = keyed.groupBy("shard_date", "event_id").agg(
         F.max(F.col("_d").cast("int")).alias("d"), F.max(F.col("_i").cast("int")).alias("i"))

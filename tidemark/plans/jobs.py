@@ -385,8 +385,7 @@ def exit_page_report(spark, folder):
 
 def first_touch_revenue(spark, folder):
     base = _base(spark, folder)
-    wide = M.events_wide(base)
-    return RP.first_touch_revenue(M.sessions_mart(wide), wide, base)
+    return RP.first_touch_revenue(M.sessions_mart(M.events_wide(base)), base)
 
 
 def session_duration_stats(spark, folder):
@@ -405,8 +404,7 @@ def session_engagement_by_channel(spark, folder):
 
 def revenue_by_channel(spark, folder):
     base = _base(spark, folder)
-    wide = M.events_wide(base)
-    return RP.revenue_by_channel(base, wide, M.sessions_mart(wide), read_table(spark, folder, "channel_rules"))
+    return RP.revenue_by_channel(base, M.sessions_mart(M.events_wide(base)), read_table(spark, folder, "channel_rules"))
 
 
 def stitched_sessions(spark, folder):

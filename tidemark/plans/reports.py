@@ -131,15 +131,20 @@ def ecommerce_daily_revenue(base: DataFrame) -> DataFrame:
 NO_SESSION = "(no session)"
 
 
-def revenue_by_channel(base: DataFrame, wide: DataFrame, sessions: DataFrame, rules: DataFrame) -> DataFrame:
+def _purchase_sessions(base: DataFrame) -> DataFrame:
+    """The session of every purchase event that has one, read from the event's own parameters."""
+    buys = base.where((F.col("event_name") == "purchase") & F.col("ecommerce.transaction_id").isNotNull())
+    session = session_key(bag_lookup("event_params", "ga_session_id"))
+    return buys.select("event_id", session.alias("session_id")).where("session_id is not null").distinct()
+
+
+def revenue_by_channel(base: DataFrame, sessions: DataFrame, rules: DataFrame) -> DataFrame:
     """Per export day of the first send and acquisition channel: transactions and USD revenue.
 
-    A transaction belongs to the session of its first send (the smallest session key among that
-    event's wide rows) and takes that session's channel; one whose first send has no session is
-    reported under ``(no session)``. Every join is on a unique key of one side.
+    A transaction belongs to the session of its first send and takes that session's channel; one whose
+    first send has no session is reported under ``(no session)``. Every join is on a unique key of one side.
     """
-    event_session = (wide.where(F.col("session_id").isNotNull()).groupBy("event_id")
-                     .agg(F.min("session_id").alias("session_id")))
+    event_session = _purchase_sessions(base)
     channels = label_channels(sessions, rules).select("session_id", "acquisition_channel")
     placed = (_first_sends(base).join(event_session, on="event_id", how="left")
               .join(channels, on="session_id", how="left")
@@ -148,14 +153,13 @@ def revenue_by_channel(base: DataFrame, wide: DataFrame, sessions: DataFrame, ru
         F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("usd"), F.lit(0.0)).alias("revenue_usd"))
 
 
-def first_touch_revenue(sessions: DataFrame, wide: DataFrame, base: DataFrame) -> DataFrame:
+def first_touch_revenue(sessions: DataFrame, base: DataFrame) -> DataFrame:
     """Sessions, purchasing sessions and revenue per first-touch source, medium and campaign.
 
     A transaction belongs to the session of its first purchase event and counts once.
     """
     tx = ecommerce_transactions(base)
-    event_session = (wide.where(F.col("session_id").isNotNull()).groupBy("event_id")
-                     .agg(F.min("session_id").alias("session_id")))
+    event_session = _purchase_sessions(base)
     owned = (tx.join(event_session, tx["first_event_id"] == event_session["event_id"])
              .groupBy("session_id").agg(F.sum("revenue").alias("_revenue"), F.lit(1).alias("_tx")))
     keys = ["traffic_source", "traffic_medium", "traffic_campaign"]
@@ -374,8 +378,9 @@ def approx_daily_clients(base: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_page_clients(mart: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return mart.where(F.col("event_name") == "page_view").groupBy("page_path").agg(
-        F.count_distinct("event_id").alias("views"),
+    views = mart.where(F.col("event_name") == "page_view").select("page_path", "event_id", "client_id").distinct()
+    return views.groupBy("page_path").agg(
+        F.count("event_id").alias("views"),
         F.approx_count_distinct("client_id", rsd).cast("double").alias("clients"))
 
 
