@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from export_rows import DAY_US, MAR10_LOCAL_US, p, raw_df, row
 from tidemark import schema as S
 from tidemark.functions.dates import refresh_cutoff
+from tidemark.plans import models as M
 from tidemark.plans import refresh as R
 from tidemark.sinks import tables as T
 from tidemark.sources.export import prefer_daily, select_shards
@@ -109,3 +110,57 @@ def test_a_session_that_moves_to_another_day_is_stored_once(spark, scratch):
     assert sorted(r.session_id for r in got.collect()) == sorted([f"{1000 + d}-111.1700000000" for d in range(5, 10)] + ["1010-9.9"])
     assert got.where("session_id = '1010-9.9'").first().session_date == dt.date(2024, 3, 9)
     assert T.high_water_mark(spark, layout.path(T.SESSIONS), "session_date") == dt.date(2024, 3, 9)
+
+
+def _titled(rows):
+    return [dict(r, event_params=[*r["event_params"], p("page_title", s=f"t{k % 2}"), p("Page_Title", s="other"), p("depth", i=k)])
+            for k, r in enumerate(rows)]
+
+
+def test_new_parameters_become_columns_of_the_whole_history(spark, scratch):
+    raw, layout, as_of = raw_df(spark, _titled(_first_delivery())), R.Layout(f"{scratch}/tables"), dt.date(2024, 3, 10)
+    R.build_all(spark, raw, layout)
+    before = {t: T.read_stored(spark, layout.path(t), T.TABLES[t][0]).collect() for t in (T.WIDE, T.MART)}
+    with pytest.raises(T.SchemaMismatch):
+        R.refresh_incremental(spark, raw, layout, as_of, custom_params=["page_title", "depth"])
+    for table, rows in before.items():
+        assert sorted(T.read_stored(spark, layout.path(table), T.TABLES[table][0]).collect()) == sorted(rows)
+        assert "page_title" not in spark.read.parquet(layout.path(table)).columns
+
+    assert R.refresh_or_rebuild(spark, raw, layout, as_of, custom_params=["page_title", "depth"]) is None
+    want = sorted((f"/d{r['event_params'][1]['value']['string_value'].rsplit('/d')[-1]}", f"t{k % 2}", str(k))
+                  for k, r in enumerate(_titled(_first_delivery())))
+    mart = lambda: sorted(tuple(r) for r in spark.read.parquet(layout.path(T.MART)).select("page_path", "page_title", "depth").collect())
+    assert mart() == want
+    assert R.refresh_or_rebuild(spark, raw, layout, as_of, custom_params=["depth", "page_title"]) is not None
+    assert mart() == want
+
+
+def test_parameters_cannot_take_the_name_of_a_column(spark):
+    for names in (["Country"], ["page_path"], ["x", "X"]):
+        with pytest.raises(ValueError, match="cannot be added"):
+            M.custom_columns(names)
+
+
+def test_a_later_run_catches_up_tables_that_a_broken_run_left(spark, scratch):
+    layout, day = R.Layout(f"{scratch}/tables"), lambda d: dt.date(2024, 3, d)
+    R.build_all(spark, raw_df(spark, _first_delivery()), layout)
+    runs = [(day(10), None)]
+    for run, tables in ((11, (T.BASE, T.PARAMS)), (14, T.TABLES)):
+        rows = _second_delivery() + (_day_rows(13, "20240313") if run == 14 else [])
+        runs.append((day(run), R.refresh_incremental(spark, raw_df(spark, rows), layout, day(run), tables=tables)))
+        if run == 11:
+            assert T.high_water_mark(spark, layout.path(T.WIDE), "event_date") == day(10)
+    wrote = {(r.table_name, r.partition_date.day): (r.row_count, r.last_run.day) for r in R.last_writers(spark, layout, runs).collect()}
+    assert {d: wrote[T.BASE, d][1] for d in (5, 8, 9, 10, 11, 13)} == {5: 10, 8: 10, 9: 11, 10: 14, 11: 14, 13: 14}
+    assert {d: wrote[T.WIDE, d][1] for d in (5, 9, 10, 11, 13)} == {5: 10, 9: 10, 10: 14, 11: 14, 13: 14}
+    assert wrote[T.SESSIONS, 13] == (1, 14) and len(wrote) == 5 * 8
+
+
+def test_archived_events_end_where_the_mart_begins(spark):
+    mart = M.events_mart(M.events_wide(M.base_events(raw_df(spark, _first_delivery()))))
+    archive = spark.createDataFrame([("a1", dt.date(2024, 3, 7), None), ("a2", dt.date(2024, 3, 8), "x"), ("a1", dt.date(2024, 3, 7), None)],
+                                    "event_id string, event_date date, event_name string")
+    got = M.events_with_archive(mart, archive, dt.date(2024, 3, 8))
+    assert got.columns == mart.columns
+    assert sorted((r.event_date.day, r.event_id == "a1") for r in got.collect()) == [(7, True)] * 2 + [(8, False)] * 2 + [(9, False)] * 2 + [(10, False)] * 2

@@ -11,6 +11,7 @@ import pytest
 from tidemark.plans import audits as A
 from tidemark.plans import jobs as J
 from tidemark.plans import models as M
+from tidemark.plans import people as PE
 from tidemark.plans import reports as RP
 from tidemark.quality import checks as Q
 
@@ -56,6 +57,8 @@ CASES = {
     "param_key_catalog": (J.param_key_catalog, A.PARAM_KEY_CATALOG_SQL),
     "check_unique": (J.check_unique, Q.BASE_KEY_REPEATS_SQL),
     "check_array_not_empty": (J.check_array_not_empty, Q.EMPTY_PARAM_BAGS_SQL),
+    "rolling_active_clients": (J.rolling_active_clients, PE.ROLLING_ACTIVE_CLIENTS_SQL),
+    "users_mart_build": (J.users_mart_build, PE.USERS_MART_SQL),
 }
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tidemark import schema as S
 from tidemark.plans import audits as A
 from tidemark.plans import models as M
+from tidemark.plans import people as PE
 from tidemark.plans import refresh as R
 from tidemark.plans import reports as RP
 from tidemark.plans import upkeep as U
@@ -40,6 +41,8 @@ AS_OF = dt.date(2024, 3, 30)
 FRESHNESS_AS_OF = dt.datetime(2024, 3, 31, 12, 0, 0)
 SHARD_CUTOFF = dt.date(2024, 3, 28)
 BACKFILL_DAYS = dt.date(2024, 3, 8), dt.date(2024, 3, 12)
+# Parameters of the web store that its analysts want as columns.
+CUSTOM_PARAMS = ("page_title", "search_term", "engagement_time_msec")
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,6 +186,33 @@ def declared_columns_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return tables[T.SESSIONS].select(*S.SESSIONS_MART.names, "sharing_source", "acquisition_channel")
 
 
+def custom_params_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """The events mart after parameters of one's own became columns, for its whole history."""
+    layout = R.Layout(run_folder(spark, "custom_params"))
+    raw = _raw(spark, folder)
+    R.build_all(spark, raw, layout, M.CUTOVER_DATE)
+    for _ in ("rebuilds, as the columns changed", "refreshes recent days"):
+        R.refresh_or_rebuild(spark, raw, layout, AS_OF, M.CUTOVER_DATE, CUSTOM_PARAMS)
+    return spark.read.parquet(layout.path(T.MART)).select(*S.EVENTS_MART.names, *M.custom_columns(CUSTOM_PARAMS))
+
+
+def scheduled_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily refreshes at 06:00 UTC, one of them broken off and one missed, and the run that last wrote each day."""
+    layout = R.Layout(run_folder(spark, "scheduled_refresh"))
+    landed = read_table(spark, folder, "export_landed")
+
+    def seen(day: dt.date) -> DataFrame:
+        return conform(prefer_daily(landed.where(F.col("landed_at") < F.expr(f"timestamp'{day.isoformat()} 06:00:00 UTC'"))))
+
+    first = dt.date(2024, 3, 18)
+    R.build_all(spark, seen(first), layout, M.CUTOVER_DATE)
+    runs = [(first, None)]
+    for day, tables in ((19, T.TABLES), (20, (T.BASE, T.PARAMS)), (22, T.TABLES)):
+        run = dt.date(2024, 3, day)
+        runs.append((run, R.refresh_incremental(spark, seen(run), layout, run, M.CUTOVER_DATE, tables=tables)))
+    return R.last_writers(spark, layout, runs)
+
+
 def refresh_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     layout = R.Layout(run_folder(spark, "refresh_cutoffs"))
     R.build_all(spark, _raw(spark, folder), layout, M.CUTOVER_DATE)
@@ -351,6 +381,19 @@ def campaign_revenue_attribution(spark, folder):
     return V.campaign_revenue_attribution(ecommerce_transactions(spark, folder), _sessions(spark, folder))
 
 
+def rolling_active_clients(spark, folder):
+    return PE.rolling_active_clients(_base(spark, folder))
+
+
+def person_daily_activity(spark, folder):
+    return PE.person_daily_activity(_base(spark, folder))
+
+
+def users_mart_build(spark, folder):
+    """The user mart, published in an environment of its own."""
+    return P.publish_users(spark, PE.users_mart(_base(spark, folder)), run_folder(spark, "users_mart"), env="users")
+
+
 def search_terms(spark, folder):
     return RP.search_terms(_base(spark, folder))
 

@@ -14,7 +14,7 @@ Each model is a pure ``DataFrame -> DataFrame`` function; reading and storing ar
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,26 +99,41 @@ def event_params(base: DataFrame) -> DataFrame:
     )
 
 
-def _finish_wide(grouped: DataFrame) -> DataFrame:
+def custom_columns(names: Sequence[str]) -> list[str]:
+    """Names of parameters that become columns of the wide table and the events mart, quoted.
+
+    Names that differ only in case, or that such a table has already, cannot be columns.
+    """
+    taken = {c.lower() for c in S.EVENTS_WIDE.names + S.EVENTS_MART.names + list(WIDE_KEYS.values())}
+    for name in names:
+        if name.lower() in taken:
+            raise ValueError(f"parameter {name!r} cannot be added: there is a column of that name")
+        taken.add(name.lower())
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
+def _finish_wide(grouped: DataFrame, custom: Sequence[str] = ()) -> DataFrame:
     return grouped.select(
         *_EVENT_COLS,
         "continent", "country", "device_type", "browser", "operating_system",
         "page_location", "page_referrer",
         session_key("session_param").alias("session_id"),
         "link_click_target", "traffic_source", "traffic_medium", "traffic_campaign",
-        utm_content("page_location").alias("traffic_referrer"),
+        utm_content("page_location").alias("traffic_referrer"), *custom,
     )
 
 
-def events_wide(base: DataFrame, keys: Mapping[str, str] = WIDE_KEYS) -> DataFrame:
+def events_wide(base: DataFrame, keys: Mapping[str, str] = WIDE_KEYS, custom_params: Sequence[str] = ()) -> DataFrame:
     """Wide events straight from base rows, without unnesting.
 
     Each row's chosen keys are read from its bag, then rows equal in the 14 identifying columns
     collapse with the smallest value per key. This equals pivoting the parameter table.
+    ``custom_params`` names further parameters, each of which becomes a column of its own name.
     """
-    rows = promote_params(base.select(*_EVENT_COLS, *_flat_dims(), "event_params"), keys)
-    grouped = rows.groupBy(*S.WIDE_GROUP).agg(*[F.min(c).alias(c) for c in keys.values()])
-    return _finish_wide(grouped)
+    custom = custom_columns(custom_params)
+    rows = promote_params(base.select(*_EVENT_COLS, *_flat_dims(), "event_params"), {**keys, **{p: p for p in custom_params}})
+    smallest = [F.min(c).alias(c) for c in keys.values()] + [F.min(c).alias(p) for c, p in zip(custom, custom_params)]
+    return _finish_wide(rows.groupBy(*S.WIDE_GROUP).agg(*smallest), custom)
 
 
 def events_wide_from_params(params: DataFrame, keys: Mapping[str, str] = WIDE_KEYS) -> DataFrame:
@@ -126,18 +141,31 @@ def events_wide_from_params(params: DataFrame, keys: Mapping[str, str] = WIDE_KE
     return _finish_wide(pivot_params(params, S.WIDE_GROUP, keys))
 
 
-def events_mart(wide: DataFrame, start_date: dt.date | None = None) -> DataFrame:
-    """Wide events from ``start_date`` on, with the page URL split into path, query, fragment."""
+def events_mart(wide: DataFrame, start_date: dt.date | None = None, custom_params: Sequence[str] = ()) -> DataFrame:
+    """Wide events from ``start_date`` on, with the page URL split into path, query, fragment.
+
+    ``custom_params`` are those that the wide events were built with.
+    """
     src = wide if start_date is None else wide.where(F.col("event_date") >= F.lit(start_date))
     return src.select(
         "event_id", "event_date", "event_timestamp", "client_id", "session_id", "user_id", "event_name",
         page_path("page_location").alias("page_path"),
         query_params("page_location").alias("query_params"),
         url_fragment("page_location").alias("fragment"),
-        "link_click_target",
+        "link_click_target", *custom_columns(custom_params),
     )
 
 
+def events_with_archive(mart: DataFrame, archive: DataFrame, start_date: dt.date) -> DataFrame:
+    """Events mart from ``start_date`` on, and archived events of the days before it.
+
+    Archived events may lack columns of the mart, which are then NULL. Every day comes from one side only.
+    """
+    older = archive.where(F.col("event_date") < F.lit(start_date))
+    newer = mart.where(F.col("event_date") >= F.lit(start_date))
+    return newer.unionByName(older.select(*[c for c in mart.columns if c in archive.columns]), allowMissingColumns=True)
+
+
 # Session order: time, key, then every other wide column ascending with NULLs last.
 _WIDE_REST = [c for c in S.EVENTS_WIDE.names if c not in ("event_timestamp", "event_id")]
 _FIRST = {

@@ -20,10 +20,12 @@ present in a batch are replaced.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark import schema as S
 from tidemark.functions.dates import parse_event_date, refresh_cutoff, shard_date
@@ -43,19 +45,25 @@ class Layout:
         return f"{self.root.rstrip('/')}/{table}"
 
 
+def _wide_schema(custom_params: Sequence[str]) -> StructType:
+    return StructType(S.EVENTS_WIDE.fields + [StructField(p, StringType()) for p in custom_params])
+
+
 def build_all(spark: SparkSession, raw: DataFrame, layout: Layout,
-              start_date: dt.date | None = None, channel_rules: DataFrame | None = None) -> None:
+              start_date: dt.date | None = None, channel_rules: DataFrame | None = None,
+              custom_params: Sequence[str] = ()) -> None:
     """Replace all five tables from the raw export, upstream before downstream.
 
     With ``channel_rules`` the optional columns are stored too: is_logged_in in the base table,
-    sharing_source and acquisition_channel in the session mart.
+    sharing_source and acquisition_channel in the session mart. ``custom_params`` become columns of the
+    wide table and the events mart.
     """
     T.full_refresh(M.base_events(raw, channel_rules is not None), layout.path(T.BASE), "event_date")
     base = T.read_stored(spark, layout.path(T.BASE), S.BASE_EVENTS)
     T.full_refresh(M.event_params(base), layout.path(T.PARAMS), "event_date")
-    T.full_refresh(M.events_wide(base), layout.path(T.WIDE), "event_date")
-    wide = T.read_stored(spark, layout.path(T.WIDE), S.EVENTS_WIDE)
-    T.full_refresh(M.events_mart(wide, start_date), layout.path(T.MART), "event_date")
+    T.full_refresh(M.events_wide(base, custom_params=custom_params), layout.path(T.WIDE), "event_date")
+    wide = spark.read.schema(_wide_schema(custom_params)).parquet(layout.path(T.WIDE))
+    T.full_refresh(M.events_mart(wide, start_date, custom_params), layout.path(T.MART), "event_date")
     sessions = M.sessions_mart(wide)
     T.full_refresh(sessions if channel_rules is None else M.with_session_origin(sessions, channel_rules), layout.path(T.SESSIONS), "session_date")
 
@@ -108,51 +116,85 @@ def _write_batch(spark: SparkSession, batch: DataFrame, layout: Layout, table: s
 
 def refresh_incremental(spark: SparkSession, raw: DataFrame, layout: Layout, as_of: dt.date,
                         start_date: dt.date | None = None,
-                        lookback_days: int = 2, channel_rules: DataFrame | None = None) -> RefreshResult:
+                        lookback_days: int = 2, channel_rules: DataFrame | None = None,
+                        custom_params: Sequence[str] = (), tables: Collection[str] = tuple(T.TABLES)) -> RefreshResult:
     """Restate recent days of all five tables from the raw export, upstream first.
 
-    Give ``channel_rules`` for tables that were built with them, and only then: a batch whose columns
-    differ from its table's is refused.
+    Give ``channel_rules`` and ``custom_params`` for tables that were built with them, and only then: a
+    batch whose columns differ from its table's is refused, and the tables after it stay as they are.
+    ``tables`` leaves out tables that another run takes care of; each has its own cutoff, so a later run
+    catches up.
     """
     result = RefreshResult()
     cut = {name: c for name, (_, c) in table_cutoffs(spark, layout, as_of, lookback_days).items()}
     result.cutoffs = cut
 
     # Base: the selected shards decide the days; every shard of those days is read.
-    selected_days = _days(select_shards(raw, cut[T.BASE]).select(shard_date(S.SUFFIX).alias("d")), "d")
-    day_rows = rows_of_days(raw, selected_days)
-    # Each base row keeps its shard's date text, so one column of the selected shards names the days.
-    base_days = _days(day_rows.select(parse_event_date("event_date").alias("d")), "d")
-    _write_batch(spark, M.base_events(day_rows, channel_rules is not None), layout, T.BASE, "event_date", result, base_days)
+    if T.BASE in tables:
+        selected_days = _days(select_shards(raw, cut[T.BASE]).select(shard_date(S.SUFFIX).alias("d")), "d")
+        day_rows = rows_of_days(raw, selected_days)
+        # Each base row keeps its shard's date text, so one column of the selected shards names the days.
+        base_days = _days(day_rows.select(parse_event_date("event_date").alias("d")), "d")
+        _write_batch(spark, M.base_events(day_rows, channel_rules is not None), layout, T.BASE, "event_date", result, base_days)
 
     # Parameters, wide events and the events mart map each upstream row to rows of its own date,
     # so their days are the upstream's partitions from the cutoff on.
-    recent_base = T.scan_partitions(spark, layout.path(T.BASE), S.BASE_EVENTS, "event_date", cut[T.PARAMS])
-    _write_batch(spark, M.event_params(recent_base), layout, T.PARAMS, "event_date", result,
-                 _days(recent_base, "event_date"))
-
-    recent_base_w = T.scan_partitions(spark, layout.path(T.BASE), S.BASE_EVENTS, "event_date", cut[T.WIDE])
-    _write_batch(spark, M.events_wide(recent_base_w), layout, T.WIDE, "event_date", result,
-                 _days(recent_base_w, "event_date"))
-
-    wide = T.read_stored(spark, layout.path(T.WIDE), S.EVENTS_WIDE)
-    mart_from = cut[T.MART] if start_date is None else max(cut[T.MART], start_date)
-    recent_wide = T.scan_partitions(spark, layout.path(T.WIDE), S.EVENTS_WIDE, "event_date", mart_from)
-    _write_batch(spark, M.events_mart(recent_wide, start_date), layout, T.MART, "event_date", result,
-                 _days(recent_wide, "event_date"))
+    if T.PARAMS in tables:
+        recent_base = T.scan_partitions(spark, layout.path(T.BASE), S.BASE_EVENTS, "event_date", cut[T.PARAMS])
+        _write_batch(spark, M.event_params(recent_base), layout, T.PARAMS, "event_date", result,
+                     _days(recent_base, "event_date"))
+
+    if T.WIDE in tables:
+        recent_base_w = T.scan_partitions(spark, layout.path(T.BASE), S.BASE_EVENTS, "event_date", cut[T.WIDE])
+        _write_batch(spark, M.events_wide(recent_base_w, custom_params=custom_params), layout, T.WIDE, "event_date", result,
+                     _days(recent_base_w, "event_date"))
+
+    if T.MART in tables:
+        mart_from = cut[T.MART] if start_date is None else max(cut[T.MART], start_date)
+        recent_wide = (spark.read.schema(_wide_schema(custom_params)).parquet(layout.path(T.WIDE))
+                       .where(F.col("event_date") >= F.lit(mart_from)))
+        _write_batch(spark, M.events_mart(recent_wide, start_date, custom_params), layout, T.MART, "event_date", result,
+                     _days(recent_wide, "event_date"))
 
     # A session may have moved away from a day, so every stored day from the cutoff on is replaced.
-    sessions_path = layout.path(T.SESSIONS)
-    fresh = restate_sessions(spark, wide, sessions_path, cut[T.SESSIONS])
-    fresh = (fresh if channel_rules is None else M.with_session_origin(fresh, channel_rules)).checkpoint()
-    days = set(_days(fresh, "session_date"))
-    if T.table_exists(spark, sessions_path):
-        days |= set(_days(T.scan_partitions(spark, sessions_path, S.SESSIONS_MART, "session_date", cut[T.SESSIONS]), "session_date"))
-    T.replace_days(spark, fresh, sessions_path, "session_date", sorted(days))
-    result.rewritten[T.SESSIONS] = sorted(days)
+    if T.SESSIONS in tables:
+        sessions_path = layout.path(T.SESSIONS)
+        fresh = restate_sessions(spark, T.read_stored(spark, layout.path(T.WIDE), S.EVENTS_WIDE), sessions_path, cut[T.SESSIONS])
+        fresh = (fresh if channel_rules is None else M.with_session_origin(fresh, channel_rules)).checkpoint()
+        days = set(_days(fresh, "session_date"))
+        if T.table_exists(spark, sessions_path):
+            days |= set(_days(T.scan_partitions(spark, sessions_path, S.SESSIONS_MART, "session_date", cut[T.SESSIONS]), "session_date"))
+        T.replace_days(spark, fresh, sessions_path, "session_date", sorted(days))
+        result.rewritten[T.SESSIONS] = sorted(days)
     return result
 
 
+def refresh_or_rebuild(spark: SparkSession, raw: DataFrame, layout: Layout, as_of: dt.date,
+                       start_date: dt.date | None = None, custom_params: Sequence[str] = ()) -> RefreshResult | None:
+    """Refresh recent days, or rebuild all tables (and return None) if their columns no longer fit.
+
+    A longer list of ``custom_params`` changes the columns of stored tables, and their older days must get
+    the new values too. The refresh is refused before it writes such a table.
+    """
+    try:
+        return refresh_incremental(spark, raw, layout, as_of, start_date, custom_params=custom_params)
+    except T.SchemaMismatch:
+        build_all(spark, raw, layout, start_date, custom_params=custom_params)
+        return None
+
+
+def last_writers(spark: SparkSession, layout: Layout, runs: Sequence[tuple[dt.date, RefreshResult | None]]) -> DataFrame:
+    """Rows per stored partition and the last of ``runs`` that wrote it; None as a result means all tables.
+
+    Runs are in the order in which they ran. The list of writers has at most one row per table and day.
+    """
+    built = max(k for k, (_, result) in enumerate(runs) if result is None)
+    writers = {(table, day): run for run, result in runs[built + 1:] for table, days in result.rewritten.items() for day in days}
+    later = spark.createDataFrame([(*key, run) for key, run in writers.items()], "table_name string, partition_date date, run date")
+    return partition_report(spark, layout).join(later, ["table_name", "partition_date"], "left").select(
+        "table_name", "partition_date", "row_count", F.coalesce("run", F.lit(runs[built][0])).alias("last_run"))
+
+
 def days_holding(table: DataFrame, keys: DataFrame, key: str, date_col: str) -> list[dt.date]:
     """Partition dates of ``table`` that hold any of ``keys``.
 

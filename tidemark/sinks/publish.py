@@ -17,12 +17,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark.plans import models as M
 from tidemark.sinks import tables as T
 
+USERS = "marts_analytics__ga_users"
+
 LAYER_OF = {
     T.BASE: "base",
     T.PARAMS: "intm",
     T.WIDE: "intm",
     T.MART: "marts",
     T.SESSIONS: "marts",
+    USERS: "marts",
 }
 
 TABLE_COMMENTS = {
@@ -31,6 +34,7 @@ TABLE_COMMENTS = {
     T.WIDE: "One row per event version; chosen parameters promoted to columns.",
     T.MART: "Events with the page URL split into path, query and fragment.",
     T.SESSIONS: "One row per session: first-touch landing and traffic, last-touch exit, device and geography.",
+    USERS: "One row per login: activity, first traffic, last device and country, revenue and current properties.",
 }
 
 COLUMN_COMMENTS = {
@@ -83,11 +87,21 @@ COLUMN_COMMENTS = {
     "query_params": "Part of the page's URL between '?' and '#'.",
     "fragment": "Part of the page's URL after '#'.",
     "link_click_target": "URL to which a clicked link leads.",
+    "first_seen": "When the user's first event happened (UTC).",
+    "last_seen": "When the user's latest event happened (UTC).",
+    "clients": "Browsers and devices on which the user was logged in.",
+    "sessions": "Visits during which the user was logged in.",
+    "transactions": "Purchases of the user; one that was sent more than once counts once.",
+    "revenue": "Revenue from those purchases.",
+    "customer_tier": "Customer tier last set for the user.",
+    "newsletter_opt_in": "Whether the user takes the newsletter, as last set.",
 }
 # Where a column holds something else than its namesakes in the other tables.
 _OWN_COMMENTS = {
     (T.BASE, "traffic_source"): "Source, medium and campaign that first brought the client.",
     (T.SESSIONS, "traffic_referrer"): "Advertisement or link that led to the landing page, from utm_content in its URL.",
+    (USERS, "country"): "Country from which the user last came.",
+    (USERS, "device_type"): "Device category that the user last used.",
 }
 
 
@@ -111,9 +125,10 @@ def _ensure_db(spark: SparkSession, db: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root}/{db}.db'")
 
 
-def _store(spark: SparkSession, df: DataFrame, db: str, name: str, date_col: str, root: str) -> None:
-    (T._balanced(_documented(df, name), date_col).write.mode("overwrite").partitionBy(date_col)
-     .option("path", f"{root}/{db}.db/{name}").format("parquet").saveAsTable(f"`{db}`.`{name}`"))
+def _store(spark: SparkSession, df: DataFrame, db: str, name: str, date_col: str | None, root: str) -> None:
+    documented = _documented(df, name)
+    writer = documented.write if date_col is None else T._balanced(documented, date_col).write.partitionBy(date_col)
+    writer.mode("overwrite").option("path", f"{root}/{db}.db/{name}").format("parquet").saveAsTable(f"`{db}`.`{name}`")
     spark.sql(f"COMMENT ON TABLE `{db}`.`{name}` IS {_quoted(TABLE_COMMENTS[name])}")
 
 
@@ -156,6 +171,14 @@ def publish_layers(spark: SparkSession, raw: DataFrame, root: str, env: str = "d
     return catalog_objects(spark, [dbs[layer] for layer in layers])
 
 
+def publish_users(spark: SparkSession, users: DataFrame, root: str, env: str = "dev") -> DataFrame:
+    """Replace the user mart, with its descriptions, in the marts layer of an environment, and read it."""
+    db = database_name("marts", env)
+    _ensure_db(spark, db, root)
+    _store(spark, users, db, USERS, None, root)
+    return spark.table(f"`{db}`.`{USERS}`")
+
+
 def catalog_objects(spark: SparkSession, databases: list[str]) -> DataFrame:
     """Objects of the given databases as the catalog reports them."""
     rows = []
