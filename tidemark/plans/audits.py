@@ -21,23 +21,30 @@ from tidemark.sources.export import is_daily, is_intraday
 REPORTING_OFFSET_HOURS = 5
 
 
-def _row_groups(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows over all export columns (nested values by value, NULL equal to NULL)."""
-    return raw.select(*S.EXPORT_COLUMNS).groupBy(*S.EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+def _row_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct rows over all export columns (nested values by value, NULL equal to NULL) with their copies,
+    of the rows whose ``key`` occurs more than once.
+
+    Equal rows have equal keys. Keys are counted first, so that only few rows are compared, and moved, whole.
+    """
+    often = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
+    return rows.join(often, key, "left_semi").groupBy(key, *S.EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def duplicate_event_audit(raw: DataFrame) -> DataFrame:
-    return _row_groups(raw).groupBy(S.SUFFIX).agg(
-        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
-        S.SUFFIX, "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
+    """Per shard: rows, distinct rows, and rows that repeat another one exactly."""
+    rows = raw.select(*S.EXPORT_COLUMNS, F.xxhash64(*S.EXPORT_COLUMNS).alias("_print"))
+    repeats = _row_groups(rows, "_print").select(S.SUFFIX, F.lit(0).alias("rows"), (F.col("_copies") - 1).alias("repeated"))
+    totals = raw.groupBy(S.SUFFIX).agg(F.count(F.lit(1)).alias("rows")).withColumn("repeated", F.lit(0))
+    return totals.union(repeats).groupBy(S.SUFFIX).agg(
+        F.sum("rows").alias("rows"), F.sum(F.col("rows") - F.col("repeated")).alias("distinct_rows"), F.sum("repeated").alias("repeated_rows"))
 
 
 def event_key_collisions(raw: DataFrame) -> DataFrame:
-    groups = _row_groups(raw).withColumn("event_id", event_key())
-    return (groups.groupBy("event_id").agg(
-        F.sum("_copies").alias("n_rows"), F.count_distinct(S.SUFFIX).alias("n_shards"),
-        F.count(F.lit(1)).alias("n_distinct_rows"))
-        .where(F.col("n_rows") >= 2))
+    """Event keys of several rows, with the shards and the distinct rows that they come from."""
+    groups = _row_groups(raw.select(*S.EXPORT_COLUMNS, event_key().alias("event_id")), "event_id")
+    return groups.groupBy("event_id").agg(
+        F.sum("_copies").alias("n_rows"), F.count_distinct(S.SUFFIX).alias("n_shards"), F.count(F.lit(1)).alias("n_distinct_rows"))
 
 
 def intraday_daily_reconciliation(raw: DataFrame) -> DataFrame:
