@@ -4,7 +4,8 @@ The example of an assistant turn has all turns before it as context, and only it
 on. Examples of one conversation share their context, so the formatted conversation is kept once,
 one row per turn, and an example is a range of it: the text from 0 to ``end``, trainable from
 ``loss_start`` to ``loss_end``. The size of the result is that of the input, however long a
-conversation gets. ``example_texts`` writes the examples out in full.
+conversation gets. ``example_texts`` writes the examples out in full, and ``read_back`` reads what is
+trained on from those.
 """
 
 from __future__ import annotations
@@ -77,39 +78,43 @@ def example_texts(formatted: DataFrame) -> DataFrame:
 
 
 _DIGESTS = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
-                      ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), ("n_examples", pa.int64()), ("example_chars", pa.int64())])
+                      ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), ("n_examples", pa.int64()), ("example_chars", pa.int64()),
+                      ("example_turns", pa.int64())])
 
 
 class _Reader:
-    """Reads one conversation back from its formatted turns, which come in order."""
+    """Reads one conversation back from its formatted turns and the replies of its examples, each in order."""
 
     def __init__(self, conv_id: int):
         self.conv_id, self.turns, self.loss = conv_id, hashlib.sha256(), hashlib.sha256()
-        self.n_turns = self.loss_chars = self.chars = self.n_examples = self.example_chars = 0
+        self.n_turns = self.loss_chars = self.chars = self.n_examples = self.example_chars = self.example_turns = 0
 
     def add(self, row: dict) -> None:
-        for role, text in _SEGMENT.findall(row["text"]):
-            self.turns.update(f"{unescaped(role)}\n{unescaped(text)}\n".encode())
-            self.n_turns += 1
-        self.chars += len(row["text"])
-        if row["example"] is not None:
-            reply = unescaped(row["text"][row["loss_start"] - row["start"]:row["loss_end"] - row["start"]])
+        if row["example_chars"] is None:
+            for role, text in _SEGMENT.findall(row["text"]):
+                self.turns.update(f"{unescaped(role)}\n{unescaped(text)}\n".encode())
+                self.n_turns += 1
+            self.chars += len(row["text"])
+        else:
+            reply = unescaped(row["text"])
             self.loss.update(reply.encode())
             self.loss_chars += len(reply)
             self.n_examples += 1
-            self.example_chars += row["end"]
+            self.example_chars += row["example_chars"]
+            self.example_turns += row["example_turns"]
 
     def row(self) -> tuple:
         return (self.conv_id, self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars,
-                self.n_examples, self.example_chars)
+                self.n_examples, self.example_chars, self.example_turns)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """One row per conversation, read from ``format_examples``: turns and trainable text as digests.
 
     turns_sha256 covers role, newline, text, newline of each turn; loss_sha256 all text that is
-    trained on, in order. example_chars is what the examples would take written out in full. Turns
-    are streamed, so a conversation of any length needs the memory of one batch.
+    trained on, in order, cut from the examples written out in full. example_chars and example_turns are
+    the length of those and the turns in them. Turns and replies are streamed, so the digests of a
+    conversation of any length need the memory of one batch; its longest example is held as one text.
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, done = None, []
@@ -128,6 +133,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
             done.append(reader.row())
             yield emit()
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    replies = example_texts(formatted).select(
+        "conv_id", F.col("example").alias("position"), F.substring("text", F.col("loss_start").cast("int") + 1, (F.col("loss_end") - F.col("loss_start")).cast("int")).alias("text"),
+        F.char_length("text").cast("long").alias("example_chars"), F.regexp_count("text", F.lit(re.escape(TURN))).cast("long").alias("example_turns"))
+    parts = formatted.select("conv_id", "position", "text").unionByName(replies, allowMissingColumns=True)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.col("example_chars").isNotNull(), "position")
     return ordered.mapInArrow(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-                                      "formatted_chars long, n_examples long, example_chars long")
+                                      "formatted_chars long, n_examples long, example_chars long, example_turns long")
