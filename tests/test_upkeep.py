@@ -11,6 +11,7 @@ from tidemark.plans import upkeep as U
 from tidemark.quality.suite import OPTIONAL_COLUMNS
 from tidemark.sinks import publish as P
 from tidemark.sinks import tables as T
+from tidemark.workspace import run_folder
 
 
 def _built(spark, rows, root, **kwargs):
@@ -43,6 +44,13 @@ def test_erased_clients_leave_all_tables_and_other_days_keep_their_files(spark,
     assert not [r for r in U.erase_clients(spark, layout, clients()).collect() if r.rows_removed]
 
 
+def test_rows_kept_by_an_erasure_are_written_once(spark, scratch):
+    layout = _built(spark, _consent(_day_rows(6, "20240306", client="1.1"), "No") + _day_rows(6, "20240306", client="2.2"), f"{scratch}/tables")
+    U.erase_clients(spark, layout, spark.createDataFrame([("1.1",)], "client_id string"))
+    assert T.read_stored(spark, layout.path(T.BASE), S.BASE_EVENTS).select("client_id").distinct().collect() == [("2.2",)]
+    assert not glob.glob(f"{run_folder(spark, 'kept-rows').rsplit('-', 1)[0]}*")
+
+
 def test_backfill_restates_a_range_and_the_sessions_that_leave_it(spark, scratch):
     rows = [r for d in range(5, 11) for r in _day_rows(d, f"202403{d:02d}")]
     layout = _built(spark, rows, f"{scratch}/tables")
