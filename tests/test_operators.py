@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.channels import UNMATCHED, label_channels
 from tidemark.operators.components import bipartite_components, connected_components
 from tidemark.operators.ranking import top_k
-from tidemark.operators.touch import first_last, ordering_key
+from tidemark.operators.touch import first_last, ordering_fields, ordering_key
 
 
 def _union_find_labels(edges):
@@ -88,6 +88,14 @@ def test_top_k_keeps_k_rows_per_group_with_a_stable_tie_break(spark):
     assert [(r.day, r.client, r.rank) for r in got] == [("d1", "c0", 1), ("d1", "c1", 2), ("d2", "c9", 1)]
 
 
+def test_first_last_takes_values_from_the_order_that_holds_them(spark):
+    df = spark.createDataFrame([("a", 1, "x", None), ("a", 1, "y", "p"), ("a", 2, "x", None), ("b", 5, "z", None)], "g string, ts int, id string, page string")
+    order, columns = ordering_key(["ts", "id"], ["page"]), ({"landing": "page", "id": "id"}, {"exit": "page", "left": "ts"})
+    plain = first_last(df, ["g"], order, *columns)
+    held = first_last(df, ["g"], order, *columns, held=ordering_fields(["ts", "id"], ["page"]))
+    assert held.schema == plain.schema and sorted(map(str, held.collect())) == sorted(map(str, plain.collect()))
+
+
 def test_first_last_orders_nulls_last_and_breaks_ties(spark):
     rows = [("s", 1, "b", "p1"), ("s", 1, "a", None), ("s", 2, "z", "p3"), ("s", 2, "z", None), ("t", 5, "q", None)]
     df = spark.createDataFrame(rows, "g string, ts long, id string, page string")

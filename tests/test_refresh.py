@@ -44,6 +44,17 @@ def test_refresh_cutoff_is_the_earlier_of_high_water_and_look_back():
     assert refresh_cutoff(dt.date(2024, 3, 30), dt.date(2024, 3, 30), 3) == dt.date(2024, 3, 27)
 
 
+def test_days_are_written_where_their_rows_are(spark, scratch):
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(0, 60, 1, 3).select("id", F.spark_partition_id().alias("task"), F.expr("date_add(date'2024-03-01', int(id % 2))").alias("day"))
+    T.full_refresh(rows, f"{scratch}/table", "day")
+    files = spark.read.parquet(f"{scratch}/table").groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("rows")).collect()
+    assert [(f.tasks, f.rows) for f in files] == [(1, 10)] * 6
+    T.full_refresh(rows, f"{scratch}/gathered", "day", gather=True)
+    assert len(glob.glob(f"{scratch}/gathered/day=*/*.parquet")) == 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
 def test_incremental_refresh_equals_a_rebuild_and_leaves_old_days_alone(spark, scratch):
     layout = R.Layout(f"{scratch}/tables")
     R.build_all(spark, raw_df(spark, _first_delivery()), layout)

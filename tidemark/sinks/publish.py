@@ -9,6 +9,7 @@ and stores only the two marts. Tables and columns carry their descriptions as co
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,8 +128,8 @@ def _ensure_db(spark: SparkSession, db: str, root: str) -> None:
 
 def _store(spark: SparkSession, df: DataFrame, db: str, name: str, date_col: str | None, root: str) -> None:
     documented = _documented(df, name)
-    writer = documented.write if date_col is None else T._balanced(documented, date_col).write.partitionBy(date_col)
-    writer.mode("overwrite").option("path", f"{root}/{db}.db/{name}").format("parquet").saveAsTable(f"`{db}`.`{name}`")
+    with nullcontext(documented.write.mode("overwrite")) if date_col is None else T.day_writer(documented, date_col, name == T.SESSIONS) as writer:
+        writer.option("path", f"{root}/{db}.db/{name}").format("parquet").saveAsTable(f"`{db}`.`{name}`")
     spark.sql(f"COMMENT ON TABLE `{db}`.`{name}` IS {_quoted(TABLE_COMMENTS[name])}")
 
 
