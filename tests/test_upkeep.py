@@ -76,6 +76,19 @@ def test_drift_counts_rows_as_often_as_they_occur(spark):
     assert tuple(got) == (day, 4, 5, 2, 1, True)
 
 
+def test_drift_moves_no_rows_of_days_that_agree(spark, scratch):
+    first, second = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    rows = lambda *cells: spark.createDataFrame(cells, "d date, v int")
+    path = f"{scratch}/matched"
+    same = [(first, 1), (first, 1), (first, 2), (None, 3)]
+    report = U.drift(rows(*same, (second, 1), (second, 2)), rows(*same[::-1], (second, 2), (second, 3)), "d")
+    assert {tuple(r) for r in report.collect()} == {(first, 3, 3, 0, 0, False), (None, 1, 1, 0, 0, False), (second, 2, 2, 1, 1, True)}
+    T.full_refresh(rows(*same), path, "d")
+    stored = spark.read.parquet(path)
+    assert U.drift(stored, stored, "d").inputFiles() == []
+    assert {tuple(r) for r in U.drift(stored, rows(*same, (None, 3)), "d").where("needs_backfill").collect()} == {(None, 1, 2, 1, 0, True)}
+
+
 def test_changes_between_two_session_marts(spark):
     mart = lambda **pages: spark.createDataFrame([(s, dt.date(2024, 3, 1), page) for s, page in pages.items()], "session_id string, session_date date, page string")
     days = lambda ids: spark.createDataFrame([(s, dt.date(2024, 3, 2)) for s in ids], "session_id string, event_date date")
