@@ -45,6 +45,17 @@ def test_no_documents_no_scores(docs, tokenizers_dir):
     assert score_texts(docs([]), f"{tokenizers_dir}/byte_bpe_50k.tiktoken").collect() == []
 
 
+def test_model_learns_from_texts_outside_its_first_sample(docs, tokenizers_dir):
+    words = "one two three four five six seven eight nine ten".split()
+    held = [i for i in range(5000) if is_held(i)][:2]
+    rows = [(i, " ".join(words * 60)) for i in range(1500) if not is_held(i)]
+    rows += [(held[0], " ".join(words * 5)), (held[1], " ".join(words[::-1] * 5))]
+    got = {r.doc_id: r for r in score_texts(docs(rows), f"{tokenizers_dir}/byte_bpe_50k.tiktoken", sample=0).collect()}
+    along, against = (got[i] for i in held)
+    assert math.isclose(along.base_score, against.base_score)
+    assert along.score > against.score + 1
+
+
 def test_model_learns_order_and_scores_each_symbol_once():
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 60, 400)

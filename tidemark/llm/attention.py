@@ -12,6 +12,7 @@ between whole exponents; as they are divided by their sum, probabilities still a
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,6 +104,16 @@ class AttentionModel:
         return cls(table(0.3), table(0.3), table(0.1), table(0.3), np.zeros(WINDOW, np.float32),
                    weights(_WIDTH, len(share)), band, weights(len(share), _WIDTH, BAND), share - band[:, None])
 
+    def packed(self) -> np.ndarray:
+        """All numbers of the model in one row."""
+        return np.concatenate([table.ravel() for table in vars(self).values()])
+
+    def unpacked(self, row: np.ndarray) -> AttentionModel:
+        """A model of the same shape from such a row."""
+        tables = list(vars(self).values())
+        parts = np.split(row.astype(np.float32), np.cumsum([table.size for table in tables])[:-1])
+        return AttentionModel(*[part.reshape(table.shape) for part, table in zip(parts, tables)])
+
     @property
     def symbols(self) -> int:
         """How many symbols have a place; the last place holds all others too."""
@@ -187,19 +198,43 @@ class AttentionModel:
         return slopes
 
 
-def train(counts: np.ndarray, read: np.ndarray, wanted: np.ndarray, steps: int = 1500, batch: int = 512, rate: float = 0.01) -> AttentionModel:
-    """Fit a model to windows by Adam. ``counts`` has how often each symbol occurs in the corpus."""
-    model, draw = AttentionModel.fresh(counts), np.random.default_rng(2)
-    if not len(read):
-        return model
+def _descend(model: AttentionModel, batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
+    """Adam steps over batches of windows (read, wanted) with a rate each."""
     mean = {name: np.zeros_like(table) for name, table in vars(model).items()}
     spread = {name: np.zeros_like(table) for name, table in vars(model).items()}
-    for t in range(1, steps + 1):
-        chosen = draw.integers(0, len(read), batch)
-        now = rate * min(1, t / 50) * max(0.05, 1 - t / steps)
-        for name, slope in model._slopes(read[chosen], wanted[chosen]).items():
+    for t, (read, wanted, rate) in enumerate(batches, 1):
+        for name, slope in model._slopes(read, wanted).items():
             mean[name] += 0.1 * (slope - mean[name])
             spread[name] += 0.01 * (slope * slope - spread[name])
             step = mean[name] / (np.sqrt(spread[name] / (1 - 0.99**t)) + 1e-8)
-            getattr(model, name)[...] -= np.float32(now / (1 - 0.9**t)) * step
+            getattr(model, name)[...] -= np.float32(rate / (1 - 0.9**t)) * step
+
+
+def train(counts: np.ndarray, read: np.ndarray, wanted: np.ndarray, steps: int = 1500, batch: int = 512, rate: float = 0.01) -> AttentionModel:
+    """Fit a model to windows by Adam. ``counts`` has how often each symbol occurs in the corpus."""
+    model, draw = AttentionModel.fresh(counts), np.random.default_rng(2)
+    if not len(read):
+        return model
+
+    def drawn():
+        for t in range(1, steps + 1):
+            chosen = draw.integers(0, len(read), batch)
+            yield read[chosen], wanted[chosen], rate * min(1, t / 50) * max(0.05, 1 - t / steps)
+
+    _descend(model, drawn())
     return model
+
+
+def refine(model: AttentionModel, blocks: Iterable[tuple[np.ndarray, np.ndarray]], batch: int = 2048, rate: float = 0.001) -> int:
+    """Go on fitting ``model`` to blocks of windows (read, wanted), every window once. Returns their number."""
+    draw, seen = np.random.default_rng(3), 0
+
+    def dealt():
+        nonlocal seen
+        for read, wanted in blocks:
+            seen += len(read)
+            for rows in np.array_split(draw.permutation(len(read)), -(-len(read) // batch)):
+                yield read[rows], wanted[rows], rate
+
+    _descend(model, dealt())
+    return seen

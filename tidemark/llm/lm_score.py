@@ -4,7 +4,8 @@
    that list, with an end mark after its last word.
 2. The lists are dealt by a hash of the words, in parcels. Where all parcels with a word meet, it is counted
    over the training texts and encoded into subwords of a given vocabulary, once.
-3. A sample of windows trains the attention model; how often subwords occur comes from the whole corpus.
+3. The attention model starts from some of the training texts. Then tasks fit it to every training text, each
+   to its own, and their weights are averaged. How often subwords occur comes from all of them too.
 4. Every block gets the counts and subwords of its own words back and scores its texts.
 """
 
@@ -179,6 +180,32 @@ def _sampled_windows(texts: DataFrame, ranks, end: int, share: float, most: int)
     return cells[:, :attention.WINDOW], cells[:, attention.WINDOW:]
 
 
+def _fitted_to_all(texts: DataFrame, model: attention.AttentionModel, number: np.ndarray, ranks, end: int, block_bytes: int) -> attention.AttentionModel:
+    """``model`` after one pass over all ``texts``: every task goes on from it with its own texts, and the results are
+    averaged by their numbers of windows."""
+    start = texts.sparkSession.sparkContext.broadcast((model, number))
+    size = -(-(len(model.packed()) + 1) // 64) * 64
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        number = start.value[1]
+        for batch in batches:
+            for _, _, data, offsets in byte_blocks(batch.column("text"), block_bytes):
+                tokens, words, sizes = words_of(data, offsets)
+                subwords, taken = _subwords(words.to_pylist(), *_encoder(ranks.value), end)
+                symbols = _spread(number[subwords], np.cumsum(taken) - taken, taken, tokens)
+                yield attention.windows(symbols, np.add.reduceat(taken[tokens], np.cumsum(sizes) - sizes), number[end])[:2]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        own = start.value[0].unpacked(start.value[0].packed())
+        seen = attention.refine(own, windows(batches))
+        cells = np.append(own.packed() * float(seen), seen)
+        return np.pad(cells, (0, size - len(cells)))
+
+    total = summed(texts.select("text"), fit, size, "<f4")
+    weights, seen = np.split(total[:len(model.packed()) + 1], [-1])
+    return model.unpacked(weights / seen) if seen[0] else model
+
+
 def score_texts(docs: DataFrame, ranks_path: str, end: int = 50256, sample: int = 4000, windows_each: int = 64,
                 steps: int = 1200, block_bytes: int = 2 << 20) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text); one row per row of ``docs``.
@@ -190,8 +217,9 @@ def score_texts(docs: DataFrame, ranks_path: str, end: int = 50256, sample: int
     count; score the same by the attention model over subwords.
 
     ``ranks_path`` is a tiktoken rank file of fewer than 65,536 tokens and ``end`` an id it leaves free.
-    The model's weights are fitted to about ``sample`` training texts, with up to ``windows_each`` windows
-    each; all counts cover all texts. An empty table gives no rows. Other columns are ignored.
+    The model is fitted to every training text. It starts from weights that ``steps`` steps over about
+    ``sample`` of them gave, with up to ``windows_each`` windows each. All counts cover all training texts. An
+    empty table gives no rows. Other columns are ignored.
     """
     with open(ranks_path, encoding="ascii") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -209,6 +237,7 @@ def score_texts(docs: DataFrame, ranks_path: str, end: int = 50256, sample: int
     number = np.append(np.argsort(order), -1).astype(np.int32)  # subword ids by falling frequency; -1 stays
     read, wanted = _sampled_windows(texts, ranks, end, sample / max(1, train_texts), windows_each)
     model = attention.train(often[order], number[read], number[wanted], steps)
+    model = _fitted_to_all(texts.where("not held_out"), model, number, ranks, end, block_bytes)
     rest = often[order][model.symbols - 1:] + 0.1
     learned = docs.sparkSession.sparkContext.broadcast((model, number, np.log2(rest / rest.sum())))
 
