@@ -147,6 +147,15 @@ def test_new_parameters_become_columns_of_the_whole_history(spark, scratch):
     assert mart() == want
 
 
+def test_new_parameters_are_refused_before_any_table_is_written(spark, scratch):
+    layout = R.Layout(f"{scratch}/tables")
+    R.build_all(spark, raw_df(spark, _first_delivery()), layout)
+    before = {t: T.high_water_mark(spark, layout.path(t), date_col) for t, (_, date_col) in T.TABLES.items()}
+    with pytest.raises(T.SchemaMismatch):
+        R.refresh_incremental(spark, raw_df(spark, _second_delivery()), layout, dt.date(2024, 3, 11), custom_params=["depth"])
+    assert {t: T.high_water_mark(spark, layout.path(t), date_col) for t, (_, date_col) in T.TABLES.items()} == before
+
+
 def test_parameters_cannot_take_the_name_of_a_column(spark):
     for names in (["Country"], ["page_path"], ["x", "X"]):
         with pytest.raises(ValueError, match="cannot be added"):
