@@ -132,3 +132,20 @@ def test_events_mart_starts_at_the_cutover_and_splits_urls(spark):
     assert M.events_mart(wide).count() == mart.count() + 1
     r = mart.where(F.col("event_name") == "session_start").first()
     assert (r.page_path, r.query_params, r.fragment) == ("/land", "utm_content=x", None)
+
+
+def test_wide_events_shuffle_their_dimensions_as_one_text_and_get_them_back(spark):
+    names = [None, "", "null", 'a "b", [c]', "back\\slash \t \u00e9 \U0001f600"]
+    rows = [row(T0 + k, geo={**dict.fromkeys(("sub_continent", "region", "metro", "city")), "continent": name, "country": names[k - 1]})
+            for k, name in enumerate(names)]
+    base = M.base_events(raw_df(spark, rows * 2))
+    wide = M.events_wide(base)
+    keys = {r.event_id for r in base.collect()}
+    got = {(r.event_timestamp.microsecond, r.continent, r.country, r.browser) for r in wide.collect()}
+    assert got == {(k, name, names[k - 1], None) for k, name in enumerate(names)}
+    assert wide.count() == len(names) and {r.event_id for r in wide.collect()} == keys
+    node = wide._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RepartitionByExpression":
+        node = node.children().apply(0)
+    shuffled = {node.output().apply(k).name() for k in range(node.output().size())}
+    assert "_dims" in shuffled and not shuffled & {"event_id", "continent", "country", "browser", "traffic_source"}
