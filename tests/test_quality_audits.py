@@ -3,7 +3,7 @@ import datetime as dt
 from export_rows import DAY_US, MAR10_LOCAL_US, p, raw_df, row
 from tidemark.plans import audits as A
 from tidemark.quality import checks as Q
-from tidemark.quality.suite import Check, run_checks
+from tidemark.quality.suite import Check, repeated_values, run_checks
 
 
 def test_null_counts_cover_every_column_in_one_pass(spark):
@@ -31,6 +31,13 @@ def test_suite_reports_failures_as_warnings_and_missing_columns_as_errors(spark)
                    ("absent", "event_id", "unique"): (None, "error")}
 
 
+def test_uniqueness_counts_values_and_shuffles_hashes_of_them(spark):
+    df = spark.createDataFrame([(k,) for k in ["a", "a", "a", "b", "b", "", "", "c", None, None]], "event_id string")
+    repeated = repeated_values(df, "event_id")
+    assert sorted(r["count"] for r in repeated.collect()) == [2, 2, 3]
+    assert "string" not in repeated.drop("count").schema.simpleString()
+
+
 def test_reconciliation_counts_dropped_added_and_shared_events(spark):
     t = MAR10_LOCAL_US + 1
     shared = [row(t + k, params=[p("n", i=k)]) for k in range(3)]

@@ -1,8 +1,9 @@
 """The declared check suite over the five tables, as one report.
 
 Row checks of a table (NULL counts, boolean text, accepted values) run in a single aggregate
-pass per table; uniqueness runs one grouped count per key. Checks never stop a run: a failure
-is reported with status 'warn', and a check on a column the table lacks is reported as 'error'.
+pass per table; uniqueness runs one grouped count per key. It compares two hashes of each value, 96 bits
+together, which are shuffled instead of the longer keys. Checks never stop a run: a failure is reported
+with status 'warn', and a check on a column the table lacks is reported as 'error'.
 """
 
 from __future__ import annotations
@@ -56,6 +57,12 @@ REPORT_SCHEMA = StructType([
 ])
 
 
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """One row per value that occurs more than once, NULL left out: two hashes of it and its count."""
+    hashes = F.xxhash64(column).alias("hash"), F.hash(column).alias("check")
+    return df.where(F.col(column).isNotNull()).groupBy(*hashes).count().where(F.col("count") > 1)
+
+
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], suite: list[Check],
                severity: str = "warn") -> DataFrame:
     """Run the suite; one report row per check with its failure count and status.
@@ -78,8 +85,7 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], suite: list
         counts = df.agg(*row_aggs).first().asDict() if row_aggs else {}
         for i, c in enumerate(present):
             if c.name == "unique":
-                failures = (df.where(F.col(c.column).isNotNull()).groupBy(c.column).count()
-                            .where(F.col("count") > 1).count())
+                failures = repeated_values(df, c.column).count()
             else:
                 failures = counts[f"c{i}"]
             rows.append((table, c.column, c.name, int(failures), "pass" if failures == 0 else severity))
