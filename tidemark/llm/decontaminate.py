@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.row_keys import keyed
+from tidemark.llm.row_keys import keyed, without_rows
 from tidemark.llm.shingle_join import words
 from tidemark.llm.sums import summed
 from tidemark.llm.texts import byte_blocks
@@ -334,4 +334,4 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str | None = None) ->
     """
     rows, by = keyed(docs, key)
     leaked = find_leaks(rows.select(F.col(by).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(by)).distinct()
-    return rows.join(leaked, by, "left_anti").select(docs.columns)
+    return without_rows(rows, leaked, by).select(docs.columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.row_keys import keyed
+from tidemark.llm.row_keys import keyed, without_rows
 from tidemark.workspace import stored
 
 _BLANKS = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
@@ -81,5 +81,5 @@ def drop_duplicates(docs: DataFrame, key: str | None = None, bits: int = 2) -> D
     once with such a column. A doc_id may be missing or repeat.
     """
     rows, by = keyed(docs, key)
-    kept = _decisions(rows, F.col(by), bits).where("kept").select(F.col("row").alias(by))
-    return rows.join(kept, by, "left_semi").select(docs.columns)
+    copies = _decisions(rows, F.col(by), bits).where("not kept").select(F.col("row").alias(by))
+    return without_rows(rows, copies, by).select(docs.columns)

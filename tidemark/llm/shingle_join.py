@@ -24,14 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import SubstringHasher
-from tidemark.llm.row_keys import keyed
+from tidemark.llm.row_keys import keyed, sifted, without_rows
 from tidemark.llm.sums import summed
 from tidemark.llm.texts import byte_blocks
 from tidemark.operators.components import connected_components
 from tidemark.workspace import stored
 
 _SKETCH_BITS = 21
-_FILTER_BUCKETS = 1 << 18
 _ROUNDS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -169,12 +168,10 @@ def _whole_sets(width: int):
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough.
 
-    Only the texts of these pairs are shuffled: a table of at most _FILTER_BUCKETS hashes, small
-    whatever the input, keeps most others back at the scan.
+    Only the texts of these pairs are shuffled, and few others that share a hash bucket with one.
     """
     wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    bucket = F.pmod(F.xxhash64("row"), F.lit(_FILTER_BUCKETS)).cast("int").alias("bucket")
-    near = texts.withColumn("bucket", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi")
+    _, near = sifted(texts, wanted, "row")
     sets = stored(near.select("row", "text").join(wanted, "row", "left_semi").dropDuplicates(["row"])
                   .mapInArrow(_whole_sets(width), "node long, shingles array<long>"), "shingle-sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
@@ -316,5 +313,6 @@ def keep_one_each(docs: DataFrame, width: int = 5, percent: int = 80, key: str |
     rows, by = keyed(docs, key)
     found = near_duplicates(rows.select(F.col(by).alias("doc_id"), "text"), width, percent).select(F.col("doc_id").alias(by), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(by).alias("row"))).alias("first")
-    kept = found.join(rows.select(by, "doc_id"), by).groupBy("component_id").agg(first).select(F.col("first.row").alias(by))
-    return rows.join(kept, by, "left_semi").select(docs.columns)
+    placed = stored(found.join(rows.select(by, "doc_id"), by), "components")
+    kept = placed.groupBy("component_id").agg(first).select(F.col("first.row").alias(by))
+    return without_rows(rows, placed.join(kept, by, "left_anti"), by).select(docs.columns)
